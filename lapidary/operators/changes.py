@@ -40,9 +40,16 @@ def current_version(log: DataFrame, key: str, day: str, as_of, op: str = "sys_ch
     return current.join(dead, key, "left_anti")
 
 
-def latest_change(log: DataFrame, key: str, seq: str, cols: Sequence[str]) -> DataFrame:
-    """Per key the row with the greatest change sequence (a repeated sequence counts once)."""
-    return top_by_struct(log, [key], [F.col(seq)], [c for c in cols if c != key])
+def latest_change(log: DataFrame, key: str, seq: str, cols: Sequence[str], landed: str | None = "load_date") -> DataFrame:
+    """Per key the row with the greatest change sequence.
+
+    A sequence landed more than once applies once, as its first landing: among
+    rows sharing the greatest sequence the earliest ``landed`` day wins.
+    """
+    order = [F.col(seq)]
+    if landed and landed in log.columns:
+        order.append(-F.unix_date(F.col(landed)))
+    return top_by_struct(log, [key], order, [c for c in cols if c != key])
 
 
 def merge_changes(current: DataFrame, batch: DataFrame, key: str, seq: str, cols: Sequence[str]) -> DataFrame:
@@ -52,7 +59,8 @@ def merge_changes(current: DataFrame, batch: DataFrame, key: str, seq: str, cols
     included as tombstones, so the merge is idempotent and order-independent: a
     repeated or late batch can never bring back an older image.
     """
-    both = current.select(key, *[c for c in cols if c != key]).unionByName(batch.select(key, *[c for c in cols if c != key]))
+    keep = [key, *[c for c in cols if c != key]]
+    both = current.select(*keep).unionByName(batch.select(*keep))
     return latest_change(both, key, seq, cols)
 
 

@@ -28,7 +28,7 @@ ALL_COLUMNS = [
     "postal_code", "birth_date_text", "updated_ts",
 ]
 SHORT_COLUMNS = ["account_id", "ct_id", "sys_change_operation", "load_date", "email", "updated_ts"]
-MERGE_COLUMNS = ["account_id", "ct_id", "sys_change_operation", "account_number", "email", "city", "state", "postal_code", "updated_ts"]
+MERGE_COLUMNS = ["account_id", "ct_id", "sys_change_operation", "load_date", "account_number", "email", "city", "state", "postal_code", "updated_ts"]
 EXTRACT_COLUMNS = ["account_id", "account_number", "first_name", "last_name", "email", "city", "state", "postal_code"]
 
 INGEST_AS_OF = dt.date(2024, 12, 31)
