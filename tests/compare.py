@@ -11,15 +11,16 @@ import os
 
 import duckdb
 
-PLAN_MODULES = ["accounts", "claims", "clickstream", "exposure", "firms", "marketing", "operations", "policy", "privacy",
-                "responses", "scoring", "sources_jobs", "storage", "streaming_jobs"]
+PLAN_MODULES = ["lapidary.plans." + m for m in ["accounts", "claims", "clickstream", "exposure", "firms", "marketing", "operations",
+                                                "policy", "privacy", "responses", "scoring", "storage"]] + [
+    "lapidary.streaming.accounts", "lapidary.streaming.responses"]
 
 
 def job(name: str):
     """The ``run_<name>`` job of the plans package."""
     for m in PLAN_MODULES:
         try:
-            mod = importlib.import_module(f"lapidary.plans.{m}")
+            mod = importlib.import_module(m)
         except ModuleNotFoundError:
             continue
         fn = getattr(mod, f"run_{name}", None)
