@@ -68,3 +68,20 @@ def running_change_count(
         .withColumn(out, (F.lit(1) + F.col("_offset") + F.col("_boundary") + running).cast("bigint"))
         .drop("_chunk", "_pos", "_start", "_trig", "_offset", "_boundary")
     )
+
+
+def carry_last_known(df: DataFrame, key: str, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Per key and in ``order``: the latest non-null ``value`` at or before each row (as-of lookup).
+
+    This is the as-of join: union the event rows and the rows that carry values,
+    order them in time per key, and carry the last known value forward. Chunks of a
+    hot key are scanned in parallel and the value known at the end of each chunk
+    is handed to the next one through a small per-chunk summary.
+    """
+    c = range_chunks(df, key, order)
+    w = Window.partitionBy(key, "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    t = c.withColumn("_local", F.last(F.col(value), ignorenulls=True).over(w))
+    summary = t.groupBy(key, "_chunk").agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_pos"))).alias("_chunk_last"))
+    gw = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry", F.last("_chunk_last", ignorenulls=True).over(gw)).select(key, "_chunk", "_carry")
+    return t.join(summary, [key, "_chunk"], "inner").withColumn(out, F.coalesce("_local", "_carry")).drop("_chunk", "_pos", "_local", "_carry")
