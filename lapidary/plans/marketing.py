@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -455,3 +457,35 @@ def run_stitch_reports(spark: SparkSession, d: str) -> DataFrame:
 def run_date_dimension(spark: SparkSession, d: str) -> DataFrame:
     span = read_table(spark, d, "policy_jobs").agg(F.min(F.to_date("period_eff_date")), F.max(F.to_date("period_end_date"))).first()
     return date_dimension(F.lit(span[0]), F.lit(span[1]), spark)
+
+
+# --- ad reports and loyalty points ----------------------------------------------------------------
+
+#: An ad size token such as 300x250 inside placement and creative names.
+SIZE_TOKEN = r"(\d{2,4}x\d{2,4})"
+
+
+def split_around_size(col: Column, name: str) -> list[Column]:
+    """``<prefix>_<WxH>_<suffix>`` to prefix, size and suffix columns (null size when absent)."""
+    m = F.regexp_extract(col, rf"^(.*?)[_\- ]?{SIZE_TOKEN}[_\- ]?(.*)$", 2)
+    size = F.when(m != "", m)
+    prefix = F.when(size.isNotNull(), F.regexp_extract(col, rf"^(.*?)[_\- ]?{SIZE_TOKEN}", 1)).otherwise(col)
+    suffix = F.when(size.isNotNull(), F.regexp_extract(col, rf"{SIZE_TOKEN}[_\- ]?(.*)$", 2))
+    return [prefix.alias(f"{name}_prefix"), size.alias(f"{name}_size"), suffix.alias(f"{name}_suffix")]
+
+
+def ad_funnel(report: DataFrame, keys: Sequence[str], conversion_cols: Sequence[str]) -> DataFrame:
+    """Split placement and creative names around the size token and turn conversion columns into rows."""
+    split = report.select(*keys, *split_around_size(F.col("placement_name"), "placement"),
+                          *split_around_size(F.col("creative_name"), "creative"), *conversion_cols)
+    ids = [c for c in split.columns if c not in conversion_cols]
+    return split.unpivot(ids, list(conversion_cols), "conversion", "conversions").withColumn("conversions", F.col("conversions").cast("bigint"))
+
+
+def referral_points(points: DataFrame, partners: DataFrame, prospects: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Loyalty point entries with their partner, prospect and promotion (left joins on the keys)."""
+    return (
+        points.join(partners, "partner_id", "left")
+        .join(prospects, "prospect_id", "left")
+        .join(promotions, "promotion_id", "left")
+    )
