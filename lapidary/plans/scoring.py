@@ -205,3 +205,38 @@ def run_approx_top_feature_names(spark: SparkSession, d: str) -> DataFrame:
 
 def run_hash_keys(spark: SparkSession, d: str) -> DataFrame:
     return hash_keys(read_table(spark, d, "policy_jobs"))
+
+
+def policy_risk_group(postings: DataFrame, jobs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Premium-weighted mean risk group per policy term, carried into unscored terms; latest term kept.
+
+    ``groups`` holds (job_id, risk_group). Each term's group is the mean of its
+    versions' groups weighted by their direct written premium, rounded to a whole
+    group. A term without any scored, premium-bearing version takes the group of
+    the policy's latest earlier scored term. One row per policy: its latest term.
+    """
+    versions = bound_versions(jobs).select("job_id", "policy_number", "term_number")
+    prem = postings.filter((F.col("business_type") == "Direct") & (F.col("charge_group") == "Premium")).groupBy("job_id").agg(
+        F.sum("amount").cast("double").alias("_premium")
+    )
+    v = versions.join(prem, "job_id", "left").join(groups, "job_id", "left")
+    weighted = F.sum(F.when(F.col("risk_group").isNotNull() & (F.col("_premium") > 0), F.col("_premium") * F.col("risk_group")))
+    weight = F.sum(F.when(F.col("risk_group").isNotNull() & (F.col("_premium") > 0), F.col("_premium")))
+    terms = v.groupBy("policy_number", "term_number").agg(F.round(weighted / weight, 0).cast("bigint").alias("scored_group"), F.sum("_premium").alias("term_premium"))
+    w = Window.partitionBy("policy_number").orderBy("term_number").rowsBetween(Window.unboundedPreceding, 0)
+    terms = terms.withColumn("risk_group", F.last("scored_group", ignorenulls=True).over(w)).withColumn(
+        "carried", F.col("scored_group").isNull() & F.col("risk_group").isNotNull()
+    )
+    latest = Window.partitionBy("policy_number").orderBy(F.col("term_number").desc())
+    return terms.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").select(
+        "policy_number", "term_number", "term_premium", "risk_group", "carried"
+    )
+
+
+def run_policy_risk_group(spark: SparkSession, d: str) -> DataFrame:
+    """Risk groups are the risk-profile ranks of each bound version, derived from the same tables."""
+    jobs = read_table(spark, d, "policy_jobs")
+    ranks = risk_profile_score(jobs, read_table(spark, d, "item_slices"), read_table(spark, d, "model_factors")).select(
+        "job_id", F.col("risk_rank").alias("risk_group")
+    )
+    return policy_risk_group(read_table(spark, d, "premium_postings"), jobs, ranks)
