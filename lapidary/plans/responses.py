@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapidary.functions.cleanse import normalize_column_name
 from lapidary.functions.json import is_json_object, repair_python_literal
@@ -179,6 +181,11 @@ def _variant_schema_to_ddl(s: str) -> str:
     return re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", out)
 
 
+@F.pandas_udf(T.StringType())
+def _clean_names(names: pd.Series) -> pd.Series:
+    return names.map(normalize_column_name)
+
+
 def normalize_column_names(responses: DataFrame) -> DataFrame:
     """Per source, the landed top-level JSON keys and their cleaned column names (collisions numbered)."""
     keys = (
@@ -186,8 +193,7 @@ def normalize_column_names(responses: DataFrame) -> DataFrame:
         .select("source", F.explode(F.json_object_keys("body")).alias("raw_name"))
         .distinct()
     )
-    clean = F.udf(normalize_column_name, "string")
-    k = keys.withColumn("_base", clean(F.col("raw_name")))
+    k = keys.withColumn("_base", _clean_names(F.col("raw_name")))
     from pyspark.sql import Window
 
     w = Window.partitionBy("source", "_base").orderBy("raw_name")
