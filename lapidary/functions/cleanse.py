@@ -102,7 +102,7 @@ def age_in_years(birth: Column, at: Column) -> Column:
 def normalize_column_name(name: str) -> str:
     """Landed header to a column name: lower case, '#' to num, '$' and '?' dropped, punctuation to '_'."""
     s = name.strip().lower().replace("#", "num").replace("$", "").replace("?", "")
-    s = re.sub(r"[^0-9a-z_]+", "_", s)
+    s = re.sub(r"[^\w]+", "_", s)
     s = re.sub(r"_+", "_", s).strip("_")
     return s or "column"
 
