@@ -90,6 +90,10 @@ def densify_months(df: DataFrame, keys: Sequence[str], month_col: str, until, me
     return out.withColumns(zero)
 
 
+#: Band tables up to this many rows are inlined into the plan as a literal array.
+INLINE_BAND_LIMIT = 5_000
+
+
 def band_lookup(
     df: DataFrame,
     value: Column,
@@ -97,20 +101,28 @@ def band_lookup(
     out_cols: Sequence[str],
     low: str = "band_min",
     high: str = "band_max",
-    max_bands: int = BROADCAST_ROW_LIMIT,
+    max_bands: int = INLINE_BAND_LIMIT,
 ) -> DataFrame:
-    """Attach the band ``low <= value <= high`` with the lowest ``low`` (left join).
+    """Attach the band ``low <= value <= high`` with the lowest ``low`` (null when none).
 
-    Bands are a model table of bounded size: they are broadcast when proven small.
-    Beyond that bound the lookup becomes an equi-join on value buckets cut at the
-    band edges, so no side is broadcast and no cross product arises.
+    A band table of proven small size (at most ``max_bands`` rows, checked first) is
+    collected once and inlined as a sorted literal array, so the lookup is a plain
+    projection: no join, no shuffle. A larger table becomes an equi-join on value
+    buckets cut between the band bounds, deduplicated per input row.
     """
-    b = bands.select(F.col(low).alias("_lo"), F.col(high).alias("_hi"), *out_cols)
-    v = df.withColumn("_v", value).withColumn("_row", F.monotonically_increasing_id())
+    b = bands.select(F.col(low).cast("double").alias("_lo"), F.col(high).cast("double").alias("_hi"), *out_cols)
     if has_at_most(b, max_bands):
-        joined = v.join(F.broadcast(b), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")), "left")
-    else:
-        joined = _bucketed_band_join(v, b)
+        rows = sorted((r for r in b.collect() if r["_lo"] is not None and r["_hi"] is not None), key=lambda r: r["_lo"])
+        out_types = {c: b.schema[c].dataType for c in out_cols}
+        literal = F.array(*[
+            F.struct(F.lit(r["_lo"]).alias("lo"), F.lit(r["_hi"]).alias("hi"), *[F.lit(r[c]).cast(out_types[c]).alias(c) for c in out_cols])
+            for r in rows
+        ]) if rows else F.array().cast(f"array<struct<lo: double, hi: double, {', '.join(f'`{c}`: {out_types[c].simpleString()}' for c in out_cols)}>>")
+        v = value.cast("double")
+        hit = F.try_element_at(F.filter(literal, lambda x: (x["lo"] <= v) & (v <= x["hi"])), F.lit(1))
+        return df.withColumns({c: hit[c] for c in out_cols})
+    v = df.withColumn("_v", value.cast("double")).withColumn("_row", F.monotonically_increasing_id())
+    joined = _bucketed_band_join(v, b)
     best = Window.partitionBy("_row").orderBy(F.col("_lo").asc_nulls_last())
     return (
         joined.withColumn("_n", F.row_number().over(best))

@@ -13,16 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapidary.session import ensure_checkpoint_dir
+
 
 def range_chunks(df: DataFrame, key: str, order: Sequence[Column], n_chunks: int | None = None) -> DataFrame:
-    """Tag rows with ``_chunk`` (contiguous range of (key, order)) and ``_pos`` (order within it)."""
+    """Tag rows with ``_chunk`` (contiguous range of (key, order)) and ``_pos`` (order within it).
+
+    Range bounds are sampled when the exchange is planned, so the tagged rows are
+    materialized once with a reliable checkpoint: every later use (the per-chunk
+    windows and the chunk summaries joined back) sees the same chunk ids, also
+    after an executor is lost. ``order`` must be a total order within each key.
+    Callers select only the columns they need before chunking.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     n = n_chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    tagged = (
         df.repartitionByRange(n, F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .withColumn("_chunk", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    return tagged.checkpoint()
 
 
 def _differs(prev: Column, cur: Column) -> Column:

@@ -70,7 +70,9 @@ def sessionize(events: DataFrame) -> DataFrame:
     Rows sort by basket attributes before time (zip, state, items, value, time),
     ascending with nulls first; a comparison with a null is no change.
     """
-    e = with_canonical(events).select(
+    keep = ["insert_id", "ingested_ts", "distinct_id", "time_central", "event", "zip_postal_code", "state_province",
+            "num_items", "total_value_of_items", "acquisition_channel"]
+    e = with_canonical(events.select(*keep)).select(
         "*",
         F.substring_index(F.col("zip_postal_code"), "-", 1).alias("_zip5"),
         F.coalesce(F.col("state_province"), F.lit("None")).alias("_st"),

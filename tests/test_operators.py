@@ -23,6 +23,7 @@ def test_band_lookup_broadcast_and_bucketed_agree(spark):
     vals = spark.createDataFrame([(None if v is None else float(v),) for v in [-1, 0, 5, 10, 15, 20, 22, 25, 1e8, None]], "v double")
     a = relational.band_lookup(vals, F.col("v"), bands, ["rank"])
     b = relational.band_lookup(vals, F.col("v"), bands, ["rank"], max_bands=1)
+    assert "Join" not in a._jdf.queryExecution().executedPlan().toString()
     expect = [(-1.0, None), (0.0, 1), (5.0, 1), (10.0, 1), (15.0, 2), (20.0, 2), (22.0, None), (25.0, 3), (1e8, 3), (None, None)]
     key = lambda r: (r[0] is None, r[0] or 0)
     assert sorted(map(tuple, a.collect()), key=key) == expect
