@@ -51,6 +51,17 @@ def first_copies(events: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return picked.select("insert_id", *[F.col(f"_r.{c}").alias(c) for c in cols], "n_copies")
 
 
+def latest_first(*cols: str) -> F.Column:
+    """Order for "latest row": later time, then greater insert id; copies of one event
+    (same time and insert id) resolve to the first ingested copy."""
+    return F.struct(*[F.col(c) for c in cols], (-F.unix_micros("ingested_ts")).alias("_first_ingested"))
+
+
+def earliest_first(*cols: str) -> F.Column:
+    """Order for "earliest row"; copies of one event resolve to the first ingested copy."""
+    return F.struct(*[F.col(c) for c in cols], F.col("ingested_ts"))
+
+
 def with_canonical(events: DataFrame) -> DataFrame:
     return events.withColumn("event", canonical_event(F.col("event")))
 
@@ -90,7 +101,7 @@ def conversion_funnel(sessions: DataFrame) -> DataFrame:
         "Quote Started": "quote_started_ts", "Quote Finished": "quote_finished_ts",
         "Application Started": "application_started_ts", "Application Finished": "application_finished_ts",
     }
-    order = F.struct("time_central", "insert_id")
+    order = earliest_first("time_central", "insert_id")
 
     def earliest_known(c: str):
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c)
@@ -163,7 +174,7 @@ def personalization_profile(events: DataFrame) -> DataFrame:
     )
     step_idx = F.coalesce(*[F.when(F.col("event") == s, F.lit(i)) for i, s in enumerate(FUNNEL_STEPS)])
     steps = F.array(*[F.lit(s) for s in FUNNEL_STEPS])
-    order = F.struct("time_central", "insert_id")
+    order = latest_first("time_central", "insert_id")
     g = e.join(agents, "distinct_id", "left_anti").groupBy("distinct_id").agg(
         F.max(step_idx).alias("_step"),
         F.max_by(F.col("item_types"), F.when(F.col("item_types").isNotNull(), order)).alias("_types"),
@@ -226,12 +237,12 @@ def fraud_features(events: DataFrame, claims: DataFrame) -> DataFrame:
     e = with_canonical(events)
     finished = e.filter((F.col("event") == "Application Finished") & F.col("application_id").isNotNull())
     first = finished.groupBy("application_id").agg(
-        F.min_by(F.struct("time_central", "distinct_id", "properties"), F.struct("time_central", "insert_id")).alias("_f")
+        F.min_by(F.struct("time_central", "distinct_id", "properties"), earliest_first("time_central", "insert_id")).alias("_f")
     )
     apps = first.select("application_id", F.col("_f.time_central").alias("submitted_ts"), F.col("_f.distinct_id").alias("distinct_id"),
                         F.col("_f.properties").alias("_props"))
     of_apps = e.join(apps.select("application_id"), "application_id", "left_semi")
-    order = F.struct("time_central", "insert_id")
+    order = latest_first("time_central", "insert_id")
     basket = of_apps.groupBy("application_id").agg(
         F.max_by(F.struct("num_items", "total_value_of_items"), F.when(F.col("num_items").isNotNull(), order)).alias("_b"),
         F.min(F.when(F.col("current_url").rlike(r"/apply/policy/[^/?#]+/"), F.regexp_extract("current_url", r"/apply/policy/([^/?#]+)/", 1))).alias("policy_number"),

@@ -22,9 +22,9 @@ g AS (SELECT distinct_id, session_number,
         max(time_central) FILTER (WHERE ev = 'Quote Finished') AS quote_finished_ts,
         max(time_central) FILTER (WHERE ev = 'Application Started') AS application_started_ts,
         max(time_central) FILTER (WHERE ev = 'Application Finished') AS application_finished_ts,
-        arg_min(acquisition_channel, (time_central, insert_id)) FILTER (WHERE acquisition_channel IS NOT NULL) AS acquisition_channel,
-        arg_min(zip_postal_code, (time_central, insert_id)) FILTER (WHERE zip_postal_code IS NOT NULL) AS zip_postal_code,
-        arg_min(state_province, (time_central, insert_id)) FILTER (WHERE state_province IS NOT NULL) AS state_province
+        arg_min(acquisition_channel, (time_central, insert_id, ingested_ts)) FILTER (WHERE acquisition_channel IS NOT NULL) AS acquisition_channel,
+        arg_min(zip_postal_code, (time_central, insert_id, ingested_ts)) FILTER (WHERE zip_postal_code IS NOT NULL) AS zip_postal_code,
+        arg_min(state_province, (time_central, insert_id, ingested_ts)) FILTER (WHERE state_province IS NOT NULL) AS state_province
       FROM s GROUP BY ALL)
 SELECT distinct_id, CAST(session_number AS BIGINT) AS session_number, quote_started_ts, quote_finished_ts, application_started_ts, application_finished_ts,
        coalesce(CAST(floor((epoch_us(quote_finished_ts) - epoch_us(quote_started_ts)) / 1000000) AS BIGINT), 0) AS secs_quote,
