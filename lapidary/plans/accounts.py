@@ -52,11 +52,14 @@ def land_pulls(spark: SparkSession, changes: DataFrame, target: str, manifest: s
 
 
 def account_change_ingest(spark: SparkSession, changes: DataFrame, as_of: dt.date, root: str) -> DataFrame:
-    """Land the pulls by day, then publish the current table as of ``as_of`` (ever-deleted keys removed)."""
+    """Land the pulls by day, then publish the current table as of ``as_of`` (ever-deleted keys removed).
+
+    The current table is computed from the same pull rows that were just landed,
+    so publishing does not list every landed day again.
+    """
     landed_path = f"{root}/landed"
     land_pulls(spark, changes, landed_path, f"{root}/manifest")
-    landed = spark.read.parquet(landed_path)
-    current = current_version(landed, KEY, DAY, as_of, deletes="ever").select(*ALL_COLUMNS)
+    current = current_version(changes, KEY, DAY, as_of, deletes="ever").select(*ALL_COLUMNS)
     table = VersionedTable(spark, f"{root}/current")
     table.commit(current)
     return table.read().select(*ALL_COLUMNS)

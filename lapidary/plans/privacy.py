@@ -38,19 +38,37 @@ def due_requests(requests: DataFrame, as_of: str) -> DataFrame:
     return requests.filter((flag == "Y") & date.isNotNull() & (date != "") & (date <= F.lit(as_of)))
 
 
-def _matches(table: DataFrame, reqs: DataFrame, shapes: list[tuple]) -> DataFrame:
-    """(request_id, row key columns) for every table row a request matches."""
+def _match_condition(table: DataFrame, r: DataFrame, pk1: str, pk2: str | None):
+    cond = table[pk1].cast("string") == r["entity_pk01_value"]
+    if pk2 is not None:
+        cond = cond & (table[pk2].cast("string") == r["entity_pk02_value"])
+    return cond
+
+
+def _requests_of_shape(reqs: DataFrame, pk1: str, pk2: str | None) -> DataFrame:
+    r = reqs.filter((F.col("primary_key01") == pk1) & (F.col("primary_key02").eqNullSafe(F.lit(pk2))))
+    return r.select("request_id", "entity_pk01_value", "entity_pk02_value")
+
+
+def _match_counts(table: DataFrame, reqs: DataFrame, shapes: list[tuple], out: str) -> DataFrame:
+    """Rows of ``table`` each due request matches (a row may count for several requests)."""
     parts = []
     for pk1, pk2 in shapes:
-        r = reqs.filter((F.col("primary_key01") == pk1) & (F.col("primary_key02").eqNullSafe(F.lit(pk2))))
-        cond = table[pk1].cast("string") == r["entity_pk01_value"]
-        if pk2 is not None:
-            cond = cond & (table[pk2].cast("string") == r["entity_pk02_value"])
-        parts.append(table.join(r.select("request_id", "entity_pk01_value", "entity_pk02_value"), cond, "inner").select("request_id", "_row"))
-    out = parts[0]
+        r = _requests_of_shape(reqs, pk1, pk2)
+        parts.append(table.join(r, _match_condition(table, r, pk1, pk2), "inner").groupBy("request_id").agg(F.count(F.lit(1)).alias(out)))
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = counts.unionByName(p)
+    return counts.groupBy("request_id").agg(F.sum(out).alias(out))
+
+
+def _without_subjects(table: DataFrame, reqs: DataFrame, shapes: list[tuple]) -> DataFrame:
+    """The table minus every row any due request matches (anti-joins on the request keys)."""
+    keep = table
+    for pk1, pk2 in shapes:
+        r = _requests_of_shape(reqs, pk1, pk2)
+        keep = keep.join(r, _match_condition(keep, r, pk1, pk2), "left_anti")
+    return keep
 
 
 def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame, as_of: str, root: str) -> DataFrame:
@@ -61,20 +79,17 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
         shapes_by_table.setdefault(t, []).append((pk1, pk2))
     results = []
     for name, df in tables.items():
-        store = VersionedTable(spark, f"{root}/{name}")
-        store.commit(df)
-        before = store.read().withColumn("_row", F.xxhash64(*[F.col(c) for c in df.columns]))
         shapes = shapes_by_table.get(name, [])
-        reqs = due.filter(F.col("table_name") == name)
         if not shapes:
             continue
-        matched = _matches(before, reqs, shapes).checkpoint()
-        removed = matched.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_removed"))
-        keep = before.join(matched.select("_row").distinct(), "_row", "left_anti").drop("_row")
+        store = VersionedTable(spark, f"{root}/{name}")
+        store.commit(df)
+        before = store.read()
+        reqs = due.filter(F.col("table_name") == name)
+        removed = _match_counts(before, reqs, shapes, "rows_removed").checkpoint()
         old = store.current_version()
-        store.commit(keep)
-        after = store.read().withColumn("_row", F.xxhash64(*[F.col(c) for c in df.columns]))
-        remaining = _matches(after, reqs, shapes).groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_remaining"))
+        store.commit(_without_subjects(before, reqs, shapes))
+        remaining = _match_counts(store.read(), reqs, shapes, "rows_remaining")
         res = reqs.select("request_id", "table_name").join(removed, "request_id", "left").join(remaining, "request_id", "left")
         res = res.select("request_id", "table_name", F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"),
                          F.coalesce("rows_remaining", F.lit(0)).alias("rows_remaining")).checkpoint()
@@ -82,8 +97,8 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
             raise RuntimeError(f"purged subjects are still present in {name}")
         store.drop_version(old)
         results.append(res)
-    report = results[0]
-    for r in results[1:]:
+    report = spark.createDataFrame([], "request_id long, table_name string, rows_removed long, rows_remaining long")
+    for r in results:
         report = report.unionByName(r)
     done = due.select("request_id").withColumn("_done", F.lit(True))
     marked = requests.join(done, "request_id", "left").select(

@@ -76,8 +76,8 @@ def lifetime_value_score(jobs: DataFrame, slices: DataFrame, factors: DataFrame)
     p = _level_lookup(p, factors, "ltv", "item_class", "item_class", "_b_class")
     p = _level_lookup(p, factors, "ltv", "product", "product_code", "_b_product")
     p = _band(p, factors, "ltv", "tenure_years", F.col("_tenure").cast("double"), "_b_tenure")
-    intercept = factors_of(factors, "ltv", "intercept").agg(F.max("coefficient").alias("_intercept"))
-    p = p.crossJoin(F.broadcast(intercept)) if has_at_most(intercept, 1) else p.withColumn("_intercept", F.lit(None).cast("double"))
+    intercept = factors_of(factors, "ltv", "intercept").agg(F.max("coefficient")).first()[0]
+    p = p.withColumn("_intercept", F.lit(intercept).cast("double"))
 
     def beta(c: str) -> Column:
         return F.coalesce(F.round(F.col(c), 3), F.lit(0.0))
