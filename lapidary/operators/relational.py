@@ -111,8 +111,9 @@ def band_lookup(
     buckets cut between the band bounds, deduplicated per input row.
     """
     b = bands.select(F.col(low).cast("double").alias("_lo"), F.col(high).cast("double").alias("_hi"), *out_cols)
-    if has_at_most(b, max_bands):
-        rows = sorted((r for r in b.collect() if r["_lo"] is not None and r["_hi"] is not None), key=lambda r: r["_lo"])
+    sample = b.limit(max_bands + 1).collect()
+    if len(sample) <= max_bands:
+        rows = sorted((r for r in sample if r["_lo"] is not None and r["_hi"] is not None), key=lambda r: r["_lo"])
         out_types = {c: b.schema[c].dataType for c in out_cols}
         literal = F.array(*[
             F.struct(F.lit(r["_lo"]).alias("lo"), F.lit(r["_hi"]).alias("hi"), *[F.lit(r[c]).cast(out_types[c]).alias(c) for c in out_cols])

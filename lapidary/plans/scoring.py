@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapidary.functions.keys import content_key, hash_key
-from lapidary.operators.relational import band_lookup, has_at_most
+from lapidary.operators.relational import band_lookup
 from lapidary.plans.policy import POLICY_SOURCE, bound_versions, effective_items
 from lapidary.sources.tables import read_table
 
@@ -89,11 +89,11 @@ def lifetime_value_score(jobs: DataFrame, slices: DataFrame, factors: DataFrame)
 
 def keyword_dictionary(factors: DataFrame) -> dict[str, list[str]]:
     """Keyword classes from the model table (bounded metadata, checked before collecting)."""
-    kw = factors.filter(F.col("model_name") == "keyword").select("factor_name", "level_value")
-    if not has_at_most(kw, MAX_KEYWORDS):
+    kw = factors.filter(F.col("model_name") == "keyword").select("factor_name", "level_value").limit(MAX_KEYWORDS + 1).collect()
+    if len(kw) > MAX_KEYWORDS:
         raise ValueError(f"keyword dictionary exceeds {MAX_KEYWORDS} entries")
     out: dict[str, list[str]] = {}
-    for cls, word in kw.collect():
+    for cls, word in kw:
         if cls is not None and word:
             out.setdefault(cls, []).append(word)
     return out

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import importlib
+import io
+import re
 import inspect
 import os
 import tempfile
@@ -30,11 +33,37 @@ def test_jobs_are_found():
     assert len(JOBS) > 90
 
 
+#: Jobs whose only unpartitioned window ranks a bounded top-k list.
+GLOBAL_WINDOW_OK = {"approx_top_feature_names"}
+
+
+def plan_text(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def unpartitioned_windows(plan: str) -> int:
+    """Window specs with no partition key: the first argument is already an ordering or the frame."""
+    n = 0
+    for spec in re.findall(r"windowspecdefinition\((.*?)\)", plan):
+        first = spec.split(",")[0].strip()
+        if first.startswith("specifiedwindowframe") or first.endswith(("ASC NULLS FIRST", "ASC NULLS LAST", "DESC NULLS FIRST", "DESC NULLS LAST")):
+            n += 1
+    return n
+
+
 @pytest.mark.parametrize("name,fn", JOBS, ids=[n for n, _ in JOBS])
 def test_job_runs_on_odd_tables(spark, odd_dir, name, fn):
     df = fn(spark, odd_dir)
     assert df.count() >= 0
     assert len(df.columns) == len(set(df.columns))
+    plan = plan_text(df)
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert forbidden not in plan, f"{name} plans a {forbidden}"
+    if name not in GLOBAL_WINDOW_OK:
+        assert unpartitioned_windows(plan) == 0, f"{name} plans a window without partition keys"
 
 
 def test_bad_record_budget_fails_before_writing(spark):
