@@ -233,3 +233,20 @@ def read_external(spark: SparkSession, path: str, fmt: str, schema: T.StructType
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, max_bad: float | None = None) -> DataFrame:
+    """Newline-delimited JSON with a declared schema and a bad-record budget.
+
+    Malformed lines are kept with their text in ``_corrupt_record``; when
+    ``max_bad`` is set and the bad share exceeds it the load fails.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    df = spark.read.schema(full).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").json(path)
+    if max_bad is not None:
+        # the parsed columns must be read too: a query of the corrupt column alone is refused
+        parsed = F.count(F.col(schema.fields[0].name))
+        total, bad, _ = df.agg(F.count(F.lit(1)), F.count_if(F.col("_corrupt_record").isNotNull()), parsed).first()
+        if total and bad / total > max_bad:
+            raise RuntimeError(f"{bad} of {total} JSON lines are malformed (budget {max_bad:.0%})")
+    return df

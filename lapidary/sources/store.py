@@ -100,3 +100,30 @@ def write_manifest(spark: SparkSession, counts: DataFrame, path: str) -> DataFra
     """Append per-load row counts to a manifest table and return what was recorded."""
     counts.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_table(df: DataFrame, target: str, mode: str = "append") -> DataFrame:
+    """Store a result by ``append``, ``replace`` or ``if_empty`` (only when the target has no rows)."""
+    spark = df.sparkSession
+    if mode == "if_empty":
+        if path_exists(spark, target) and spark.read.parquet(target).limit(1).count() > 0:
+            return spark.read.parquet(target)
+        mode = "overwrite" if path_exists(spark, target) else "errorifexists"
+    elif mode == "replace":
+        mode = "overwrite"
+    elif mode != "append":
+        raise ValueError(f"unknown write mode {mode!r}")
+    df.write.mode(mode).parquet(target)
+    return spark.read.parquet(target)
+
+
+def overwrite_day(spark: SparkSession, df: DataFrame, table: str, day_col: str, day) -> None:
+    """Idempotent reload of one day of a catalog table partitioned by ``day_col``.
+
+    A static partition overwrite replaces exactly that day, so an empty input
+    still clears it and other days are untouched. ``table`` is a catalog table name.
+    """
+    view = f"_reload_{abs(hash((table, str(day))))}"
+    df.filter(F.col(day_col) == F.lit(day)).drop(day_col).createOrReplaceTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({day_col} = DATE '{day}') SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
