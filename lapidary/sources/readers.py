@@ -88,12 +88,15 @@ def suffix_repeats(names: Sequence[str]) -> list[str]:
     return out
 
 
-def read_ragged_delimited(spark: SparkSession, path: str, sep: str, anchors: Sequence[str]) -> DataFrame:
+def read_ragged_delimited(spark: SparkSession, path: str, sep: str, anchors: Sequence[str], anchor_column: str | None = None) -> DataFrame:
     """Delimited text whose free-text field may contain a stray delimiter.
 
-    The first line is the header (repeated names suffixed). A row with one field
-    too many gets the two fields before its first anchor token merged back into
-    one; short rows are padded with nulls. All splitting runs on Spark.
+    Every file starts with the header line (repeated names get suffixes). With
+    ``anchor_column``, a row whose first anchor token sits later than that
+    column's header position has the fields before the anchor merged back
+    until the anchor is in place; without it, a row with one field too many gets
+    the two fields before its first anchor merged. Short rows are padded with
+    nulls. All splitting runs on Spark.
     """
     lines = spark.read.text(path)
     header_line = lines.first()[0]
@@ -102,13 +105,23 @@ def read_ragged_delimited(spark: SparkSession, path: str, sep: str, anchors: Seq
     pattern = re.escape(sep)
     rows = lines.filter(F.col("value") != F.lit(header_line)).select(F.split("value", pattern, -1).alias("f"))
     anchor_pos = F.array_position(F.transform("f", lambda x: F.trim(x).isin(*anchors)), True)
-    too_long = (F.size("f") == n + 1) & (anchor_pos > 2)
-    merged = F.concat(
-        F.slice("f", 1, anchor_pos - 3),
-        F.array(F.concat_ws(sep, F.element_at("f", (anchor_pos - 2).cast("int")), F.element_at("f", (anchor_pos - 1).cast("int")))),
-        F.slice("f", anchor_pos, F.size("f")),
-    )
-    fixed = F.when(too_long, merged).otherwise(F.col("f"))
+    if anchor_column is not None:
+        expected = names.index(anchor_column) + 1
+        extra = anchor_pos - expected
+        stray = (anchor_pos > expected) & (expected > 1)
+        merged = F.concat(
+            F.slice("f", 1, expected - 2) if expected > 2 else F.array().cast("array<string>"),
+            F.array(F.array_join(F.slice("f", expected - 1, extra + 1), sep)),
+            F.slice("f", anchor_pos, F.size("f")),
+        )
+    else:
+        stray = (F.size("f") == n + 1) & (anchor_pos > 2)
+        merged = F.concat(
+            F.slice("f", 1, anchor_pos - 3),
+            F.array(F.concat_ws(sep, F.element_at("f", (anchor_pos - 2).cast("int")), F.element_at("f", (anchor_pos - 1).cast("int")))),
+            F.slice("f", anchor_pos, F.size("f")),
+        )
+    fixed = F.when(stray, merged).otherwise(F.col("f"))
     return rows.select(fixed.alias("f")).select(*[F.try_element_at("f", F.lit(i + 1)).alias(names[i]) for i in range(n)])
 
 
@@ -229,7 +242,8 @@ def read_external(spark: SparkSession, path: str, fmt: str, schema: T.StructType
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)

@@ -19,10 +19,13 @@ def folder() -> str:
 def test_ragged_delimited(spark):
     path = os.path.join(folder(), "ledger.txt")
     with open(path, "w") as fh:
-        fh.write("id|memo|cur|amt|amt\n1|plain|USD|5|6\n2|has|pipe|USD|7|8\n3|short|USD\n")
+        fh.write("id|memo|cur|amt|amt\n1|plain|USD|5|6\n2|has|pipe|USD|7|8\n3|short|USD\n4|a|b|c|USD|9\n5|x|y|USD|1\n")
     out = readers.read_ragged_delimited(spark, path, "|", ["USD"])
     assert out.columns == ["id", "memo", "cur", "amt", "amt_1"]
-    assert sorted(map(tuple, out.collect())) == [("1", "plain", "USD", "5", "6"), ("2", "has|pipe", "USD", "7", "8"), ("3", "short", "USD", None, None)]
+    assert sorted(map(tuple, out.collect()))[:3] == [("1", "plain", "USD", "5", "6"), ("2", "has|pipe", "USD", "7", "8"), ("3", "short", "USD", None, None)]
+    anchored = sorted(map(tuple, readers.read_ragged_delimited(spark, path, "|", ["USD"], anchor_column="cur").collect()))
+    assert anchored == [("1", "plain", "USD", "5", "6"), ("2", "has|pipe", "USD", "7", "8"), ("3", "short", "USD", None, None),
+                        ("4", "a|b|c", "USD", "9", None), ("5", "x|y", "USD", "1", None)]
 
 
 def test_zipped_latin1_csv_drops_tax_id(spark):
