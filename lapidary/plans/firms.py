@@ -213,36 +213,79 @@ def key_health(firms: DataFrame) -> DataFrame:
     return firms.groupBy(day.alias("load_day")).agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing_key_rows"))
 
 
-def firm_identity_crosswalk(firms: DataFrame) -> DataFrame:
+REGISTRY_SCHEMA = "source_system string, source_key string, external_place_id string, place_key string, key_source string, resolved_at timestamp"
+
+
+def resolve_entity_keys(records: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give keys to unseen records only, against a registry of resolved source keys.
+
+    An unseen record with an external id reuses the place key already registered
+    for that id, else mints one from the id; without an id it gets a content key.
+    Registered records keep their key. Records whose external id changed since they
+    were registered are logged. Returns (new registry, change log).
+    """
+    ext = F.col("external_place_id")
+    has_ext = ext.isNotNull() & (F.trim(ext) != "")
+    latest = top_by_struct(records, ["source_system", "source_key"], [F.col("loaded_ts"), F.col("record_id")],
+                           ["external_place_id", "business_name", "address_line1", "postal_code"])
+    unseen = latest.join(registry.select("source_system", "source_key"), ["source_system", "source_key"], "left_anti")
+    known = registry.filter(F.col("external_place_id").isNotNull()).groupBy("external_place_id").agg(F.min("place_key").alias("_known"))
+    minted = F.base64(F.unhex(F.sha2(ext, 256)))
+    content = content_key(clean_name(F.col("business_name")), clean_address(F.col("address_line1")), zip5_prefix(F.col("postal_code")))
+    fresh = unseen.join(known, "external_place_id", "left").select(
+        "source_system", "source_key", F.when(has_ext, ext).alias("external_place_id"),
+        F.when(has_ext, F.coalesce(F.col("_known"), minted)).otherwise(content).alias("place_key"),
+        F.when(has_ext & F.col("_known").isNotNull(), "registry").when(has_ext, "external").otherwise("content").alias("key_source"),
+        F.current_timestamp().alias("resolved_at"),
+    )
+    seen = latest.join(registry.select("source_system", "source_key", F.col("external_place_id").alias("_old")), ["source_system", "source_key"])
+    changes = seen.filter(~F.col("_old").eqNullSafe(F.when(has_ext, ext))).select(
+        "source_system", "source_key", F.col("_old").alias("old_external_place_id"), F.when(has_ext, ext).alias("new_external_place_id")
+    )
+    return registry.unionByName(fresh), changes
+
+
+def firm_identity_crosswalk(firms: DataFrame, first_load_before=None) -> DataFrame:
     """Whole resolution run over business records.
 
     1. stage and clean names and addresses;
     2. match non-directory records to the directory in the same ZIP;
-    3. place keys: the external id's key, else a content key (first pass);
-    4. second pass: records still keyed by content take the external key of the
-       directory entry they matched, when it has one;
+    3. first loop: resolve place keys for the records of the first load against an
+       empty registry; second loop: resolve the records not seen before against the
+       registry the first loop built (records already keyed keep their key);
+    4. records keyed by content take the key of the directory entry they matched,
+       when that entry has one;
     5. business keys: connected components over shared place ids and phones;
-    6. publish one row per record with its keys.
+    6. publish one row per record with its keys and whether its external id changed.
     """
+    spark = firms.sparkSession
+    cutoff = first_load_before if first_load_before is not None else firms.agg(F.percentile_approx("loaded_ts", 0.5)).first()[0]
+    empty = spark.createDataFrame([], REGISTRY_SCHEMA)
+    first_registry, _ = resolve_entity_keys(firms.filter(F.col("loaded_ts") < F.lit(cutoff)), empty)
+    first_registry = first_registry.checkpoint()
+    registry, changes = resolve_entity_keys(firms, first_registry)
+    registry = registry.checkpoint()
     cleaned = clean_business_names(firms)
     matches = match_directory(firms)
-    keys = assign_entity_keys(firms)
-    dir_keys = keys.filter(F.col("key_source") == "external").select(F.col("record_id").alias("directory_record_id"), F.col("place_key").alias("_dir_key"))
+    dir_keys = firms.select(F.col("record_id").alias("directory_record_id"), "source_system", "source_key").join(
+        registry.select("source_system", "source_key", F.col("place_key").alias("_dir_key"), F.col("key_source").alias("_dir_source")),
+        ["source_system", "source_key"]).filter(F.col("_dir_source") != "content").select("directory_record_id", "_dir_key")
     second = matches.join(dir_keys, "directory_record_id", "left")
     clusters = firm_entity_clusters(firms)
     out = (
         firms.select("record_id", "source_system", "source_key")
         .join(cleaned, "record_id", "left")
-        .join(keys, "record_id", "left")
+        .join(registry.select("source_system", "source_key", "place_key", "key_source"), ["source_system", "source_key"], "left")
         .join(second.select("record_id", "directory_record_id", "_dir_key"), "record_id", "left")
         .join(clusters.select("record_id", F.col("cluster_id").alias("business_key")), "record_id", "left")
+        .join(changes.select("source_system", "source_key", F.lit(True).alias("_changed")), ["source_system", "source_key"], "left")
     )
     relinked = (F.col("key_source") == "content") & F.col("_dir_key").isNotNull()
     return out.select(
         "record_id", "source_system", "source_key", "clean_name", "clean_address", "directory_record_id",
         F.when(relinked, F.col("_dir_key")).otherwise(F.col("place_key")).alias("place_key"),
         F.when(relinked, "directory").otherwise(F.col("key_source")).alias("key_source"),
-        "business_key",
+        "business_key", F.coalesce(F.col("_changed"), F.lit(False)).alias("external_id_changed"),
     )
 
 

@@ -129,3 +129,25 @@ def test_best_fuzzy_match(spark, sf001, records):
         if best:
             expect[m["record_id"]] = best
     assert got == expect
+
+
+def test_entity_key_registry(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    cols = "record_id long, source_system string, source_key string, business_name string, address_line1 string, postal_code string, external_place_id string, loaded_ts timestamp"
+    first = spark.createDataFrame([(1, "crm", "a", "Gem Co", "1 Main St", "60601", "plc_1", t), (2, "crm", "b", "Ring Shop", "2 Oak Ave", "60601", None, t)], cols)
+    reg1, changes1 = firms.resolve_entity_keys(first, spark.createDataFrame([], firms.REGISTRY_SCHEMA))
+    assert changes1.count() == 0 and reg1.count() == 2
+    later = t + dt.timedelta(days=1)
+    second = first.unionByName(spark.createDataFrame([
+        (3, "directory", "c", "Gem Company", "1 Main Street", "60601", "plc_1", later),   # same place, new source: reuses the key
+        (4, "crm", "a", "Gem Co", "1 Main St", "60601", "plc_9", later),               # a registered record whose id changed
+    ], cols))
+    reg2, changes2 = firms.resolve_entity_keys(second, reg1)
+    keys = {(r.source_system, r.source_key): r for r in reg2.collect()}
+    assert keys[("directory", "c")].place_key == keys[("crm", "a")].place_key and keys[("directory", "c")].key_source == "registry"
+    assert [(r.old_external_place_id, r.new_external_place_id) for r in changes2.collect()] == [("plc_1", "plc_9")]
+    assert reg2.filter(F.col("source_key") == "a").count() == 1
