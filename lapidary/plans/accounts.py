@@ -19,6 +19,9 @@ from lapidary.plans.policy import newest_snapshot
 from lapidary.session import work_dir
 from lapidary.sources.store import VersionedTable, write_day_partitions, write_manifest
 from lapidary.sources.tables import read_table
+from lapidary.functions.cleanse import zip5_prefix
+from lapidary.functions.keys import content_key
+from lapidary.plans.responses import crm_pages_to_contacts
 
 KEY, SEQ, DAY, OP = "account_id", "ct_id", "load_date", "sys_change_operation"
 
@@ -195,3 +198,51 @@ def run_standardize_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_parse_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _changes(spark, tables_dir).withColumn("birth_date", parse_date_text(F.col("birth_date_text")))
     return c.select("ct_id", "load_date", "birth_date", age_in_years(F.col("birth_date"), F.col("updated_ts")).alias("age_years"))
+
+
+# --- party dimension ------------------------------------------------------------------
+
+PARTY_COLUMNS = ["source_system", "source_key", "role", "full_name", "email", "phone_digits", "address_line1", "city", "state_code", "zip5"]
+
+
+def _party(df: DataFrame, source: str, key, role, name, email, phone, address, city, state, postal) -> DataFrame:
+    def text(c):
+        return c if not isinstance(c, str) else F.col(c)
+
+    mail = F.lower(F.trim(null_sentinels(text(email))))
+    digits = F.regexp_replace(text(phone), r"[^0-9]", "")
+    return df.select(
+        F.lit(source).alias("source_system"), text(key).cast("string").alias("source_key"), text(role).alias("role"),
+        F.trim(text(name)).alias("full_name"), F.when(mail.contains("@"), mail).alias("email"),
+        F.when(F.length(digits) >= 10, F.substring(digits, -10, 10)).alias("phone_digits"),
+        text(address).alias("address_line1"), text(city).alias("city"), region_code(text(state)).alias("state_code"),
+        zip5_prefix(text(postal)).alias("zip5"),
+    )
+
+
+def party_dimension(changes: DataFrame, claims: DataFrame, responses: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Accounts, CRM contacts, claim contacts and agencies conformed into one party table.
+
+    Each row keeps its source and key; ``party_key`` links the same person across
+    sources by cleaned email, else the last ten phone digits, else name and ZIP.
+    """
+    null = F.lit(None).cast("string")
+    acct_cols = ["account_number", "first_name", "last_name", "email", "phone_home", "phone_work", "phone_cell", "address_line1", "city", "state", "postal_code"]
+    acct = extract_as_of(changes, KEY, SEQ, DAY, dt.date.max, acct_cols)
+    accounts = _party(acct, "accounts", "account_number", F.lit("account holder"), F.concat_ws(" ", "first_name", "last_name"), "email",
+                      F.coalesce("phone_cell", "phone_home", "phone_work"), "address_line1", "city", "state", "postal_code")
+    crm = crm_pages_to_contacts(responses)
+    contacts = _party(crm, "crm", "contact_id", F.coalesce(F.col("lifecyclestage"), F.lit("contact")), "firstname", "email", null, null, null, null, null)
+    cc = claims.select("claim_number", F.posexplode("contacts").alias("pos", "c"))
+    claim_parties = _party(cc, "claims", F.concat_ws(":", "claim_number", F.col("pos").cast("string")), F.lower(F.trim(F.col("c.role"))),
+                           F.col("c.name"), F.col("c.email"), F.col("c.phone"), null, null, null, null)
+    agencies = _party(jobs.filter(F.col("agency_code").isNotNull()).select("agency_code").distinct(), "agencies", "agency_code",
+                      F.lit("agency"), "agency_code", null, null, null, null, null, null)
+    parties = accounts.unionByName(contacts).unionByName(claim_parties).unionByName(agencies)
+    link = F.coalesce(F.col("email"), F.col("phone_digits"), F.when(F.col("full_name").isNotNull(), F.concat_ws("|", F.lower("full_name"), F.col("zip5"))))
+    return parties.withColumn("party_key", content_key(link)).select(*PARTY_COLUMNS, "party_key")
+
+
+def run_party_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return party_dimension(_changes(spark, tables_dir), read_table(spark, tables_dir, "claim_headers"),
+                           read_table(spark, tables_dir, "api_responses"), read_table(spark, tables_dir, "policy_jobs"))

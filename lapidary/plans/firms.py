@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapidary.functions.cleanse import REGION_CODES, pad_left, strip_float_suffix, zip5_prefix
+from lapidary.functions.cleanse import REGION_CODES, pad_left, strip_float_suffix, zip4, zip5, zip5_prefix
 from lapidary.functions.keys import content_key
 from lapidary.functions.similarity import fuzzy_scores, prepare
 from lapidary.operators.graph import components_by_shared_values
@@ -338,8 +338,6 @@ def run_key_health(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_repair_identifiers(spark: SparkSession, d: str) -> DataFrame:
-    from lapidary.functions.cleanse import zip4, zip5
-
     f = _firms(spark, d)
     return f.select(
         "record_id", zip5(F.col("postal_code")).alias("zip5"), zip4(F.col("postal_code")).alias("zip4"),

@@ -23,6 +23,9 @@ from lapidary.operators.scan import carry_last_known
 from lapidary.plans.policy import bound_versions, newest_snapshot
 from lapidary.plans.responses import rating_attributes_to_columns
 from lapidary.sources.tables import read_table
+from lapidary.plans.claims import accounting_ts, claim_measures
+from lapidary.plans.policy import direct_premium, earned_premium
+from lapidary.plans.responses import valid_documents
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -193,8 +196,6 @@ def underwriting_report(jobs: DataFrame, responses: DataFrame, as_of: dt.date =
 
 def actuals_by_day(jobs: DataFrame, postings: DataFrame, lines: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Counts, written, earned and incurred amounts stacked as (day, segment, measure, value)."""
-    from lapidary.plans.policy import direct_premium, earned_premium
-
     v = bound_versions(jobs).filter(F.col("job_close_date").isNotNull())
     sign = F.when(F.col("tran_type") == "Cancellation", -1).when(F.col("tran_type") == "PolicyChange", 0).otherwise(1)
     counts = v.select(F.to_date("job_close_date").alias("day"), F.col("product_code").alias("segment"), F.lit("policy_count").alias("measure"), sign.cast("double").alias("value"))
@@ -205,8 +206,6 @@ def actuals_by_day(jobs: DataFrame, postings: DataFrame, lines: DataFrame, as_of
     earned = earned_premium(postings, as_of).join(postings.select("posting_id", "job_id", "effective_date"), "posting_id").join(prod, "job_id", "left").select(
         F.col("effective_date").alias("day"), F.coalesce("product_code", F.lit("unknown")).alias("segment"), F.lit("earned").alias("measure"),
         F.col("earned_amount").cast("double").alias("value"))
-    from lapidary.plans.claims import accounting_ts
-
     ln = drop_copies(lines, ["line_id"])
     incurred_amt = F.when(F.col("transaction_type").isin("Payment", "Reserve"), F.col("amount")).when(F.col("transaction_type").isin("Recovery", "RecoveryReserve"), -F.col("amount"))
     incurred = ln.select(F.to_date(accounting_ts()).alias("day"), F.lit("all").alias("segment"), F.lit("incurred").alias("measure"), incurred_amt.cast("double").alias("value"))
@@ -286,8 +285,6 @@ def loss_program_eligibility(claims: DataFrame, jobs: DataFrame, as_of: dt.date
 def benefit_statement(claims: DataFrame, lines: DataFrame, as_of: dt.date = AS_OF, years: int = 5) -> DataFrame:
     """Per insured business (policy): programme totals, and claims worked over the last
     ``years`` years and in the current year, with payments rounded to hundreds."""
-    from lapidary.plans.claims import claim_measures
-
     m = claim_measures(lines, claims).filter(F.col("accounting_ts") < F.lit(as_of + dt.timedelta(days=1)))
     per_claim = m.groupBy("policy_number", "claim_number").agg(
         F.sum(F.col("paid") - F.col("recovered")).alias("net_paid"), F.max("accounting_ts").alias("last_activity")
@@ -311,9 +308,7 @@ def benefit_statement(claims: DataFrame, lines: DataFrame, as_of: dt.date = AS_O
 
 def call_center_contacts(responses: DataFrame) -> DataFrame:
     """CRM contacts with call notes: note count and the account or policy number found in them."""
-    from lapidary.plans.responses import _valid
-
-    pages = _valid(responses, "crm_contacts").select("response_id", F.from_json(F.get_json_object("body", "$.results"), "array<string>").alias("results"))
+    pages = valid_documents(responses, "crm_contacts").select("response_id", F.from_json(F.get_json_object("body", "$.results"), "array<string>").alias("results"))
     recs = pages.select("response_id", F.explode("results").alias("r")).select(
         "response_id", F.get_json_object("r", "$.id").alias("contact_id"), F.get_json_object("r", "$.properties.email").alias("email"),
         F.get_json_object("r", "$.properties.lifecyclestage").alias("lifecyclestage"), F.get_json_object("r", "$.properties.notes").alias("notes"),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lapidary.functions.fakes import MASK, fake
 from lapidary.session import work_dir
-from lapidary.sources.store import VersionedTable, write_day_partitions
 from lapidary.sources.tables import read_table
+from lapidary.sources.store import VersionedTable, path_exists, remove_own_path
 
 PURGE_AS_OF = "2024-12-31"
 PURGE_TABLES = ["account_changes", "web_events", "claim_headers"]
@@ -145,8 +145,6 @@ def rolling_masked_copy(spark: SparkSession, source: DataFrame, target: str, day
     """
     start = as_of - dt.timedelta(days=days - 1)
     window = source.filter((F.col("load_date") >= F.lit(start)) & (F.col("load_date") <= F.lit(as_of)))
-    from lapidary.sources.store import path_exists, remove_own_path
-
     have = spark.read.parquet(target).select("load_date").distinct() if path_exists(spark, target) else None
     if have is not None:
         for (d,) in have.filter(F.col("load_date") < F.lit(start)).collect():

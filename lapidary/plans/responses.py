@@ -10,14 +10,13 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapidary.functions.cleanse import normalize_column_name
 from lapidary.functions.json import is_json_object, repair_python_literal
 from lapidary.operators.nested import flatten_struct
-from lapidary.operators.relational import drop_copies
 from lapidary.session import work_dir
 from lapidary.sources.store import write_day_partitions, write_manifest
 from lapidary.sources.tables import read_table
@@ -86,13 +85,14 @@ def repair_place_json(responses: DataFrame) -> DataFrame:
                     F.when(F.col("valid_after"), F.get_json_object("_fixed", "$.place_id")).alias("place_id"))
 
 
-def _valid(responses: DataFrame, source: str) -> DataFrame:
+def valid_documents(responses: DataFrame, source: str) -> DataFrame:
+    """Responses of one source whose body is one valid JSON object."""
     return responses.filter(F.col("source") == source).filter(is_json_object(F.col("body")))
 
 
 def explode_appraisal_stones(responses: DataFrame) -> DataFrame:
     """One row per stone, each carrying its own item (not the last item of the document)."""
-    d = _valid(responses, "appraisal").select("response_id", F.from_json("body", APPRAISAL_SCHEMA).alias("d"))
+    d = valid_documents(responses, "appraisal").select("response_id", F.from_json("body", APPRAISAL_SCHEMA).alias("d"))
     items = d.select("response_id", F.col("d._id").alias("doc_id"), F.posexplode("d.appraisal.items").alias("item_position", "item"))
     stones = items.select("response_id", "doc_id", "item_position", F.col("item.item_no").alias("item_no"),
                           F.posexplode("item.stones").alias("stone_position", "stone"))
@@ -101,7 +101,7 @@ def explode_appraisal_stones(responses: DataFrame) -> DataFrame:
 
 
 def crm_pages_to_contacts(responses: DataFrame) -> DataFrame:
-    pages = _valid(responses, "crm_contacts").select(
+    pages = valid_documents(responses, "crm_contacts").select(
         "response_id",
         F.from_json(F.get_json_object("body", "$.results"), "array<string>").alias("results"),
         F.get_json_object("body", "$.paging.next").isNotNull().alias("has_next_page"),
@@ -119,7 +119,7 @@ def crm_pages_to_contacts(responses: DataFrame) -> DataFrame:
 
 def rating_attributes_to_columns(responses: DataFrame) -> DataFrame:
     """Name/value input arrays to one numeric column per known input (first occurrence wins)."""
-    d = _valid(responses, "rating").select("response_id", F.from_json("body", RATING_SCHEMA).alias("d"))
+    d = valid_documents(responses, "rating").select("response_id", F.from_json("body", RATING_SCHEMA).alias("d"))
     items = d.select("response_id", F.col("d.quote_number").alias("quote_number"), F.explode("d.items").alias("item"))
 
     def first_value(name: str):
@@ -167,7 +167,7 @@ def flatten_responses(spark: SparkSession, responses: DataFrame, source: str = "
     The schema is inferred over all valid documents of the source with one
     aggregate (``schema_of_variant_agg``); the widest array sets the member count.
     """
-    valid = _valid(responses, source)
+    valid = valid_documents(responses, source)
     schema = valid.select(F.schema_of_variant_agg(F.parse_json("body"))).first()[0]
     if not schema or not schema.startswith("OBJECT<"):
         return valid.select("response_id")
@@ -194,8 +194,6 @@ def normalize_column_names(responses: DataFrame) -> DataFrame:
         .distinct()
     )
     k = keys.withColumn("_base", _clean_names(F.col("raw_name")))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("source", "_base").orderBy("raw_name")
     n = F.row_number().over(w) - 1
     return k.select("source", "raw_name", F.when(n == 0, F.col("_base")).otherwise(F.concat_ws("_", F.col("_base"), n.cast("string"))).alias("column_name"))
