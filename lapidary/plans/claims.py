@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapidary.operators.relational import densify_months, drop_copies, month_sequence, month_start
 from lapidary.session import work_dir
 from lapidary.sources.tables import read_table
-from lapidary.plans.policy import bound_versions
+from lapidary.plans.policy import bound_versions, newest_snapshot
 
 MONEY = "decimal(38,9)"
 
@@ -344,3 +344,35 @@ def run_claim_status_intervals(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_claim_policy_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_policy_version(read_table(spark, tables_dir, "claim_headers"), bound_versions(read_table(spark, tables_dir, "policy_jobs")))
+
+
+def loss_ratio(measures: DataFrame, postings: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Incurred direct losses over written direct premium, per product and calendar year.
+
+    Incurred loss is paid minus recovered plus the reserve and recovery-reserve
+    movements of direct loss lines, dated by their accounting time. Written premium
+    is direct premium charges dated by written date (else posting date), with the
+    product of the job's newest snapshot. Both sides are reduced by (product, year)
+    before they meet, so the join is tiny.
+    """
+    incurred = (
+        _direct_loss(measures)
+        .groupBy("product_code", F.year("accounting_ts").alias("year"))
+        .agg(F.sum(F.col("paid") - F.col("recovered") + F.col("reserve") - F.col("recovery_reserve")).cast(MONEY).alias("incurred_loss"))
+    )
+    products = drop_copies(newest_snapshot(jobs), ["bq_load_date", "job_id"]).select("job_id", "product_code")
+    premium = (
+        postings.filter((F.col("business_type") == "Direct") & (F.col("charge_group") == "Premium"))
+        .join(products, "job_id", "inner")
+        .groupBy("product_code", F.year(F.coalesce("written_date", F.to_date("posted_ts"))).alias("year"))
+        .agg(F.sum("amount").cast(MONEY).alias("written_premium"))
+    )
+    zero = F.lit(0).cast(MONEY)
+    both = premium.join(incurred, ["product_code", "year"], "full")
+    w, i = F.coalesce("written_premium", zero), F.coalesce("incurred_loss", zero)
+    return both.select("product_code", F.col("year").cast("int").alias("year"), w.alias("written_premium"), i.alias("incurred_loss"),
+                       F.when(w != 0, (i / w).cast("double")).alias("loss_ratio"))
+
+
+def run_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loss_ratio(_measures(spark, tables_dir), read_table(spark, tables_dir, "premium_postings"), read_table(spark, tables_dir, "policy_jobs"))
