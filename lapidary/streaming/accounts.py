@@ -49,14 +49,19 @@ def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     return spark.read.parquet(state_path).filter(~F.col("_deleted_ever")).drop("_deleted_ever", "_bucket")
 
 
-def start_current_accounts_stream(spark: SparkSession, landing: str, state_path: str, checkpoint: str, schema, files_per_batch: int = 1):
-    """Start the stream over landed pull files; returns the running query."""
+def start_current_accounts_stream(spark: SparkSession, landing: str, state_path: str, checkpoint: str, schema, files_per_batch: int = 1, every: str | None = None):
+    """Start the stream over landed pull files; returns the running query.
+
+    By default the stream consumes what has landed and stops (``availableNow``);
+    with ``every`` (for example ``"10 minutes"``) it keeps running on that interval.
+    Restarting with the same ``checkpoint`` resumes where it stopped.
+    """
     ensure_checkpoint_dir(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return (
         stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(spark, df, state_path))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 

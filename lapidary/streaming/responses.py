@@ -24,13 +24,14 @@ def load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) ->
     c.unpersist()
 
 
-def start_landed_responses_stream(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str, schema, files_per_batch: int = 1):
+def start_landed_responses_stream(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str, schema, files_per_batch: int = 1, every: str | None = None):
+    """Start loading landed response files; ``availableNow`` by default, else every ``every``."""
     ensure_checkpoint_dir(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return (
         stream.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, target, quarantine))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
