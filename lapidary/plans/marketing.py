@@ -51,10 +51,12 @@ def agency_conflicts(jobs: DataFrame, as_of: dt.date = AS_OF, grace_days: int =
     old. A conflict is protection by two or more agencies; a warning is a draft
     by another agency on a protected account.
     """
-    snap = drop_copies(newest_snapshot(jobs), ["bq_load_date", "job_id"]).filter(F.col("agency_code").isNotNull())
+    every_job = drop_copies(newest_snapshot(jobs), ["bq_load_date", "job_id"])
+    snap = every_job.filter(F.col("agency_code").isNotNull())
     day = F.lit(as_of)
     bound = snap.filter(F.col("transaction_status") == "Bound")
-    cancelled = bound.filter((F.col("tran_type") == "Cancellation") & (F.to_date("cancel_eff_date") <= day)).select("policy_number", "term_number").distinct()
+    cancelled = every_job.filter((F.col("transaction_status") == "Bound") & (F.col("tran_type") == "Cancellation") & (F.to_date("cancel_eff_date") <= day)).select(
+        "policy_number", "term_number").distinct()
     active = bound.filter((F.to_date("period_eff_date") <= day) & (F.date_add(F.to_date("period_end_date"), grace_days) >= day)).join(
         cancelled, ["policy_number", "term_number"], "left_anti"
     )
@@ -135,12 +137,12 @@ def email_engagement(events: DataFrame, winback_marker: str = "winback") -> Data
     win-back view keeps events of campaigns whose name contains ``winback_marker``.
     """
     params = url_query_params(F.col("current_url"))
-    e = events.select("insert_id", "distinct_id", "time_central", canonical_event(F.col("event")).alias("event"),
+    e = events.select("insert_id", "ingested_ts", "distinct_id", "time_central", canonical_event(F.col("event")).alias("event"),
                       F.lower(first_param(params, "utm_medium")).alias("_medium"), first_param(params, "utm_campaign").alias("_campaign"))
     e = e.filter((F.col("event") == "Email Open") | (F.col("_medium") == "email"))
     e = e.withColumn("engagement", F.when(F.col("event") == "Email Open", "open").otherwise("click"))
     e = e.withColumn("_click_campaign", F.when(F.col("engagement") == "click", F.col("_campaign")))
-    order = [F.col("time_central"), F.when(F.col("engagement") == "click", 0).otherwise(1), F.col("insert_id")]
+    order = [F.col("time_central"), F.when(F.col("engagement") == "click", 0).otherwise(1), F.col("insert_id"), F.col("ingested_ts")]
     tied = carry_last_known(e, "distinct_id", order, "_click_campaign", "campaign")
     return tied.select("insert_id", "distinct_id", "time_central", "engagement", "campaign",
                        F.coalesce(F.lower(F.col("campaign")).contains(winback_marker), F.lit(False)).alias("is_winback"))
