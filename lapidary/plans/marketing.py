@@ -358,7 +358,9 @@ def stitch_reports(frames: list[DataFrame]) -> DataFrame:
         for c in shared:
             eq = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
             cond = eq if cond is None else cond & eq
-        joined = left.join(right, cond, "full") if cond is not None else left.crossJoin(right)
+        if cond is None:
+            raise ValueError("report fragments share no column to join on")
+        joined = left.join(right, cond, "full")
         out = joined.select(
             *[F.coalesce(F.col(f"_l.{c}"), F.col(f"_r.{c}")).alias(c) for c in shared],
             *[F.col(f"_l.{c}").alias(c) for c in out.columns if c not in shared],
