@@ -96,3 +96,24 @@ def carry_last_known(df: DataFrame, key: str, order: Sequence[Column], value: st
     gw = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.last("_chunk_last", ignorenulls=True).over(gw)).select(key, "_chunk", "_carry")
     return t.join(summary, [key, "_chunk"], "inner").withColumn(out, F.coalesce("_local", "_carry")).drop("_chunk", "_pos", "_local", "_carry")
+
+
+def previous_values(df: DataFrame, key: str, order: Sequence[Column], cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Per key and in ``order``: the values of ``cols`` on the previous row (null on the first).
+
+    A chunked ``lag``: inside a chunk the previous row is local; the first row of a
+    chunk takes the last row of the key's previous chunk from a per-chunk summary.
+    """
+    c = range_chunks(df, key, order)
+    w = Window.partitionBy(key, "_chunk").orderBy("_pos")
+    t = c
+    for col in cols:
+        t = t.withColumn(f"{prefix}{col}", F.lag(col).over(w))
+    t = t.withColumn("_first_in_chunk", F.lag("_pos").over(w).isNull())
+    summary = t.groupBy(key, "_chunk").agg(F.max_by(F.struct(*[F.col(x) for x in cols]), F.col("_pos")).alias("_last"))
+    gw = Window.partitionBy(key).orderBy("_chunk")
+    summary = summary.withColumn("_carry", F.lag("_last").over(gw)).select(key, "_chunk", "_carry")
+    out = t.join(summary, [key, "_chunk"], "inner")
+    for col in cols:
+        out = out.withColumn(f"{prefix}{col}", F.when(F.col("_first_in_chunk"), F.col("_carry")[col]).otherwise(F.col(f"{prefix}{col}")))
+    return out.drop("_chunk", "_pos", "_first_in_chunk", "_carry")

@@ -203,12 +203,12 @@ def large_loss_flag(measures: DataFrame, factors: DataFrame) -> DataFrame:
     loss = _direct_loss(measures).withColumn("eval_month", month_start(F.col("accounting_ts"))).withColumn(
         "reported", F.col("paid") - F.col("recovered") + F.col("reserve") - F.col("recovery_reserve")
     )
-    w = Window.partitionBy("claim_number")
     thresholds = factors.filter((F.col("model_name") == "large_loss") & (F.col("factor_name") == "threshold")).select(
         F.col("level_value").alias("product_code"), F.col("coefficient").alias("threshold")
     )
+    firsts = loss.groupBy("claim_number").agg(F.min("eval_month").alias("first_month"))
     per_claim = (
-        loss.withColumn("first_month", F.min("eval_month").over(w))
+        loss.join(firsts, "claim_number")
         .groupBy("claim_number", "product_code", "first_month")
         .agg(F.sum(F.when(F.col("eval_month") <= F.add_months(F.col("first_month"), 2), F.col("reported")).otherwise(F.lit(0).cast(MONEY))).cast(MONEY).alias("reported_3m"))
     )

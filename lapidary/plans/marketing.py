@@ -19,7 +19,7 @@ from lapidary.functions.events import canonical_event, first_param, url_query_pa
 from lapidary.functions.similarity import fuzzy_scores, prepare
 from lapidary.operators.changes import extract_as_of
 from lapidary.operators.relational import drop_copies
-from lapidary.operators.scan import carry_last_known
+from lapidary.operators.scan import carry_last_known, previous_values
 from lapidary.plans.policy import bound_versions, newest_snapshot
 from lapidary.plans.responses import rating_attributes_to_columns
 from lapidary.sources.tables import read_table
@@ -87,11 +87,10 @@ def address_change_match(changes: DataFrame, held_as_of: dt.date, threshold: int
     token-sort ratio; an address matches when every field reaches the threshold.
     The move is matched when the new address matches.
     """
-    w = Window.partitionBy("account_id").orderBy("ct_id", "load_date")
     addr = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in ADDRESS_FIELDS])
-    live = changes.filter(F.col("sys_change_operation") != "D")
-    moves = live.select("account_id", "ct_id", "load_date", *ADDRESS_FIELDS, addr.alias("_addr"),
-                        *[F.lag(c).over(w).alias(f"old_{c}") for c in ADDRESS_FIELDS], F.lag(addr).over(w).alias("_old_addr"))
+    live = changes.filter(F.col("sys_change_operation") != "D").select("account_id", "ct_id", "load_date", *ADDRESS_FIELDS).withColumn("_addr", addr)
+    moves = previous_values(live, "account_id", [F.col("ct_id"), F.col("load_date")], [*ADDRESS_FIELDS, "_addr"], prefix="old_")
+    moves = moves.withColumnRenamed("old__addr", "_old_addr")
     moves = moves.filter((F.col("load_date") > F.lit(held_as_of)) & F.col("_old_addr").isNotNull() & (F.col("_addr") != F.col("_old_addr")))
     held = extract_as_of(changes, "account_id", "ct_id", "load_date", held_as_of, ADDRESS_FIELDS).select(
         "account_id", *[F.col(c).alias(f"held_{c}") for c in ADDRESS_FIELDS]

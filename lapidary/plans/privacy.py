@@ -86,7 +86,7 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
         store.commit(df)
         before = store.read()
         reqs = due.filter(F.col("table_name") == name)
-        removed = _match_counts(before, reqs, shapes, "rows_removed").checkpoint()
+        removed = _match_counts(before, reqs, shapes, "rows_removed")
         old = store.current_version()
         store.commit(_without_subjects(before, reqs, shapes))
         remaining = _match_counts(store.read(), reqs, shapes, "rows_remaining")

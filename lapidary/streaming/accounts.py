@@ -72,7 +72,7 @@ def run_stream_current_accounts(spark: SparkSession, d: str) -> DataFrame:
     changes = read_table(spark, d, "account_changes").select(*ALL_COLUMNS)
     landing = f"{root}/landing"
     changes.repartition(8, DAY).write.mode("errorifexists").parquet(landing)
-    q = start_current_accounts_stream(spark, landing, f"{root}/state", f"{root}/_checkpoint", changes.schema, files_per_batch=2)
+    q = start_current_accounts_stream(spark, landing, f"{root}/state", f"{root}/_checkpoint", changes.schema, files_per_batch=4)
     q.awaitTermination()
     return current_from_state(spark, f"{root}/state").select(*SHORT_COLUMNS)
 

@@ -50,6 +50,6 @@ def run_stream_landed_responses(spark: SparkSession, d: str) -> DataFrame:
     responses = read_table(spark, d, "api_responses")
     landing = f"{root}/landing"
     responses.repartitionByRange(4, "landed_ts").sortWithinPartitions("landed_ts").write.mode("errorifexists").parquet(landing)
-    q = start_landed_responses_stream(spark, landing, f"{root}/loaded", f"{root}/quarantine", f"{root}/_checkpoint", responses.schema)
+    q = start_landed_responses_stream(spark, landing, f"{root}/loaded", f"{root}/quarantine", f"{root}/_checkpoint", responses.schema, files_per_batch=2)
     q.awaitTermination()
     return loaded_result(spark, f"{root}/loaded", f"{root}/quarantine")

@@ -145,3 +145,14 @@ def test_flatten_struct(spark):
     out = nested.flatten_struct(df, "doc", ["id"])
     assert out.columns == ["id", "a_b", "c_0_d", "c_1_d"]
     assert sorted(map(tuple, out.collect())) == [(1, 1, "x", "y"), (2, None, None, None)]
+
+
+def test_previous_values_matches_lag(spark):
+    rnd = random.Random(9)
+    rows = [("hot" if i % 5 else f"k{i % 3}", i, rnd.choice(["a", "b", None])) for i in range(300)]
+    out = scan.previous_values(spark.createDataFrame(rows, "k string, t int, v string"), "k", [F.col("t")], ["v"])
+    got = {(r.k, r.t): r.prev_v for r in out.collect()}
+    last = {}
+    for k, t, v in sorted(rows, key=lambda r: r[1]):
+        assert got[(k, t)] == last.get(k)
+        last[k] = v
