@@ -20,9 +20,10 @@ from lapidary.session import ensure_checkpoint_dir
 def components_by_shared_values(df: DataFrame, node: str, link_cols: Sequence[str], checkpoint_every: int = 2) -> DataFrame:
     """``node``, ``component`` (smallest node id in the component) and ``component_size``.
 
-    Null link values link nothing. The number of rounds grows with the length of
-    the longest chain of alternating groups, and each round is two shuffles per
-    attribute on the group keys only.
+    Null link values link nothing. Each round takes the minimum label per shared
+    value (two shuffles per attribute on the group keys only), then jumps each
+    label to its own label's label, so a chain of linked groups collapses in a
+    logarithmic number of rounds.
     """
     ensure_checkpoint_dir(df.sparkSession)
     base = df.select(node, *link_cols)
@@ -39,6 +40,9 @@ def components_by_shared_values(df: DataFrame, node: str, link_cols: Sequence[st
         for p in proposals[1:]:
             union = union.unionByName(p)
         new = union.groupBy(node).agg(F.min("label").alias("label"))
+        # pointer jumping: a node also takes its label's label, so long chains shrink by half each round
+        hop = new.select(F.col(node).alias("label"), F.col("label").alias("_hop"))
+        new = new.join(hop, "label", "left").select(node, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
         if rounds % checkpoint_every == 0:
             new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), node).filter(F.col("label") != F.col("_old")).limit(1).count()

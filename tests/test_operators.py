@@ -156,3 +156,10 @@ def test_previous_values_matches_lag(spark):
     for k, t, v in sorted(rows, key=lambda r: r[1]):
         assert got[(k, t)] == last.get(k)
         last[k] = v
+
+
+def test_components_on_a_long_chain(spark):
+    # a chain of 64 records linked alternately by two attributes
+    rows = [(i, f"a{(i + 1) // 2}", f"b{i // 2}") for i in range(64)]
+    out = graph.components_by_shared_values(spark.createDataFrame(rows, "id long, a string, b string"), "id", ["a", "b"])
+    assert {(r.component, r.component_size) for r in out.collect()} == {(0, 64)}
