@@ -183,7 +183,7 @@ def underwriting_report(jobs: DataFrame, responses: DataFrame, as_of: dt.date =
         F.max(F.when(F.col("transaction_status") == "Quoted", F.col("trans_eff_date"))).alias("latest_quote_date"),
         F.min(F.when((F.col("transaction_status") == "Bound") & (F.col("period_eff_date") <= day) & (day < F.col("period_end_date")), F.col("period_eff_date"))).alias("inforce_date"),
         F.max(rank).alias("_rank"),
-    ).withColumn("furthest_status", F.element_at(F.array(*[F.lit(s) for s in STATUS_ORDER]), F.col("_rank").cast("int")))
+    ).withColumn("furthest_status", F.when(F.col("_rank") > 0, F.try_element_at(F.array(*[F.lit(s) for s in STATUS_ORDER]), F.col("_rank").cast("int"))))
     q = _quote_jobs(responses, jobs).filter(F.col("account_number").isNotNull())
     mods = q.select("account_number", F.explode(F.array(*[F.col(m) for m in RATE_MODIFIERS])).alias("m")).filter(F.col("m").isNotNull())
     mean_mod = mods.groupBy("account_number").agg(

@@ -269,3 +269,42 @@ def run_allocate_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_inforce_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inforce_summary(_jobs(spark, tables_dir))
+
+
+def service_plan_claims(repairs: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per service-plan repair, tied to its sale and to the original sale.
+
+    ``sales`` holds (sale_id, original_sale_id, plan_price, liability_limit); a
+    renewal or transfer points at its original sale. ``repairs`` holds (repair_id,
+    sale_id, repair_date, cost). Repairs of one original sale draw down its limit in
+    date order; ``limit_used_up`` marks the repair that reaches it and every later one.
+    """
+    s = sales.select("sale_id", F.coalesce("original_sale_id", "sale_id").alias("original_sale_id"), "plan_price")
+    limits = sales.select(F.col("sale_id").alias("original_sale_id"), "liability_limit")
+    r = repairs.join(s, "sale_id", "left").join(limits, "original_sale_id", "left")
+    w = Window.partitionBy("original_sale_id").orderBy("repair_date", "repair_id").rowsBetween(Window.unboundedPreceding, 0)
+    used = F.sum("cost").over(w)
+    return r.select("repair_id", "sale_id", "original_sale_id", "repair_date", "cost", "plan_price", "liability_limit",
+                    used.alias("limit_used"), F.coalesce(used >= F.col("liability_limit"), F.lit(False)).alias("limit_used_up"))
+
+
+def priority_rank(df: DataFrame, keys: list[str], status_col: str, priorities: list[str], order: list[Column]) -> DataFrame:
+    """Rank versions per key by a status precedence list (earlier wins), then by ``order``; ties share a rank."""
+    pos = F.array_position(F.array(*[F.lit(p) for p in priorities]), F.col(status_col))
+    precedence = F.when(F.coalesce(pos, F.lit(0)) == 0, F.lit(len(priorities) + 1)).otherwise(pos)
+    w = Window.partitionBy(*keys).orderBy(precedence, *order)
+    return df.withColumn("priority_rank", F.dense_rank().over(w))
+
+
+def amount_due(invoices: DataFrame, as_of, key: str = "account_number") -> DataFrame:
+    """Amount due per key: the next invoice due on or after ``as_of``, else the latest past-due one, else the latest invoice.
+
+    ``invoices`` holds (key, invoice_id, due_date, amount, is_paid).
+    """
+    day = F.lit(as_of)
+    next_due = (F.col("due_date") >= day) & ~F.coalesce(F.col("is_paid"), F.lit(False))
+    past_due = (F.col("due_date") < day) & ~F.coalesce(F.col("is_paid"), F.lit(False))
+    tier = F.when(next_due, 0).when(past_due, 1).otherwise(2)
+    order = F.when(next_due, F.unix_date("due_date")).otherwise(-F.unix_date("due_date"))
+    best = invoices.groupBy(key).agg(F.min_by(F.struct("invoice_id", "due_date", "amount"), F.struct(tier, order, F.col("invoice_id"))).alias("_b"))
+    return best.select(key, F.col("_b.invoice_id").alias("invoice_id"), F.col("_b.due_date").alias("due_date"), F.col("_b.amount").alias("amount_due"))

@@ -240,3 +240,24 @@ def run_policy_risk_group(spark: SparkSession, d: str) -> DataFrame:
         "job_id", F.col("risk_rank").alias("risk_group")
     )
     return policy_risk_group(read_table(spark, d, "premium_postings"), jobs, ranks)
+
+
+def territory_factor(census: DataFrame, bands: DataFrame, clamp: float = 3.0) -> DataFrame:
+    """Per postal code: product of banded factors, rounded to 3 places, then banded to a rank.
+
+    ``census`` holds (postal_code, density, vehicles, giving, income); ``bands`` holds
+    (factor_name, band_min, band_max, coefficient, rank_value) with factor names
+    ``density``, ``vehicles``, ``giving_minus_income`` and ``territory_band``. The
+    giving-minus-income score is clamped to [-clamp, clamp] before banding.
+    """
+    def factor(df: DataFrame, name: str, value: Column, out: str) -> DataFrame:
+        b = bands.filter(F.col("factor_name") == name).select("band_min", "band_max", F.col("coefficient").alias(out))
+        return band_lookup(df, value, b, [out])
+
+    gap = F.greatest(F.lit(-clamp), F.least(F.lit(clamp), F.col("giving") - F.col("income")))
+    t = factor(census, "density", F.col("density"), "_f_density")
+    t = factor(t, "vehicles", F.col("vehicles"), "_f_vehicles")
+    t = factor(t, "giving_minus_income", gap, "_f_gap")
+    t = t.withColumn("territory_factor", F.round(exact(F.col("_f_density")) * exact(F.col("_f_vehicles")) * exact(F.col("_f_gap")), 3).cast("double"))
+    rank = bands.filter(F.col("factor_name") == "territory_band").select("band_min", "band_max", F.col("rank_value").alias("territory_rank"))
+    return band_lookup(t, F.col("territory_factor"), rank, ["territory_rank"]).select("postal_code", "territory_factor", "territory_rank")
