@@ -371,8 +371,35 @@ def loss_ratio(measures: DataFrame, postings: DataFrame, jobs: DataFrame) -> Dat
     both = premium.join(incurred, ["product_code", "year"], "full")
     w, i = F.coalesce("written_premium", zero), F.coalesce("incurred_loss", zero)
     return both.select("product_code", F.col("year").cast("int").alias("year"), w.alias("written_premium"), i.alias("incurred_loss"),
-                       F.when(w != 0, (i / w).cast("double")).alias("loss_ratio"))
+                       F.when(w != 0, i.cast("double") / w.cast("double")).alias("loss_ratio"))
 
 
 def run_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loss_ratio(_measures(spark, tables_dir), read_table(spark, tables_dir, "premium_postings"), read_table(spark, tables_dir, "policy_jobs"))
+
+
+def development_factors(triangle: DataFrame, as_of: dt.date) -> DataFrame:
+    """Volume-weighted age-to-age factors of cumulative reported loss, per product.
+
+    Development year k of accident year a ends in December of year a + k - 1 (the
+    last year ends at ``as_of``). Cumulative reported loss C(a, k) sums the
+    triangle's monthly reported movements through that point; the factor from k to
+    k + 1 is sum C(a, k + 1) / sum C(a, k) over accident years that have both.
+    The triangle is already reduced to (product, accident year, month), so this is
+    a small aggregate.
+    """
+    dev = triangle.withColumn("dev_year", (F.year("eval_month") - F.col("accident_year") + 1).cast("int")).filter(F.col("dev_year") >= 1)
+    per_year = dev.groupBy("product_code", "accident_year", "dev_year").agg(F.sum("reported").alias("_move"))
+    w = Window.partitionBy("product_code", "accident_year").orderBy("dev_year").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_year.withColumn("cumulative", F.sum("_move").over(w))
+    nxt = cum.select("product_code", "accident_year", (F.col("dev_year") - 1).alias("dev_year"), F.col("cumulative").alias("_next"))
+    pairs = cum.join(nxt, ["product_code", "accident_year", "dev_year"], "inner")
+    agg = pairs.groupBy("product_code", F.col("dev_year").alias("dev_year_from")).agg(
+        F.sum("cumulative").alias("_from"), F.sum("_next").alias("_to"), F.count(F.lit(1)).alias("n_accident_years")
+    )
+    return agg.select("product_code", "dev_year_from", (F.col("dev_year_from") + 1).alias("dev_year_to"),
+                      F.when(F.col("_from") != 0, F.col("_to").cast("double") / F.col("_from").cast("double")).alias("factor"), "n_accident_years")
+
+
+def run_development_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return development_factors(loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF), TRIANGLE_AS_OF)

@@ -146,3 +146,31 @@ def test_policy_timeline_rules(spark):
     assert t[4].begin == t[5].begin == dt.date(2024, 4, 1)  # consecutive cancellations take the earliest date
     assert t[2].begin <= dt.date(2024, 4, 1) and t[3].begin <= dt.date(2024, 4, 1)  # changes before a cancellation
     assert t[4].begin == t[4].end and t[1].end <= dt.date(2024, 4, 1)
+
+
+def test_development_factors_against_python(spark, sf001):
+    import collections
+
+    tri = claims.loss_triangle(claims.claim_measures(spark.read.parquet(f"{sf001}/claim_lines.parquet"), spark.read.parquet(f"{sf001}/claim_headers.parquet")),
+                               dt.date(2024, 12, 31))
+    rows = tri.collect()
+    cum = collections.defaultdict(lambda: collections.defaultdict(Decimal))
+    for r in rows:
+        cum[(r.product_code, r.accident_year)][r.eval_month.year - r.accident_year + 1] += r.reported
+    sums = collections.defaultdict(lambda: [Decimal(0), Decimal(0), 0])
+    for (p, a), moves in cum.items():
+        running, c = Decimal(0), {}
+        for k in sorted(moves):
+            running += moves[k]
+            c[k] = running
+        for k in c:
+            if k + 1 in c:
+                s = sums[(p, k)]
+                s[0] += c[k]
+                s[1] += c[k + 1]
+                s[2] += 1
+    got = {(r.product_code, r.dev_year_from): (r.factor, r.n_accident_years) for r in claims.development_factors(tri, dt.date(2024, 12, 31)).collect()}
+    assert set(got) == set(sums)
+    for k, (a, b, n) in sums.items():
+        f, m = got[k]
+        assert m == n and (f is None if a == 0 else abs(f - float(b / a)) < 1e-9)
