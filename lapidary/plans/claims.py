@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapidary.operators.relational import densify_months, drop_copies, month_sequence, month_start
-from lapidary.session import work_dir
+from lapidary.session import ensure_checkpoint_dir, work_dir
 from lapidary.sources.tables import read_table
 from lapidary.plans.policy import bound_versions, newest_snapshot
 
@@ -403,3 +403,42 @@ def development_factors(triangle: DataFrame, as_of: dt.date) -> DataFrame:
 
 def run_development_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return development_factors(loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF), TRIANGLE_AS_OF)
+
+
+def reserve_adequacy(triangle: DataFrame, factors: DataFrame, as_of: dt.date) -> DataFrame:
+    """Chain-ladder ultimate loss and reserve need per product and accident year.
+
+    The cumulative development factor of development year k is the product of the
+    age-to-age factors from k onward (1 beyond the last known factor). Ultimate =
+    reported to date x that factor; IBNR = ultimate - reported; the indicated
+    reserve is ultimate - net paid to date, compared with the reserve carried at
+    ``as_of`` (case reserve at the triangle's last month).
+    """
+    last_month = as_of.replace(day=1)
+    totals = triangle.groupBy("product_code", "accident_year").agg(
+        F.sum("reported").alias("reported_to_date"), F.sum("net_paid").alias("paid_to_date"),
+        F.max_by("reserve", "eval_month").alias("carried_reserve"),
+    ).withColumn("dev_year", (F.lit(last_month.year) - F.col("accident_year") + 1).cast("int"))
+    ln = F.log(F.when(F.col("factor") > 0, F.col("factor")))
+    w = Window.partitionBy("product_code").orderBy(F.col("dev_year_from").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cdf = factors.select("product_code", "dev_year_from", F.exp(F.sum(ln).over(w)).alias("cdf"), F.max(F.col("factor") <= 0).over(w).alias("_bad"))
+    cdf = cdf.select("product_code", F.col("dev_year_from").alias("dev_year"), F.when(~F.col("_bad"), F.col("cdf")).alias("cdf"))
+    j = totals.join(cdf, ["product_code", "dev_year"], "left")
+    # beyond the last factor the triangle is taken as fully developed
+    last = factors.groupBy("product_code").agg(F.max("dev_year_from").alias("_last"))
+    j = j.join(last, "product_code", "left").withColumn(
+        "cdf", F.when(F.col("cdf").isNotNull(), F.col("cdf")).when(F.col("_last").isNull() | (F.col("dev_year") > F.col("_last")), F.lit(1.0))
+    )
+    rep, paid = F.col("reported_to_date").cast("double"), F.col("paid_to_date").cast("double")
+    ult = rep * F.col("cdf")
+    return j.select(
+        "product_code", "accident_year", "dev_year", F.col("reported_to_date").cast(MONEY).alias("reported_to_date"),
+        F.col("paid_to_date").cast(MONEY).alias("paid_to_date"), F.col("carried_reserve").cast(MONEY).alias("carried_reserve"),
+        "cdf", ult.alias("ultimate"), (ult - rep).alias("ibnr"), (ult - paid - F.col("carried_reserve").cast("double")).alias("reserve_gap"),
+    )
+
+
+def run_reserve_adequacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    tri = loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF).checkpoint()
+    return reserve_adequacy(tri, development_factors(tri, TRIANGLE_AS_OF), TRIANGLE_AS_OF)

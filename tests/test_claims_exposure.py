@@ -174,3 +174,22 @@ def test_development_factors_against_python(spark, sf001):
     for k, (a, b, n) in sums.items():
         f, m = got[k]
         assert m == n and (f is None if a == 0 else abs(f - float(b / a)) < 1e-9)
+
+
+def test_reserve_adequacy_small_triangle(spark):
+    schema = "product_code string, accident_year int, eval_month date, paid decimal(38,9), recoveries decimal(38,9), net_paid decimal(38,9), reported decimal(38,9), reserve decimal(38,9)"
+    m = lambda y, mo: dt.date(y, mo, 1)
+    D = Decimal
+    rows = [  # two accident years; movements at year ends only
+        ("PJ", 2022, m(2022, 12), D(0), D(0), D(10), D(100), D(90)), ("PJ", 2022, m(2023, 12), D(0), D(0), D(50), D(50), D(40)),
+        ("PJ", 2022, m(2024, 12), D(0), D(0), D(30), D(10), D(20)),
+        ("PJ", 2023, m(2023, 12), D(0), D(0), D(20), D(200), D(180)), ("PJ", 2023, m(2024, 12), D(0), D(0), D(100), D(100), D(80)),
+        ("PJ", 2024, m(2024, 12), D(0), D(0), D(5), D(50), D(45)),
+    ]
+    tri = spark.createDataFrame(rows, schema)
+    f = {(r.dev_year_from): r.factor for r in claims.development_factors(tri, dt.date(2024, 12, 31)).collect()}
+    assert abs(f[1] - (150 + 300) / (100 + 200)) < 1e-12 and abs(f[2] - 160 / 150) < 1e-12
+    out = {r.accident_year: r for r in claims.reserve_adequacy(tri, claims.development_factors(tri, dt.date(2024, 12, 31)), dt.date(2024, 12, 31)).collect()}
+    assert abs(out[2022].cdf - 1.0) < 1e-12 and abs(out[2023].cdf - f[2]) < 1e-12 and abs(out[2024].cdf - f[1] * f[2]) < 1e-12
+    assert abs(out[2024].ultimate - 50 * f[1] * f[2]) < 1e-9 and abs(out[2024].ibnr - (50 * f[1] * f[2] - 50)) < 1e-9
+    assert abs(out[2023].reserve_gap - (300 * f[2] - 120 - 80)) < 1e-9
