@@ -308,3 +308,25 @@ def amount_due(invoices: DataFrame, as_of, key: str = "account_number") -> DataF
     order = F.when(next_due, F.unix_date("due_date")).otherwise(-F.unix_date("due_date"))
     best = invoices.groupBy(key).agg(F.min_by(F.struct("invoice_id", "due_date", "amount"), F.struct(tier, order, F.col("invoice_id"))).alias("_b"))
     return best.select(key, F.col("_b.invoice_id").alias("invoice_id"), F.col("_b.due_date").alias("due_date"), F.col("_b.amount").alias("amount_due"))
+
+
+POLICY_FEED_COLUMNS = ["job_id", "policy_number", "account_number", "tran_type", "term_number", "model_number", "transaction_status",
+                       "product_code", "period_eff_date", "period_end_date", "trans_eff_date", "job_close_date"]
+
+
+def policy_delta_feed(jobs: DataFrame) -> DataFrame:
+    """Policy versions of the newest snapshot that are new or changed since the previous snapshot.
+
+    Both snapshots are projected to the feed columns (copies once) and compared on
+    every column, nulls equal; versions that disappeared are not sent.
+    """
+    days = [r[0] for r in jobs.select("bq_load_date").distinct().orderBy(F.col("bq_load_date").desc()).limit(2).collect()]
+    today = jobs.filter(F.col("bq_load_date") == F.lit(days[0])).select(*POLICY_FEED_COLUMNS).distinct()
+    if len(days) < 2:
+        return today
+    yesterday = jobs.filter(F.col("bq_load_date") == F.lit(days[1])).select(*POLICY_FEED_COLUMNS).distinct()
+    return today.subtract(yesterday)
+
+
+def run_policy_delta_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return policy_delta_feed(_jobs(spark, tables_dir))
