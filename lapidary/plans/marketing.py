@@ -242,19 +242,22 @@ def channel_attribution(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     email = F.lower(F.trim(null_sentinels(F.col("email"))))
     accounts = extract_as_of(changes, "account_id", "ct_id", "load_date", AS_OF, ["account_number", "email"]).select("account_number", email.alias("_email"))
     refs = changes.filter(F.col("sys_change_operation") == "I").select(email.alias("_email"), F.col("account_number").alias("_ref_account"), F.col("updated_ts").alias("_ref_ts")).filter(F.col("_email").isNotNull())
-    j = nb.join(accounts, "account_number", "left").join(refs, "_email", "left").filter(
-        F.col("_ref_ts").isNull() | (F.col("_ref_ts") <= F.coalesce(F.col("job_close_date"), F.col("trans_eff_date")))
+    close = F.coalesce(F.col("job_close_date"), F.col("trans_eff_date"))
+    qualifying = (
+        nb.select("job_id", "account_number", close.alias("_close"))
+        .join(accounts, "account_number", "inner")
+        .join(refs, "_email", "inner")
+        .filter(F.col("_ref_ts") <= F.col("_close"))
+        .groupBy("job_id")
+        .agg(F.min_by(F.struct("_ref_ts", "_ref_account"), F.struct("_ref_ts", "_ref_account")).alias("_ref"))
     )
-    w = Window.partitionBy("job_id").orderBy(F.col("_ref_ts").asc_nulls_last(), "_ref_account")
-    first = j.withColumn("_n", F.row_number().over(w)).filter("_n = 1")
+    j = nb.join(qualifying, "job_id", "left")
     sob = null_sentinels(F.col("source_of_business"))
     sob = F.when(sob == "?", None).otherwise(sob)
-    channel = F.when(F.col("agency_code").isNotNull(), "Agency").when(F.col("_ref_ts").isNotNull(), "Referral").when(sob.isNotNull(), "Direct").otherwise("Unknown")
-    sub = F.when(F.col("agency_code").isNotNull(), F.col("agency_code")).when(F.col("_ref_ts").isNotNull(), F.col("_ref_account")).when(sob.isNotNull(), sob).otherwise("Unknown")
-    all_nb = nb.select("job_id", "policy_number", "account_number", "job_close_date")
-    attributed = first.select("job_id", channel.alias("channel"), sub.alias("sub_channel"))
-    missing = all_nb.join(attributed, "job_id", "left_anti").select("job_id", F.lit("Unknown").alias("channel"), F.lit("Unknown").alias("sub_channel"))
-    return all_nb.join(attributed.unionByName(missing), "job_id")
+    referred = F.col("_ref").isNotNull()
+    channel = F.when(F.col("agency_code").isNotNull(), "Agency").when(referred, "Referral").when(sob.isNotNull(), "Direct").otherwise("Unknown")
+    sub = F.when(F.col("agency_code").isNotNull(), F.col("agency_code")).when(referred, F.col("_ref._ref_account")).when(sob.isNotNull(), sob).otherwise("Unknown")
+    return j.select("job_id", "policy_number", "account_number", "job_close_date", channel.alias("channel"), sub.alias("sub_channel"))
 
 
 # --- claims programmes ----------------------------------------------------------------------
