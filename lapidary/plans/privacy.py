@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapidary.functions.fakes import MASK, fake
 from lapidary.session import work_dir
 from lapidary.sources.tables import read_table
-from lapidary.sources.store import VersionedTable, path_exists, remove_own_path
+from lapidary.sources.store import VersionedTable, path_exists, remove_own_path, write_partitioned
 
 PURGE_AS_OF = "2024-12-31"
 PURGE_TABLES = ["account_changes", "web_events", "claim_headers"]
@@ -156,7 +156,7 @@ def rolling_masked_copy(spark: SparkSession, source: DataFrame, target: str, day
     added_days = [r[0] for r in missing.select("load_date").distinct().collect()]
     if added_days:
         masked = pseudonymize(missing, ACCOUNT_MAPPING, ACCOUNT_OUTPUT)
-        masked.write.mode("append").partitionBy("load_date").parquet(target)
+        write_partitioned(masked, target, ["load_date"], append=True)
         made.update(f"{target}/load_date={d.isoformat()}" for d in added_days)
     src = window.groupBy("load_date").agg(F.count(F.lit(1)).alias("source_rows"))
     tgt = spark.read.parquet(target).groupBy("load_date").agg(F.count(F.lit(1)).alias("target_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapidary.operators.relational import newest_value
 from lapidary.session import work_dir
 from lapidary.sources.files import copy_table, list_names, table_exists, write_json_parts
-from lapidary.sources.store import remove_own_path
+from lapidary.sources.store import remove_own_path, write_partitioned
 from lapidary.sources.tables import read_table, table_path
 
 EXPIRY_AS_OF = dt.date(2024, 12, 31)
@@ -34,7 +34,7 @@ def expire_snapshots(spark: SparkSession, table: str, day_col: str, as_of: dt.da
 def snapshot_expiry(spark: SparkSession, jobs: DataFrame, root: str, as_of: dt.date = EXPIRY_AS_OF, keep_days: int = 1) -> DataFrame:
     """Store policy snapshots by day, drop the expired days, return what remains."""
     table = f"{root}/policy_jobs"
-    jobs.write.mode("errorifexists").partitionBy("bq_load_date").parquet(table)
+    write_partitioned(jobs, table, ["bq_load_date"])
     made = {f"{table}/bq_load_date={r[0].isoformat()}" for r in jobs.select("bq_load_date").distinct().collect()}
     expire_snapshots(spark, table, "bq_load_date", as_of, keep_days, made)
     return spark.read.parquet(table).select("job_id", "policy_number", "model_number", "bq_load_date")

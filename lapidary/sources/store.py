@@ -7,6 +7,7 @@ logged version. A version being read is never overwritten.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,15 +86,48 @@ class VersionedTable:
         remove_own_path(self.spark, self.version_path(version), self.made)
 
 
+@contextlib.contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str):
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+def write_partitioned(df: DataFrame, path: str, cols: list[str], append: bool = False) -> None:
+    """Write ``df`` partitioned by ``cols``; replace only the partitions present (or append).
+
+    Rows are rebalanced on the partition columns, so adaptive execution splits a
+    partition value that holds a large share of the rows over several writer
+    tasks; partition coalescing is off for the write, since it would put many small
+    partitions into one writer task.
+    """
+    spark = df.sparkSession
+    writer = df.hint("rebalance", *cols).write.partitionBy(*cols)
+    with _session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        if append:
+            writer.mode("append").parquet(path)
+        elif path_exists(spark, path):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        else:
+            writer.mode("errorifexists").parquet(path)
+
+
 def write_day_partitions(df: DataFrame, path: str, day_col: str) -> None:
-    """Write rows by day; a rerun replaces only the days present in ``df``."""
-    (
-        df.hint("rebalance", day_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    """Write rows by day; a rerun replaces only the days present in ``df``.
+
+    Rows are rebalanced on the day column, so adaptive execution splits a day that
+    holds a large share of the rows over several writer tasks. Partition coalescing
+    is off for this write: it would merge many small days into one writer task.
+    A first write goes straight to the new table; later writes use dynamic
+    partition overwrite so that untouched days stay as they are.
+    """
+    write_partitioned(df, path, [day_col])
 
 
 def write_manifest(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:

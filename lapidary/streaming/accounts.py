@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapidary.plans.accounts import ALL_COLUMNS, SHORT_COLUMNS, land_pulls
 from lapidary.session import ensure_checkpoint_dir, work_dir
-from lapidary.sources.store import path_exists
+from lapidary.sources.store import path_exists, write_partitioned
 from lapidary.sources.tables import read_table
 
 KEY, DAY, OP, SEQ = "account_id", "load_date", "sys_change_operation", "ct_id"
@@ -42,7 +42,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, n_bucket
     else:
         rows = b
     merged = reduce_state(rows).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(state_path)
+    write_partitioned(merged, state_path, ["_bucket"])
 
 
 def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:

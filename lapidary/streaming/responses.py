@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from lapidary.plans.responses import LOAD_COLUMNS, classify_bodies
 from lapidary.session import ensure_checkpoint_dir, work_dir
 from lapidary.sources.tables import read_table
-from lapidary.sources.store import path_exists
+from lapidary.sources.store import path_exists, write_partitioned
 
 
 def load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
     c = classify_bodies(batch).withColumn("body_chars", F.length("body").cast("bigint")).withColumn("batch_id", F.lit(batch_id)).cache()
     for path, rows in ((target, c.filter(~F.col("is_corrupt"))), (quarantine, c.filter("is_corrupt"))):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "landed_date").parquet(path)
+        write_partitioned(rows, path, ["batch_id", "landed_date"])
     c.unpersist()
 
 
