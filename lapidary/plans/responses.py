@@ -18,7 +18,7 @@ from lapidary.functions.cleanse import normalize_column_name
 from lapidary.functions.json import is_json_object, repair_python_literal
 from lapidary.operators.nested import flatten_struct
 from lapidary.session import work_dir
-from lapidary.sources.store import write_day_partitions, write_manifest
+from lapidary.sources.store import path_exists, write_day_partitions, write_manifest
 from lapidary.sources.tables import read_table
 
 #: Share of bad bodies above which a load fails without writing.
@@ -66,14 +66,18 @@ def landed_response_load(spark: SparkSession, responses: DataFrame, root: str, m
     if total and bad / total > max_bad:
         raise RuntimeError(f"{bad} of {total} landed bodies are not valid JSON objects (budget {max_bad:.0%})")
     good_path, quarantine_path = f"{root}/loaded", f"{root}/quarantine"
-    write_day_partitions(c.filter(~F.col("is_corrupt")).drop("is_corrupt"), good_path, "landed_date")
+    good_rows = c.filter(~F.col("is_corrupt")).drop("is_corrupt")
+    if total - bad:
+        write_day_partitions(good_rows, good_path, "landed_date")
     c.filter("is_corrupt").select("response_id", "source", "page_number", "landed_ts", "landed_date", "body", "body_chars").write.mode(
         "append"
     ).parquet(quarantine_path)
     counts = spark.createDataFrame([(total - bad, bad)], "loaded long, quarantined long").withColumn("recorded_at", F.current_timestamp())
     write_manifest(spark, counts, f"{root}/manifest")
-    good = spark.read.parquet(good_path).select("response_id", "source", "page_number", "landed_date", F.lit(False).alias("is_corrupt"), "body_chars")
     q = spark.read.parquet(quarantine_path).select("response_id", "source", "page_number", "landed_date", F.lit(True).alias("is_corrupt"), "body_chars")
+    if not path_exists(spark, good_path):
+        return q
+    good = spark.read.parquet(good_path).select("response_id", "source", "page_number", "landed_date", F.lit(False).alias("is_corrupt"), "body_chars")
     return good.unionByName(q)
 
 

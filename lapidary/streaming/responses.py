@@ -20,7 +20,8 @@ from lapidary.sources.store import path_exists, write_partitioned
 def load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
     c = classify_bodies(batch).withColumn("body_chars", F.length("body").cast("bigint")).withColumn("batch_id", F.lit(batch_id)).cache()
     for path, rows in ((target, c.filter(~F.col("is_corrupt"))), (quarantine, c.filter("is_corrupt"))):
-        write_partitioned(rows, path, ["batch_id", "landed_date"])
+        if rows.limit(1).count():
+            write_partitioned(rows, path, ["batch_id", "landed_date"])
     c.unpersist()
 
 
@@ -38,6 +39,8 @@ def start_landed_responses_stream(spark: SparkSession, landing: str, target: str
 
 def loaded_result(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
     parts = [spark.read.parquet(p) for p in (target, quarantine) if path_exists(spark, p)]
+    if not parts:
+        return spark.createDataFrame([], "response_id bigint, source string, page_number bigint, landed_date date, is_corrupt boolean, body_chars bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
