@@ -134,3 +134,40 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION default_min_date() RETURNS DATE RETURN DATE '{DEFAULT_MIN_DATE.isoformat()}'")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION default_max_timestamp() RETURNS TIMESTAMP_NTZ "
               f"RETURN TIMESTAMP_NTZ '{DEFAULT_MAX_TIMESTAMP.isoformat(sep=' ')}'")
+
+
+def full_outer_merge(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep rows of both sides; shared non-key columns take the left value first."""
+    shared = [c for c in a.columns if c in b.columns and c not in keys]
+    la, rb = a.alias("_a"), b.alias("_b")
+    joined = la.join(rb, [F.col(f"_a.{k}") == F.col(f"_b.{k}") for k in keys], "full")
+    return joined.select(
+        *[F.coalesce(F.col(f"_a.{k}"), F.col(f"_b.{k}")).alias(k) for k in keys],
+        *[F.coalesce(F.col(f"_a.{c}"), F.col(f"_b.{c}")).alias(c) for c in shared],
+        *[F.col(f"_a.{c}") for c in a.columns if c not in keys and c not in shared],
+        *[F.col(f"_b.{c}") for c in b.columns if c not in keys and c not in shared],
+    )
+
+
+def bundle_json(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order: str | None = None, out: str = "bundle") -> DataFrame:
+    """Child rows to one JSON object of parallel arrays per key, nulls kept in place."""
+    rows = F.collect_list(F.struct(*([F.col(order)] if order else []), *[F.col(c) for c in cols]))
+    g = df.groupBy(*keys).agg(F.array_sort(rows).alias("_rows") if order else rows.alias("_rows"))
+    def field(name: str):
+        return lambda r: r[name]
+
+    arrays = F.struct(*[F.transform("_rows", field(c)).alias(c) for c in cols])
+    return g.select(*keys, F.to_json(arrays, {"ignoreNullFields": "false"}).alias(out))
+
+
+def pivot_fixed(df: DataFrame, keys: Sequence[str], col: str, values: Sequence, aggs: Sequence[Column]) -> DataFrame:
+    """Pivot on a listed set of values (no pass over the data to discover them)."""
+    return df.groupBy(*keys).pivot(col, list(values)).agg(*aggs)
+
+
+def union_all(frames: Sequence[DataFrame], fill: Mapping[str, object] | None = None) -> DataFrame:
+    """Stack frames by column name; absent columns read null, or the value given in ``fill``."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.fillna(dict(fill)) if fill else out

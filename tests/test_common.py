@@ -95,3 +95,17 @@ def test_json_lines_budget(spark):
     assert df.filter(F.col("_corrupt_record").isNull() & F.col("a").isNotNull()).count() == 2
     with pytest.raises(RuntimeError):
         readers.read_json_lines(spark, path, schema, max_bad=0.1)
+
+
+def test_merge_bundle_pivot_union(spark):
+    a = spark.createDataFrame([(1, "x", 10), (2, None, 20)], "k int, name string, va int")
+    b = spark.createDataFrame([(2, "y", 200), (3, "z", 300)], "k int, name string, vb int")
+    merged = {r.k: (r.name, r.va, r.vb) for r in common.full_outer_merge(a, b, ["k"]).collect()}
+    assert merged == {1: ("x", 10, None), 2: ("y", 20, 200), 3: ("z", None, 300)}
+    kids = spark.createDataFrame([("j", 2, "b", None), ("j", 1, "a", 1.5)], "job string, pos int, name string, v double")
+    bundle = common.bundle_json(kids, ["job"], ["name", "v"], order="pos").first().bundle
+    assert json.loads(bundle) == {"name": ["a", "b"], "v": [1.5, None]}
+    piv = common.pivot_fixed(kids, ["job"], "name", ["a", "b", "c"], [F.max("v")]).first()
+    assert (piv.a, piv.b, piv.c) == (1.5, None, None)
+    u = common.union_all([a.select("k", "va"), b.select("k", "vb")], fill={"va": 0})
+    assert sorted((r.k, r.va, r.vb) for r in u.collect()) == [(1, 10, None), (2, 0, 200), (2, 20, None), (3, 0, 300)]
