@@ -36,6 +36,7 @@ def test_priority_rank_and_amount_due(spark):
     v = spark.createDataFrame([("P", "Quoted", 2), ("P", "Bound", 1), ("P", "Draft", 3), ("P", "Bound", 5)], "p string, s string, m int")
     ranks = {(r.s, r.m): r.priority_rank for r in policy.priority_rank(v, ["p"], "s", ["Bound", "Quoted"], [F.col("m").desc()]).collect()}
     assert ranks == {("Bound", 5): 1, ("Bound", 1): 2, ("Quoted", 2): 3, ("Draft", 3): 4}
+    # made up for the test: invoices of three accounts
     inv = spark.createDataFrame([
         ("A", 1, dt.date(2024, 5, 1), 10.0, False), ("A", 2, dt.date(2024, 7, 1), 20.0, False), ("A", 3, dt.date(2024, 8, 1), 30.0, False),
         ("B", 4, dt.date(2024, 4, 1), 40.0, False), ("B", 5, dt.date(2024, 5, 1), 50.0, False),
