@@ -10,6 +10,8 @@ the tables for review.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,15 @@ def warehouse_build(spark: SparkSession, tables_dir: str, root: str, fail_on_vio
     n_violations = violations.count()
     if fail_on_violations and n_violations:
         raise RuntimeError(f"warehouse build stopped: {n_violations} data-quality violations")
-    summary = []
-    for name, df in {**built, "violations": violations}.items():
+    def publish(item):
+        name, df = item
         table = VersionedTable(spark, f"{root}/{name}")
         version = table.commit(df)
-        summary.append((name, table.read().count(), version))
+        return name, table.read().count(), version
+
+    # the tables are independent, so their Spark jobs are submitted side by side
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        summary = list(pool.map(publish, {**built, "violations": violations}.items()))
     return spark.createDataFrame(summary, "table_name string, rows long, version long").withColumn(
         "violations_total", F.lit(n_violations).cast("bigint")
     )
