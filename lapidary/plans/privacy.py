@@ -8,6 +8,7 @@ is bounded metadata read on the driver, the matching itself runs on Spark.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,11 +78,8 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
     shapes_by_table: dict[str, list[tuple]] = {}
     for t, pk1, pk2 in due.select("table_name", "primary_key01", "primary_key02").distinct().collect():
         shapes_by_table.setdefault(t, []).append((pk1, pk2))
-    results = []
-    for name, df in tables.items():
-        shapes = shapes_by_table.get(name, [])
-        if not shapes:
-            continue
+    def purge_table(name: str, df: DataFrame) -> DataFrame:
+        shapes = shapes_by_table[name]
         store = VersionedTable(spark, f"{root}/{name}")
         store.commit(df)
         before = store.read()
@@ -96,7 +94,12 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
         if res.filter(F.col("rows_remaining") > 0).limit(1).count():
             raise RuntimeError(f"purged subjects are still present in {name}")
         store.drop_version(old)
-        results.append(res)
+        return res
+
+    # touched tables are independent, so each is rewritten and verified in its own thread of Spark jobs
+    touched = [(n, df) for n, df in tables.items() if n in shapes_by_table]
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(touched)))) as pool:
+        results = list(pool.map(lambda item: purge_table(*item), touched))
     report = spark.createDataFrame([], "request_id long, table_name string, rows_removed long, rows_remaining long")
     for r in results:
         report = report.unionByName(r)
