@@ -151,3 +151,42 @@ def test_entity_key_registry(spark):
     assert keys[("directory", "c")].place_key == keys[("crm", "a")].place_key and keys[("directory", "c")].key_source == "registry"
     assert [(r.old_external_place_id, r.new_external_place_id) for r in changes2.collect()] == [("plc_1", "plc_9")]
     assert reg2.filter(F.col("source_key") == "a").count() == 1
+
+
+def test_market_penetration_from_matches(spark, sf001, records):
+    from lapidary.functions.cleanse import REGION_CODES
+
+    names = {k.lower(): v for k, v in REGION_CODES.items()}
+    matched = {r.member_record_id for r in firms.run_best_fuzzy_match(spark, sf001).collect()}
+    groups = {}
+    for r in records:
+        if r["source_system"] != "trade_assoc":
+            continue
+        s = r["state"].strip() if r["state"] is not None else None
+        code = None if s is None else names.get(s.lower(), s).upper()
+        g = groups.setdefault(code, [0, 0])
+        g[0] += 1
+        g[1] += r["record_id"] in matched
+    got = {r.state_code: (r.members, r.matched, r.penetration) for r in firms.run_market_penetration(spark, sf001).collect()}
+    assert got == {k: (m, n, n / m) for k, (m, n) in groups.items()}
+
+
+def test_match_enrollments(spark, sf001, records):
+    from lapidary.plans import marketing
+
+    got = {r.enrollment_id: (r.location_id, r.address_partial) for r in marketing.run_match_enrollments(spark, sf001).collect()}
+    locations = [r for r in records if r["source_system"] == "policy_admin"]
+    expect = {}
+    for e in records:
+        if e["source_system"] != "partner_portal":
+            continue
+        best = None
+        for loc in locations:
+            if zip5(e["postal_code"]) is None or zip5(loc["postal_code"]) != zip5(e["postal_code"]):
+                continue
+            score = partial(prep(e["address_line1"]), prep(loc["address_line1"]))
+            if best is None or (-score, loc["record_id"]) < (-best[1], best[0]):
+                best = (loc["record_id"], score)
+        if best and best[1] > 50:
+            expect[e["record_id"]] = best
+    assert got == expect
