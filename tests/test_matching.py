@@ -190,3 +190,37 @@ def test_match_enrollments(spark, sf001, records):
         if best and best[1] > 50:
             expect[e["record_id"]] = best
     assert got == expect
+
+
+def test_address_change_match(spark, sf001):
+    import datetime as dt
+
+    from lapidary.plans import marketing
+
+    rows = [r.asDict() for r in spark.read.parquet(os.path.join(sf001, "account_changes.parquet")).collect()]
+    fields = ["address_line1", "city", "state", "postal_code"]
+    held_day = dt.date(2024, 6, 30)
+    held = {}
+    for r in sorted(rows, key=lambda r: (r["ct_id"], -r["load_date"].toordinal())):
+        if r["load_date"] <= held_day:
+            held[r["account_id"]] = r
+    held = {k: v for k, v in held.items() if v["sys_change_operation"] != "D"}
+    expect = {}
+    by_key = {}
+    for r in rows:
+        if r["sys_change_operation"] != "D":
+            by_key.setdefault(r["account_id"], []).append(r)
+    text = lambda v: "" if v is None else v
+    for key, seq in by_key.items():
+        seq.sort(key=lambda r: (r["ct_id"], r["load_date"]))
+        for prev, cur in zip(seq, seq[1:]):
+            old = "|".join(text(prev[f]) for f in fields)
+            new = "|".join(text(cur[f]) for f in fields)
+            if cur["load_date"] > held_day and old != new and key in held:
+                h = held[key]
+                score = lambda a, b: None if a is None or b is None else token_sort(prep(a), prep(b))
+                new_ok = all((score(cur[f], h[f]) or 0) >= 60 if score(cur[f], h[f]) is not None else False for f in fields)
+                old_ok = all((score(prev[f], h[f]) or 0) >= 60 if score(prev[f], h[f]) is not None else False for f in fields)
+                expect[(key, cur["ct_id"], cur["load_date"])] = (old_ok, new_ok)
+    got = {(r.account_id, r.ct_id, r.load_date): (r.old_matches_held, r.new_matches_held) for r in marketing.run_address_change_match(spark, sf001).collect()}
+    assert got == expect
