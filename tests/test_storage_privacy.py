@@ -105,3 +105,25 @@ def test_pseudonyms_are_consistent(spark):
     assert all(r.email.count("@") == 1 for r in out.values())
     assert out[1].first_name != "Renée" and out[2].last_name != "SMITH"
     assert out[3].last_name == privacy.pseudonymize(spark.createDataFrame([(9, None)], "ct_id long, last_name string"), mapping, ["last_name"]).first()[0]
+
+
+def test_pseudonyms_on_the_account_log(spark, sf001):
+    src = spark.read.parquet(os.path.join(sf001, "account_changes.parquet"))
+    out = privacy.run_pseudonymize_accounts(spark, sf001)
+    assert out.count() == src.count() and out.columns == privacy.ACCOUNT_OUTPUT
+    pairs = src.select("ct_id", "load_date", *[F.col(c).alias(f"o_{c}") for c in ("first_name", "last_name", "email", "city")]).join(
+        out, ["ct_id", "load_date"])
+    for c in ("first_name", "last_name", "email", "city"):
+        per_value = pairs.groupBy(F.upper(F.coalesce(F.col(f"o_{c}"), F.lit("NONE")))).agg(F.count_distinct(c).alias("n"))
+        assert per_value.filter("n > 1").count() == 0
+    assert out.filter(F.size(F.split("email", "@")) != 2).count() == 0
+    assert out.filter(F.col("phone_home") != "****").count() == 0 and out.filter(F.col("state") != "****").count() == 0
+
+
+def test_json_parts_round_trip_on_clickstream(spark, sf001):
+    src = spark.read.parquet(os.path.join(sf001, "web_events.parquet"))
+    path = scratch("web_parts")
+    manifest = write_json_parts(src, path, 5000, "web_events").first()
+    assert manifest.row_count == src.count() and manifest.part_count >= 3
+    back = read_json_parts(spark, path)
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
