@@ -251,3 +251,29 @@ def run_policy_timeline(spark: SparkSession, d: str) -> DataFrame:
 
 def run_risk_exposure(spark: SparkSession, d: str) -> DataFrame:
     return risk_exposure(read_table(spark, d, "policy_jobs"), read_table(spark, d, "item_slices"))
+
+
+def claim_frequency(exposure: DataFrame, claims: DataFrame) -> DataFrame:
+    """Direct claims per earned exposure year, by product and calendar year.
+
+    Each calendar-year exposure interval is split over the calendar years it spans
+    (a bounded explode: an interval covers at most a few years); its signed days
+    in each year, over 365.25, give earned exposure years. Claims count by the year
+    of their loss date.
+    """
+    years = F.sequence(F.year("cy_begin"), F.year(F.date_sub("cy_end", 1)))
+    parts = exposure.filter(F.col("cy_end") > F.col("cy_begin")).select("product_code", "cy_begin", "cy_end", "multiplier", F.explode(years).alias("year"))
+    start = F.greatest(F.col("cy_begin"), F.make_date(F.col("year"), F.lit(1), F.lit(1)))
+    end = F.least(F.col("cy_end"), F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)))
+    earned = parts.withColumn("days", F.datediff(end, start) * F.col("multiplier")).groupBy("product_code", "year").agg(
+        (F.sum("days") / F.lit(365.25)).alias("exposure_years"))
+    counts = claims.filter(F.col("business_type") == "Direct").groupBy("product_code", F.year("loss_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("claims"))
+    j = earned.join(counts, ["product_code", "year"], "full")
+    ey, n = F.coalesce(F.col("exposure_years"), F.lit(0.0)), F.coalesce(F.col("claims"), F.lit(0))
+    return j.select("product_code", F.col("year").cast("int").alias("year"), ey.alias("exposure_years"), n.cast("bigint").alias("claims"),
+                    F.when(ey > 0, n / ey).alias("frequency"))
+
+
+def run_claim_frequency(spark: SparkSession, d: str) -> DataFrame:
+    return claim_frequency(transaction_exposure(read_table(spark, d, "policy_jobs")), read_table(spark, d, "claim_headers"))
