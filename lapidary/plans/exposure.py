@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapidary.plans.claims import claim_measures
 from lapidary.plans.policy import bound_versions, effective_items
 from lapidary.sources.tables import read_table
 
@@ -277,3 +278,25 @@ def claim_frequency(exposure: DataFrame, claims: DataFrame) -> DataFrame:
 
 def run_claim_frequency(spark: SparkSession, d: str) -> DataFrame:
     return claim_frequency(transaction_exposure(read_table(spark, d, "policy_jobs")), read_table(spark, d, "claim_headers"))
+
+
+def pure_premium(frequency: DataFrame, measures: DataFrame) -> DataFrame:
+    """Severity (incurred per claim) and pure premium (incurred per exposure year) by product and accident year.
+
+    Incurred loss sums the direct loss lines of claims by the year of the claim's
+    loss date; claims and exposure years come from :func:`claim_frequency`.
+    """
+    loss = measures.filter((F.col("cost_class") == "loss") & (F.col("business_type") == "Direct"))
+    incurred = loss.groupBy("product_code", F.year("claim_loss_date").alias("year")).agg(
+        F.sum(F.col("paid") - F.col("recovered") + F.col("reserve") - F.col("recovery_reserve")).cast("double").alias("incurred_loss"))
+    j = frequency.join(incurred, ["product_code", "year"], "full")
+    inc = F.coalesce(F.col("incurred_loss"), F.lit(0.0))
+    n = F.coalesce(F.col("claims"), F.lit(0))
+    ey = F.coalesce(F.col("exposure_years"), F.lit(0.0))
+    return j.select("product_code", F.col("year").cast("int").alias("year"), n.cast("bigint").alias("claims"), ey.alias("exposure_years"),
+                    inc.alias("incurred_loss"), F.when(n > 0, inc / n).alias("severity"), F.when(ey > 0, inc / ey).alias("pure_premium"))
+
+
+def run_pure_premium(spark: SparkSession, d: str) -> DataFrame:
+    freq = claim_frequency(transaction_exposure(read_table(spark, d, "policy_jobs")), read_table(spark, d, "claim_headers"))
+    return pure_premium(freq, claim_measures(read_table(spark, d, "claim_lines"), read_table(spark, d, "claim_headers")))
