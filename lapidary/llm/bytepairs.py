@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapidary.llm.batches import slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int64(1) << 62
 #: Words kept by a worker before its cache starts afresh, and array cells for one group of trees.
-CACHED_WORDS, TREE_CELLS = 1_000_000, 1 << 21
+CACHED_WORDS, TREE_CELLS = 400_000, 1 << 20
 
 
 class BytePairCodec:
@@ -51,6 +53,9 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
+        return [ids for start, end in slices(texts) for ids in self._encode(texts[start:end])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache = {}
