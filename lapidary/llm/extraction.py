@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapidary.llm.batches import slices
+from lapidary.llm.joins import if_small
 from lapidary.session import ensure_checkpoint_dir
 
 #: Elements whose text is never shown, elements that set no block apart, and elements without an end tag.
@@ -172,9 +173,7 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html", text: str
     kept = [c for c in df.columns if c not in {html, text}]
     pages = df.select(*kept, F.col(html).alias("_html"), F.when(host != "", host).alias("_host"))
     paths = host_paths(pages.select(F.col("_host").alias("host"), F.col("_html").alias("html"))).withColumnsRenamed({"host": "_host", "paths": "_paths"}).checkpoint()
-    if paths.count() <= BROADCAST_HOSTS:
-        paths = F.broadcast(paths)
-    rows = pages.join(paths, "_host", "left").select(*kept, "_html", "_paths")
+    rows = pages.join(if_small(paths, BROADCAST_HOSTS), "_host", "left").select(*kept, "_html", "_paths")
     names = [*kept, text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from lapidary.llm.batches import slices
 from lapidary.llm.components import components
+from lapidary.llm.joins import if_small
 from lapidary.session import ensure_checkpoint_dir
 
 #: Cells of the frequency table that orders n-grams, cells of the suffix filter, and words that a worker remembers.
 FREQUENCY_CELLS, PROFILE_CELLS, CACHED_WORDS = 1 << 18, 32, 400_000
-#: Nodes up to which those to verify are sent to all executors instead of being joined by a shuffle.
-BROADCAST_NODES = 1_000_000
 
 
 class WordHashes(dict):
@@ -114,11 +113,6 @@ def node_of(grams: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64)) if len(grams) else None
 
 
-def _bounded(frame: DataFrame, rows: int) -> DataFrame:
-    """The frame, marked for broadcast if its ``rows`` are few."""
-    return F.broadcast(frame) if rows <= BROADCAST_NODES else frame
-
-
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those distinct pairs ``a, b`` whose whole sets are similar enough."""
 
@@ -141,7 +135,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, perce
         for _, sets in _each(batches, n):
             yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "grams"])
 
-    sets = docs.mapInArrow(whole, "node long, grams binary").join(_bounded(wanted, wanted.count()), "node", "left_semi")
+    sets = docs.mapInArrow(whole, "node long, grams binary").join(if_small(wanted), "node", "left_semi")
     sets = sets.groupBy("node").agg(F.first("grams").alias("grams")).checkpoint()
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,10 +210,10 @@ def one_of_each(df: DataFrame, id_col: str = "doc_id", text: str = "text", n: in
     Of rows that repeat an id, one stays. Rows without an id stay.
     """
     groups = similar_groups(df, id_col, text, n, percent).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"), F.min("component_id").alias("_component")).checkpoint()
-    dropped = groups.where(F.col(id_col) != F.col("_component")).select(id_col)
-    repeated = groups.where((F.col(id_col) == F.col("_component")) & (F.col("_n") > 1)).select(id_col)
-    once = df.join(dropped.union(repeated), id_col, "left_anti")
-    return once.unionByName(df.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(df.columns)
+    other = F.col(id_col) != F.col("_component")
+    repeated = groups.where(~other & (F.col("_n") > 1)).select(id_col)
+    once = df.join(if_small(groups.where(other | (F.col("_n") > 1) & F.col(id_col).isNotNull()).select(id_col)), id_col, "left_anti")
+    return once.unionByName(df.join(if_small(repeated), id_col, "left_semi").dropDuplicates([id_col])).select(df.columns)
 
 
 def near_duplicates(spark, tables_dir: str) -> DataFrame:
