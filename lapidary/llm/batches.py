@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 #: Characters in one slice; a longer text makes a slice of its own.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 20
 
 
 def slices(texts: Sequence[str | bytes | None], size: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:

@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NO_PAIR = np.int64(1) << 62
 #: Words kept by a worker before its cache starts afresh, and array cells for one group of trees.
-CACHED_WORDS, TREE_CELLS = 400_000, 1 << 20
+CACHED_WORDS, TREE_CELLS = 250_000, 1 << 20
 
 
 class BytePairCodec:

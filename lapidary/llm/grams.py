@@ -2,10 +2,11 @@
 
 Texts with equal sets of n-grams are one node. In every set, n-grams are ordered from rare to
 frequent. Two sets that are similar enough share an n-gram within their first few (the prefix),
-so only prefixes are joined. Pairs then pass by length, by position, and by how their n-grams
-spread over the hash range (the suffix filter), and the remaining ones are verified once, on the
-whole sets. To keep large groups of copies from making all pairs, each set is first verified
-against one partner per set; a second join looks only at pairs not yet connected.
+so only prefixes are joined. Pairs then pass by length, by how many n-grams their prefixes share and
+how many could follow (the positional filter), and by how their n-grams spread over the hash range
+(the suffix filter); the remaining ones are verified once, on the whole sets. To keep large groups
+of copies from making all pairs, each set is first verified against a few partners; the full join
+looks only at pairs not yet connected.
 
 n-grams and sets are told apart by 64-bit hashes.
 """
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 
 from lapidary.llm.batches import slices
 from lapidary.llm.components import components
-from lapidary.llm.joins import if_small
+from lapidary.llm.joins import if_small, stored
 from lapidary.session import ensure_checkpoint_dir
 
 #: Cells of the frequency table that orders n-grams, cells of the suffix filter, and words that a worker remembers.
 FREQUENCY_CELLS, PROFILE_CELLS, CACHED_WORDS = 1 << 18, 32, 400_000
+#: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
+PARTNERS, ROUNDS = 8, 3
 
 
 class WordHashes(dict):
@@ -51,13 +54,14 @@ def gram_hashes(text: bytes | None, n: int) -> np.ndarray:
     for k in range(width):
         mixed = (mixed ^ hashes[k : count - width + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 def _each(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Slices of (id, text) batches with the n-gram sets of their texts."""
+    """Slices of batches with the n-gram sets of their texts."""
     for batch in batches:
-        texts = batch.column(1).cast(pa.binary()).to_pylist()
+        texts = batch.column("text").cast(pa.binary()).to_pylist()
         for start, end in slices(texts):
             if len(WORDS) > CACHED_WORDS:
                 WORDS.clear()
@@ -82,7 +86,7 @@ def frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Per text: id, ``node`` (hash of its set, null if empty), ``size``, its prefix from rare to frequent, its spread."""
+    """Per text: id, key, ``node`` (hash of its set, null if empty), ``size``, its prefix from rare to frequent, its spread."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _each(batches, n):
@@ -97,22 +101,54 @@ def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame
             values = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    batch.column("id"),
+                    batch.column("key"),
                     pa.array([node_of(grams) for grams in sets], pa.int64()),
                     pa.array([len(grams) for grams in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                     pa.array(profiles, pa.binary()),
                 ],
-                names=["id", "node", "size", "prefix", "profile"],
+                names=["id", "key", "node", "size", "prefix", "profile"],
             )
 
-    return docs.mapInArrow(run, "id long, node long, size long, prefix array<long>, profile binary")
+    return docs.mapInArrow(run, "id long, key long, node long, size long, prefix array<long>, profile binary")
 
 
 def node_of(grams: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64)) if len(grams) else None
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (gram, node, place) sorted by gram and node, those whose n-gram lies in two sets or more.
+
+    Each comes with the first node and place of its n-gram. Only that first row is remembered from one
+    batch to the next, however many sets share an n-gram.
+    """
+    names = ["gram", "node", "place", "first_node", "first_place"]
+    first, alone, last = None, True, None  # first row of the current n-gram, whether it stands alone so far, last row read
+    for batch in batches:
+        rows = np.stack([c.to_numpy() for c in batch.columns])
+        if not rows.shape[1]:
+            continue
+        before = np.concatenate([rows[:, :1] if last is None else last, rows[:, :-1]], axis=1)
+        new = (rows[:2] != before[:2]).any(axis=0)  # copies of a text repeat its rows
+        new[0] |= last is None
+        last, rows = rows[:, -1:], rows[:, new]
+        if not rows.shape[1]:
+            continue
+        if first is not None:
+            rows = np.concatenate([first, rows], axis=1)
+        starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        lengths = np.diff(np.append(starts, rows.shape[1]))
+        shared = np.repeat(lengths > 1, lengths)
+        if first is not None and not alone:
+            shared[0] = False  # it has been returned before
+        of = rows[1:, np.repeat(starts, lengths)]
+        yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in (*rows, *of)], names=names)
+        alone = lengths[-1] == 1 and (first is None or alone or len(starts) > 1)
+        first = rows[:, starts[-1] : starts[-1] + 1]
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those distinct pairs ``a, b`` whose whole sets are similar enough."""
 
@@ -125,18 +161,19 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, perce
                 near = np.abs(left - right).sum(axis=1) * (100 + percent) <= (100 - percent) * both
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(near))
 
-    profiles = nodes.select("node", "profile")
     for side in ("a", "b"):
-        pairs = pairs.join(profiles.withColumnsRenamed({"node": side, "profile": f"profile_{side}"}), side)
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("profile").alias(f"profile_{side}")), side)
     left = pairs.select("a", "b", "profile_a", "profile_b").mapInArrow(spread, "a long, b long").checkpoint()
-    wanted = left.select(F.col("a").alias("node")).union(left.select("b")).distinct().checkpoint()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _each(batches, n):
-            yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "grams"])
+        for batch, sets in _each(batches, n):
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "grams"])
 
-    sets = docs.mapInArrow(whole, "node long, grams binary").join(if_small(wanted), "node", "left_semi")
-    sets = sets.groupBy("node").agg(F.first("grams").alias("grams")).checkpoint()
+    def sets_of(side: str) -> DataFrame:
+        """Whole sets of the nodes on one side, from one text each; only these texts are cut into n-grams again."""
+        wanted = left.select(F.col(side).alias("node")).distinct().join(nodes, "node").select("node", "id", "key").checkpoint()
+        texts = docs.withColumnRenamed("id", "_id").join(if_small(wanted), "key").where(F.col("_id").eqNullSafe(F.col("id")))
+        return texts.select("node", "text").mapInArrow(whole, "node long, grams binary")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,18 +185,26 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, perce
                 found.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    for side in ("a", "b"):
-        left = left.join(sets.withColumnsRenamed({"node": side, "grams": f"grams_{side}"}), side)
-    return left.select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a long, b long")
+    right = sets_of("b").withColumnsRenamed({"node": "b", "grams": "grams_b"}).join(if_small(left), "b")
+    both = right.join(sets_of("a").withColumnsRenamed({"node": "a", "grams": "grams_a"}), "a")
+    return both.select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a long, b long")
 
 
-def _may_match(percent: int, other: str) -> F.Column:
-    """Length and position filters for a shared n-gram of this set and the one with the prefix ``other``."""
-    size, at, size_other, at_other = F.col("size"), F.col("at"), F.col(f"{other}size"), F.col(f"{other}at")
-    lengths = 100 * F.least(size, size_other) >= percent * F.greatest(size, size_other)
-    # at the first shared n-gram, no more than the shorter rest can be shared; a similar pair shares percent / (100 + percent) of both
-    rest = F.least(size - at, size_other - at_other)
-    return lengths & (rest * (100 + percent) >= percent * (size + size_other))
+def _size(place: str) -> F.Column:
+    return F.shiftright(place, 32)
+
+
+def _alike_in_length(percent: int, other: str) -> F.Column:
+    return 100 * F.least(_size("place"), _size(other)) >= percent * F.greatest(_size("place"), _size(other))
+
+
+def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of n-grams that lie in two components or more, with ``component`` and its number of ``members``."""
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    known = groups.join(sizes, "component").select("node", "component", "members").checkpoint()
+    rows = rows.join(if_small(known), "node", "left").withColumns({"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))})
+    mixed = rows.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("gram")
+    return stored(rows.join(mixed, "gram"))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
@@ -171,29 +216,52 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
     links with nothing; its component is its own id. Null ids take part, but name no component.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = _sets(docs, n, percent, frequencies(docs, n)).checkpoint()
-    nodes = sets.where("node is not null").groupBy("node").agg(*(F.first(c).alias(c) for c in ("size", "prefix", "profile")))
-    grams = nodes.select("node", "size", F.posexplode("prefix").alias("at", "gram"))
-    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("node", "size", "at")).alias("_first")).where("_n > 1")
-    shared = grams.join(shared, "gram").select("gram", "node", "size", "at", *(F.col(f"_first.{c}").alias(f"first_{c}") for c in ("node", "size", "at"))).checkpoint()
-
-    # one partner per set: the smallest that shares an n-gram and passes the filters
-    partners = shared.where("node <> first_node").where(_may_match(percent, "first_"))
-    first = partners.groupBy(F.col("node").alias("b")).agg(F.min("first_node").alias("a")).select("a", "b").checkpoint()
+    docs = df.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    sets = stored(_sets(docs, n, percent, frequencies(docs, n)))
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "key")).alias("_of"), F.first("profile").alias("profile"))
+    nodes = nodes.select("node", "_of.*", "profile").checkpoint()
+    # a place is the size of the set and the n-gram's position in it
+    grams = sets.select("node", "size", F.posexplode("prefix").alias("at", "gram")).select("gram", "node", (F.shiftleft("size", 32) + F.col("at")).alias("place"))
+    kinds = "gram long, node long, place long, first_node long, first_place long"
+    shared = grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_runs, kinds)
+    shared = stored(shared)
+
+    # a few partners per set: of the first nodes of its n-grams, those that it meets most often
+    met = shared.where("node <> first_node").where(_alike_in_length(percent, "first_place")).groupBy("node", "first_node").agg(
+        F.count(F.lit(1)).alias("n"), F.max(_size("place")).alias("size")
+    )
+    met = met.where(F.col("n") * 100 >= F.col("size")).groupBy(F.col("node").alias("b"), F.pmod("first_node", F.lit(PARTNERS)))
+    first = met.agg(F.max(F.struct("n", "first_node")).alias("_best")).select(F.col("_best.first_node").alias("a"), "b").checkpoint()  # "a" is the smaller one
     links = _verified(first, nodes, docs, n, percent).checkpoint()
     groups = components(links)
 
+    # sets outside the largest group that they meet are compared with a few of its members, chosen by hash
+    rows, tested = _unconnected(shared.select("gram", "node", "place"), groups), first
+    for _ in range(ROUNDS):
+        member = F.max(F.struct("members", "component", F.xxhash64("node", "gram").alias("_order"), "node", "place"))
+        largest = rows.groupBy("gram").agg(member.alias("_of")).select("gram", *(F.col(f"_of.{c}").alias(f"other_{c}") for c in ("component", "node", "place")))
+        met = rows.join(largest, "gram").where("component <> other_component").where(_alike_in_length(percent, "other_place"))
+        met = met.groupBy("node", "other_node").count().groupBy("node", F.pmod("other_node", F.lit(PARTNERS))).agg(F.max(F.struct("count", "other_node")).alias("_best"))
+        pairs = met.select(F.least("node", "_best.other_node").alias("a"), F.greatest("node", "_best.other_node").alias("b")).distinct()
+        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
+        links = _verified(pairs, nodes, docs, n, percent).checkpoint()
+        found = links.count()
+        groups, tested = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), tested.union(pairs)
+        rows = _unconnected(rows.select("gram", "node", "place"), groups)
+        if 20 * found < pairs.count():
+            break  # what is left hardly meets its like in the largest groups
+
     # then every pair that shares an n-gram, but isn't connected yet
-    rows = shared.select("gram", "node", "size", "at").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = rows.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("gram")
-    rows = rows.join(mixed, "gram").checkpoint()
     parts = rows.select("gram", "component").distinct()
     meet = parts.join(parts.withColumnRenamed("component", "other"), "gram").where("component < other")
-    other = rows.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "at")), F.col("component").alias("other"))
-    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(_may_match(percent, "other_"))
-    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
-    pairs = pairs.join(first, ["a", "b"], "left_anti")  # "a" is the smaller node there, too
+    other = rows.select("gram", F.col("node").alias("other_node"), F.col("place").alias("other_place"), F.col("component").alias("other"))
+    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(_alike_in_length(percent, "other_place"))
+    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), _size("place").alias("x"), _size("other_place").alias("y"))
+    # all n-grams shared by two prefixes are counted here; past the prefix that ends first, no more than its set's rest can be shared
+    most = F.count(F.lit(1)) + F.floor(F.greatest(*(F.max(c) * percent for c in "xy")) / 100 + 1)
+    pairs = pairs.groupBy("a", "b").agg(most.alias("_most"), (F.max("x") + F.max("y")).alias("_sizes"))
+    pairs = pairs.where(F.col("_most") * (100 + percent) >= percent * F.col("_sizes")).select("a", "b")
+    pairs = pairs.join(tested, ["a", "b"], "left_anti")
     more = _verified(pairs, nodes, docs, n, percent)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 

@@ -1,10 +1,12 @@
-"""Joins with row lists whose size is known only at run time."""
+"""Intermediate tables, and joins with row lists whose size is known only at run time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapidary.session import work_dir
+
 #: Rows of one or two numbers that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -12,3 +14,10 @@ BROADCAST_ROWS = 1_000_000
 def if_small(frame: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """A materialised frame, marked for broadcast if it has few rows; a larger one is joined by a shuffle."""
     return F.broadcast(frame) if frame.count() <= most else frame
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame, written once to the shared folder and read back: columns compress better there than in a checkpoint."""
+    path = work_dir(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -24,7 +24,7 @@ from lapidary.llm.batches import slices
 from lapidary.session import ensure_checkpoint_dir
 
 #: Pieces in one packing group on average, and words that a worker remembers before it starts afresh.
-GROUP_PIECES, CACHED_WORDS = 200_000, 400_000
+GROUP_PIECES, CACHED_WORDS = 200_000, 250_000
 #: A control character that makes one token by itself, and how many words are encoded in one text.
 MARK, JOINED_WORDS = "\x01", 256
 

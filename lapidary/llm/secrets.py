@@ -232,7 +232,8 @@ def learn(df: DataFrame, text: str = "text") -> SecretTagger:
     found = some.mapInPandas(run, "features array<string>, tags array<int>")
     key = F.xxhash64("features")
     held = F.exists("tags", lambda t: t > 0)
-    parts = [found.where(where).orderBy(key).limit(TRAINING_WINDOWS // 2).collect() for where in (held, ~held)]
+    # most windows hold no secret; a tenth of those is plenty, and spares the driver what each task would send
+    parts = [found.where(where).orderBy(key).limit(TRAINING_WINDOWS // 2).collect() for where in (held, ~held & (key % 10 == 0))]
     return fit([([f.split("\t") for f in r["features"]], r["tags"]) for part in parts for r in part])
 
 
@@ -281,6 +282,8 @@ def scan_documents(spark, tables_dir: str) -> DataFrame:
     def joined(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     known = F.filter("secrets", lambda s: s["kind"] != TAGGED)
-    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(number, PATTERNS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))

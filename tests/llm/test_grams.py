@@ -61,3 +61,16 @@ def test_one_document_of_each_group_stays(spark, rows):
     expected = [i for i, _, component in brute_force(rows) if i is not None and i == component]
     assert sorted(i for i in kept if i is not None) == sorted(set(expected)) and None in kept
     assert grams.one_of_each(df.limit(0)).count() == 0
+
+
+def test_shared_grams_across_batches():
+    import numpy as np
+    import pyarrow as pa
+
+    rng = random.Random(2)
+    rows = sorted((g, n, 10 * n) for g in range(60) for n in rng.choices(range(9), k=rng.choice([1, 1, 2, 5])))
+    for size in (1, 2, 3, 1000):
+        batches = [pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in zip(*rows[i : i + size])], names=["gram", "node", "place"]) for i in range(0, len(rows), size)]
+        out = sorted(tuple(r.values()) for b in grams._runs(iter(batches)) for r in b.to_pylist())
+        nodes = {g: sorted({n for h, n, _ in rows if h == g}) for g in range(60)}
+        assert out == [(g, n, 10 * n, ns[0], 10 * ns[0]) for g, ns in nodes.items() if len(ns) > 1 for n in ns]
