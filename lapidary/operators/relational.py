@@ -73,8 +73,9 @@ def month_start(col: Column) -> Column:
 
 
 def month_sequence(start: Column, end: Column) -> Column:
-    """Array of first-of-month dates from ``start`` through ``end`` inclusive."""
-    return F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))
+    """Array of first-of-month dates from ``start`` through ``end`` inclusive; empty if ``start`` is later."""
+    months = F.sequence(F.least(start, end), end, F.expr("INTERVAL 1 MONTH"))
+    return F.when(start <= end, months).otherwise(F.slice(months, 1, 0))
 
 
 def densify_months(df: DataFrame, keys: Sequence[str], month_col: str, until, measures: Sequence[str]) -> DataFrame:

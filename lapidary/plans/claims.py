@@ -157,7 +157,7 @@ def claim_count_triangle(headers: DataFrame, measures: DataFrame, until: dt.date
         F.lower(F.trim(F.col("h.status"))).alias("status"),
         F.col("h.entered_ts").alias("entered_ts"),
     ).filter(F.col("entered_ts").isNotNull())
-    status_month = entries.withColumn("m", month_start(F.col("entered_ts"))).groupBy("claim_number", "m").agg(
+    status_month = entries.withColumn("m", month_start(F.col("entered_ts"))).filter(F.col("m") <= F.lit(last_month)).groupBy("claim_number", "m").agg(
         F.max_by("status", F.struct("entered_ts", "history_id")).alias("last_status"),
         F.max(F.when(F.col("status") == "closed", True).otherwise(False)).alias("closed_in_month"),
     )

@@ -151,7 +151,8 @@ def _basket_stats(basket_types, basket_values):
 
 
 def daily_usage_summary(events: DataFrame) -> DataFrame:
-    e = with_canonical(first_copies(events)).withColumn("day", F.to_date("time_central"))
+    used = ["distinct_id", "event", "time_central", "item_types", "item_values"]
+    e = with_canonical(first_copies(events, used)).withColumn("day", F.to_date("time_central"))
     order = F.struct("time_central", "insert_id")
     g = e.groupBy("distinct_id", "day").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -189,7 +190,7 @@ def personalization_profile(events: DataFrame) -> DataFrame:
 
 
 def product_activity(events: DataFrame, excluded: list[str]) -> DataFrame:
-    e = with_canonical(first_copies(events)).filter(~F.col("distinct_id").isin(*excluded)).withColumn("day", F.to_date("time_central"))
+    e = with_canonical(first_copies(events, ["distinct_id", "event", "time_central"])).filter(~F.col("distinct_id").isin(*excluded)).withColumn("day", F.to_date("time_central"))
     daily = e.groupBy("day").agg(
         F.count_distinct("distinct_id").alias("active_users"),
         F.count_if(F.col("event") == "Page View").alias("page_views"),

@@ -44,10 +44,9 @@ def clean_name(col: Column) -> Column:
 
 
 def clean_address(col: Column) -> Column:
-    lowered = F.lower(col)
-    cut = F.regexp_replace(lowered, r"(^|\s)(?:" + "|".join(UNIT_MARKERS) + r")(\s.*)?$", "")
-    cut = F.regexp_replace(cut, r"#.*$", "")
-    s = prepare(cut)
+    """The street part: cut at ``#``, punctuation removed, then cut at the unit, so spelling of the unit doesn't matter."""
+    plain = prepare(F.regexp_replace(col, r"#.*$", ""))
+    s = F.trim(F.regexp_replace(plain, r"(^|\s)(?:" + "|".join(UNIT_MARKERS) + r")(\s.*)?$", ""))
     return F.when(s != "", s)
 
 

@@ -195,7 +195,7 @@ def underwriting_report(jobs: DataFrame, responses: DataFrame, as_of: dt.date =
 # --- plan versus actual --------------------------------------------------------------------
 
 
-def actuals_by_day(jobs: DataFrame, postings: DataFrame, lines: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def actuals_by_day(jobs: DataFrame, postings: DataFrame, measures: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Counts, written, earned and incurred amounts stacked as (day, segment, measure, value)."""
     v = bound_versions(jobs).filter(F.col("job_close_date").isNotNull())
     sign = F.when(F.col("tran_type") == "Cancellation", -1).when(F.col("tran_type") == "PolicyChange", 0).otherwise(1)
@@ -207,9 +207,8 @@ def actuals_by_day(jobs: DataFrame, postings: DataFrame, lines: DataFrame, as_of
     earned = earned_premium(postings, as_of).join(postings.select("posting_id", "job_id", "effective_date"), "posting_id").join(prod, "job_id", "left").select(
         F.col("effective_date").alias("day"), F.coalesce("product_code", F.lit("unknown")).alias("segment"), F.lit("earned").alias("measure"),
         F.col("earned_amount").cast("double").alias("value"))
-    ln = drop_copies(lines, ["line_id"])
-    incurred_amt = F.when(F.col("transaction_type").isin("Payment", "Reserve"), F.col("amount")).when(F.col("transaction_type").isin("Recovery", "RecoveryReserve"), -F.col("amount"))
-    incurred = ln.select(F.to_date(accounting_ts()).alias("day"), F.lit("all").alias("segment"), F.lit("incurred").alias("measure"), incurred_amt.cast("double").alias("value"))
+    amount = F.col("paid") - F.col("recovered") + F.col("reserve") - F.col("recovery_reserve")
+    incurred = measures.select(F.to_date("accounting_ts").alias("day"), F.coalesce("product_code", F.lit("unknown")).alias("segment"), F.lit("incurred").alias("measure"), amount.cast("double").alias("value"))
     stacked = counts.unionByName(written).unionByName(earned).unionByName(incurred)
     return stacked.filter(F.col("day") <= F.lit(as_of)).groupBy("day", "segment", "measure").agg(F.sum("value").alias("actual"))
 
@@ -233,7 +232,7 @@ def prior_year_plan(actuals: DataFrame) -> DataFrame:
 def channel_attribution(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Channel and sub-channel of each new-business job by ordered rules.
 
-    The referral is the earliest account insert with the same (cleaned) email made
+    The referral is the earliest insert of another account with the same (cleaned) email made
     on or before the job's close date. Rules, first match wins: an agency code
     gives (Agency, code); a referral gives (Referral, its account number); a known
     source of business gives (Direct, source); otherwise (Unknown, Unknown).
@@ -242,12 +241,13 @@ def channel_attribution(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     email = F.lower(F.trim(null_sentinels(F.col("email"))))
     accounts = extract_as_of(changes, "account_id", "ct_id", "load_date", AS_OF, ["account_number", "email"]).select("account_number", email.alias("_email"))
     refs = changes.filter(F.col("sys_change_operation") == "I").select(email.alias("_email"), F.col("account_number").alias("_ref_account"), F.col("updated_ts").alias("_ref_ts")).filter(F.col("_email").isNotNull())
+    refs = refs.groupBy("_email", "_ref_account").agg(F.min("_ref_ts").alias("_ref_ts"))
     close = F.coalesce(F.col("job_close_date"), F.col("trans_eff_date"))
     qualifying = (
         nb.select("job_id", "account_number", close.alias("_close"))
         .join(accounts, "account_number", "inner")
         .join(refs, "_email", "inner")
-        .filter(F.col("_ref_ts") <= F.col("_close"))
+        .filter((F.col("_ref_ts") <= F.col("_close")) & ~F.col("_ref_account").eqNullSafe(F.col("account_number")))
         .groupBy("job_id")
         .agg(F.min_by(F.struct("_ref_ts", "_ref_account"), F.struct("_ref_ts", "_ref_account")).alias("_ref"))
     )
@@ -427,7 +427,8 @@ def run_underwriting_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_plan_vs_actual(spark: SparkSession, d: str) -> DataFrame:
-    actuals = actuals_by_day(read_table(spark, d, "policy_jobs"), read_table(spark, d, "premium_postings"), read_table(spark, d, "claim_lines")).checkpoint()
+    actuals = actuals_by_day(read_table(spark, d, "policy_jobs"), read_table(spark, d, "premium_postings"),
+                              claim_measures(read_table(spark, d, "claim_lines"), read_table(spark, d, "claim_headers"))).checkpoint()
     return plan_vs_actual(actuals, prior_year_plan(actuals))
 
 

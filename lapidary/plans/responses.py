@@ -199,8 +199,11 @@ def normalize_column_names(responses: DataFrame) -> DataFrame:
     )
     k = keys.withColumn("_base", _clean_names(F.col("raw_name")))
     w = Window.partitionBy("source", "_base").orderBy("raw_name")
-    n = F.row_number().over(w) - 1
-    return k.select("source", "raw_name", F.when(n == 0, F.col("_base")).otherwise(F.concat_ws("_", F.col("_base"), n.cast("string"))).alias("column_name"))
+    k = k.withColumns({"_n": F.row_number().over(w) - 1, "_taken": F.collect_set("_base").over(Window.partitionBy("source"))})
+    # the n-th repeat gets the n-th number that makes no other key's name
+    numbered = F.transform(F.sequence(F.lit(1), F.col("_n") + F.size("_taken")), lambda i: F.concat_ws("_", F.col("_base"), i.cast("string")))
+    free = F.filter(numbered, lambda name: ~F.array_contains("_taken", name))
+    return k.select("source", "raw_name", F.when(F.col("_n") == 0, F.col("_base")).otherwise(F.get(free, F.col("_n") - 1)).alias("column_name"))
 
 
 # --- jobs over the lake tables -------------------------------------------------

@@ -51,7 +51,9 @@ def risk_profile_score(jobs: DataFrame, slices: DataFrame, factors: DataFrame) -
     it = _level_lookup(it.withColumnRenamed("risk_state", "state"), factors, "risk_profile", "state", "state", "_f_state")
     it = _band(it, factors, "risk_profile", "item_limit", F.col("_limit"), "_f_limit")
     it = _band(it, factors, "risk_profile", "insured_age", F.col("_age").cast("double"), "_f_age")
-    score = F.round(exact(F.col("_f_class")) * exact(F.col("_f_state")) * exact(F.col("_f_limit")) * exact(F.col("_f_age")), 3)
+    # factors have few decimals; as narrow ones their product stays exact and is rounded once
+    f_class, f_state, f_limit, f_age = (exact(F.col(c)).cast("decimal(8,4)") for c in ("_f_class", "_f_state", "_f_limit", "_f_age"))
+    score = F.round(f_class * f_state * f_limit * f_age, 3)
     per_job = it.withColumn("_score", score).groupBy("job_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.avg("_score").alias("_mean"), F.sum("item_limit").alias("_limits")
     )

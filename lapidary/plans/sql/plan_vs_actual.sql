@@ -11,9 +11,11 @@ earned AS (SELECT effective_date AS day, coalesce(product_code, 'unknown') AS se
                             ELSE round(amount * greatest(0, least(raw, term)) / term, 2) END AS DOUBLE) AS value FROM e),
 ln AS (SELECT DISTINCT * FROM claim_lines),
 incurred AS (SELECT (CASE WHEN line_status IN ('voided', 'stopped') THEN created_ts ELSE coalesce(accounting_date, created_ts) END)::DATE AS day,
-                    'all' AS segment, 'incurred' AS measure,
-                    CAST(CASE WHEN transaction_type IN ('Payment', 'Reserve') THEN amount WHEN transaction_type IN ('Recovery', 'RecoveryReserve') THEN -amount END AS DOUBLE) AS value
-             FROM ln),
+                    coalesce(h.product_code, 'unknown') AS segment, 'incurred' AS measure,
+                    CAST(CASE WHEN transaction_type = 'Reserve' THEN amount
+                              WHEN transaction_type = 'Payment' AND coalesce(does_not_erode_reserves, false) THEN amount
+                              WHEN transaction_type = 'RecoveryReserve' AND h.business_type <> 'Ceded' THEN -amount ELSE 0 END AS DOUBLE) AS value
+             FROM ln JOIN claim_headers h USING (claim_number)),
 actual AS (SELECT day, segment, measure, sum(value) AS actual FROM (SELECT * FROM counts UNION ALL SELECT * FROM written UNION ALL SELECT * FROM earned UNION ALL SELECT * FROM incurred)
            WHERE day <= DATE '2024-12-31' GROUP BY ALL),
 plan AS (SELECT CAST(day + INTERVAL 12 MONTH AS DATE) AS day, segment, measure, actual AS plan FROM actual)

@@ -70,6 +70,8 @@ class VersionedTable:
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version, then switch readers to it."""
         version = (self.current_version() or 0) + 1
+        while path_exists(self.spark, self.version_path(version)):
+            version += 1  # a run that stopped before its log entry left this folder; no reader sees it
         path = self.version_path(version)
         writer = df.write.mode("errorifexists")
         if partition_by:
