@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapidary.llm.batches import slices
+from lapidary.llm.batches import SLICE_CHARS, slices
 from lapidary.session import ensure_checkpoint_dir
 
 #: Pieces in one packing group on average, and words that a worker remembers before it starts afresh.
-GROUP_PIECES, CACHED_WORDS = 200_000, 250_000
+GROUP_PIECES, CACHED_WORDS = 200_000, 800_000
 #: A control character that makes one token by itself, and how many words are encoded in one text.
 MARK, JOINED_WORDS = "\x01", 256
 
@@ -43,7 +43,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text, without special tokens."""
-        return [ids for start, end in slices(texts) for ids in self._encode(texts[start:end])]
+        return [ids for start, end in slices(texts, 2 * SLICE_CHARS) for ids in self._encode(texts[start:end])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
