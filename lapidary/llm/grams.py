@@ -29,7 +29,7 @@ from lapidary.session import ensure_checkpoint_dir
 #: Cells of the frequency table that orders n-grams, cells of the suffix filter, and words that a worker remembers.
 FREQUENCY_CELLS, PROFILE_CELLS, CACHED_WORDS = 1 << 18, 32, 400_000
 #: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
-PARTNERS, ROUNDS = 8, 3
+PARTNERS, ROUNDS = 64, 3
 
 
 class WordHashes(dict):
@@ -248,19 +248,22 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
         found = links.count()
         groups, tested = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), tested.union(pairs)
         rows = _unconnected(rows.select("gram", "node", "place"), groups)
-        if 20 * found < pairs.count():
-            break  # what is left hardly meets its like in the largest groups
+        if not found:
+            break
 
     # then every pair that shares an n-gram, but isn't connected yet
     parts = rows.select("gram", "component").distinct()
     meet = parts.join(parts.withColumnRenamed("component", "other"), "gram").where("component < other")
     other = rows.select("gram", F.col("node").alias("other_node"), F.col("place").alias("other_place"), F.col("component").alias("other"))
-    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(_alike_in_length(percent, "other_place"))
-    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), _size("place").alias("x"), _size("other_place").alias("y"))
-    # all n-grams shared by two prefixes are counted here; past the prefix that ends first, no more than its set's rest can be shared
-    most = F.count(F.lit(1)) + F.floor(F.greatest(*(F.max(c) * percent for c in "xy")) / 100 + 1)
-    pairs = pairs.groupBy("a", "b").agg(most.alias("_most"), (F.max("x") + F.max("y")).alias("_sizes"))
-    pairs = pairs.where(F.col("_most") * (100 + percent) >= percent * F.col("_sizes")).select("a", "b")
+    # Similar sets share at least ``least`` n-grams. Past a position where fewer than ``least - spare`` can follow, the n-grams
+    # before it make up the difference only if they are more than ``spare``. Few enough follow at the ends of both prefixes.
+    x, y = _size("place"), _size("other_place")
+    least = (x + y) * percent / (100 + percent)
+    spare = F.floor(F.greatest(F.lit(0.0), least - F.greatest(x, y) * percent / 100 - 1) / 4)
+    follow = F.least(x - F.col("place").bitwiseAND(0xFFFFFFFF), y - F.col("other_place").bitwiseAND(0xFFFFFFFF))
+    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(_alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6))
+    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
     pairs = pairs.join(tested, ["a", "b"], "left_anti")
     more = _verified(pairs, nodes, docs, n, percent)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
