@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -141,8 +141,11 @@ def codec(ranks_path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
     return BytePairCodec(ranks_path, pattern)
 
 
-def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """``df`` with the binary column ``target``, made by ``convert`` from the values of ``source`` in Arrow batches."""
+def _with_binary(df: DataFrame, source: str, target: str, convert: Callable[[list], list[bytes]], end: Callable[[], None] = lambda: None) -> DataFrame:
+    """``df`` with the binary column ``target``, made by ``convert`` from the values of ``source`` in Arrow batches.
+
+    ``end`` runs after a task's last batch, to free what the next job of the worker has no use for.
+    """
     kept = [i for i, name in enumerate(df.columns) if name != target]
     names = [*(df.columns[i] for i in kept), target]
     read = df.columns.index(source)
@@ -151,6 +154,7 @@ def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
         for batch in batches:
             made = pa.array(convert(batch.column(read).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), made], names=names)
+        end()
 
     return df.mapInArrow(run, T.StructType([*(df.schema[i] for i in kept), T.StructField(target, T.BinaryType())]))
 
@@ -161,7 +165,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
     A null text gives no ids, like an empty one. An existing column ``ids`` is replaced; all others
     are kept, repeated rows too.
     """
-    return _with_binary(df, text, ids, lambda texts: codec(ranks_path, pattern).encode([t or "" for t in texts]))
+    return _with_binary(df, text, ids, lambda texts: codec(ranks_path, pattern).encode([t or "" for t in texts]), lambda: codec(ranks_path, pattern).cache.clear())
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", data: str = "decoded") -> DataFrame:

@@ -66,6 +66,7 @@ def _each(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Record
             if len(WORDS) > CACHED_WORDS:
                 WORDS.clear()
             yield batch.slice(start, end - start), [gram_hashes(text, n) for text in texts[start:end]]
+    WORDS.clear()  # the worker may serve other jobs next
 
 
 def frequencies(docs: DataFrame, n: int) -> np.ndarray:

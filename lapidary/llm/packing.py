@@ -97,6 +97,7 @@ def token_pieces(df: DataFrame, tokenizer_path: str, capacity: int = 4096, end_i
                 pa.array(data, pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names)
+        word_tokenizer(tokenizer_path).cache.clear()  # the worker may serve other jobs next
 
     return df.mapInArrow(run, T.StructType([*(df.schema[i] for i in kept), *added]))
 
