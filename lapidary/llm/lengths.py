@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapidary.llm.bytepairs import encode
+from lapidary.session import ensure_checkpoint_dir
 
 #: Lengths in one block of the suffix sums; blocks are summed first, so that no task reads all lengths.
 BLOCK = 1024
@@ -30,6 +31,8 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     all tokens after each document is cut to the limit; ``tokens_total``; and ``quantile``, the share of
     documents no longer than the limit.
     """
+    ensure_checkpoint_dir(lengths.sparkSession)
+    lengths = lengths.checkpoint()  # read twice below, and far smaller than the texts behind it
     rows = lengths.withColumns({"n_tokens": F.col("length") * F.col("n_docs"), "_block": F.floor(F.col("length") / BLOCK)})
     longer = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("_block").agg(F.sum("n_docs").alias("_docs"), F.sum("n_tokens").alias("_tokens")).select(
