@@ -6,7 +6,9 @@ so only prefixes are joined. Pairs then pass by length, by how many n-grams thei
 how many could follow (the positional filter), and by how their n-grams spread over the hash range
 (the suffix filter); the remaining ones are verified once, on the whole sets. To keep large groups
 of copies from making all pairs, each set is first verified against a few partners; the full join
-looks only at pairs not yet connected.
+looks only at pairs not yet connected. There the suffix filter is part of the join and works on whole
+groups first: cells of the hash range that hold an odd number of n-grams in every set of one group and
+an even number in every set of the other each stand for an n-gram that the sets don't share.
 
 n-grams and sets are told apart by 64-bit hashes.
 """
@@ -28,6 +30,8 @@ from lapidary.session import ensure_checkpoint_dir
 
 #: Cells of the frequency table that orders n-grams, cells of the suffix filter, and words that a worker remembers.
 FREQUENCY_CELLS, PROFILE_CELLS, CACHED_WORDS = 1 << 18, 32, 400_000
+#: 64-bit numbers that tell, for 64 cells each, whether a set has an odd number of n-grams there.
+PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
 #: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
 PARTNERS, ROUNDS = 64, 3
 
@@ -87,7 +91,7 @@ def frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Per text: id, key, ``node`` (hash of its set, null if empty), ``size``, its prefix from rare to frequent, its spread."""
+    """Per text: id, key, ``node`` (hash of its set, null if empty), ``size``, its prefix from rare to frequent, its spread, its parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _each(batches, n):
@@ -108,11 +112,20 @@ def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame
                     pa.array([len(grams) for grams in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                     pa.array(profiles, pa.binary()),
+                    *(pa.array(column) for column in parities(sets).T),
                 ],
-                names=["id", "key", "node", "size", "prefix", "profile"],
+                names=["id", "key", "node", "size", "prefix", "profile", *PARITIES],
             )
 
-    return docs.mapInArrow(run, "id long, key long, node long, size long, prefix array<long>, profile binary")
+    kinds = "id long, key long, node long, size long, prefix array<long>, profile binary"
+    return docs.mapInArrow(run, ", ".join([kinds, *(f"{c} long" for c in PARITIES)]))
+
+
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row per set, one 64-bit number per column of ``PARITIES``."""
+    cells = 64 * len(PARITIES)
+    odd = [np.bincount((grams % cells).astype(np.int64), minlength=cells) & 1 for grams in sets]
+    return np.packbits(np.array(odd, np.uint8).reshape(-1, cells), axis=1).view(np.int64)
 
 
 def node_of(grams: np.ndarray) -> int | None:
@@ -208,6 +221,26 @@ def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(rows.join(mixed, "gram"))
 
 
+def _near(differ: F.Column, sizes: F.Column, percent: int) -> F.Column:
+    """Whether sets of ``sizes`` n-grams together can be similar enough if ``differ`` n-grams lie in one of them only."""
+    return differ * (100 + percent) <= sizes * (100 - percent)
+
+
+def _groups_that_meet(rows: DataFrame, percent: int) -> DataFrame:
+    """``gram, component, other``: pairs of components with an n-gram in common whose sets there can be similar enough."""
+    bits = [f(c).alias(f"{name}_{c}") for c in PARITIES for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+    parts = rows.groupBy("gram", "component").agg(F.min(_size("place")).alias("low"), F.max(_size("place")).alias("high"), *bits)
+    others = parts.select("gram", F.col("component").alias("other"), *(F.col(c).alias(f"other_{c}") for c in parts.columns[2:]))
+
+    def only(one: str, two: str, c: str) -> F.Column:
+        return F.col(f"{one}all_{c}").bitwiseAND(F.bitwise_not(F.col(f"{two}any_{c}")))
+
+    differ = sum(F.bit_count(only("", "other_", c).bitwiseOR(only("other_", "", c))) for c in PARITIES)
+    sizes = (100 * F.col("high") >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * F.col("low"))
+    near = sizes & _near(differ, F.col("high") + F.col("other_high"), percent)
+    return parts.join(others, "gram").where((F.col("component") < F.col("other")) & near).select("gram", "component", "other")
+
+
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -219,8 +252,9 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
     ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     sets = stored(_sets(docs, n, percent, frequencies(docs, n)))
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "key")).alias("_of"), F.first("profile").alias("profile"))
-    nodes = nodes.select("node", "_of.*", "profile").checkpoint()
+    of_set = [F.first(c).alias(c) for c in ("profile", *PARITIES)]
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "key")).alias("_of"), *of_set)
+    nodes = nodes.select("node", "_of.*", "profile", *PARITIES).checkpoint()
     # a place is the size of the set and the n-gram's position in it
     grams = sets.select("node", "size", F.posexplode("prefix").alias("at", "gram")).select("gram", "node", (F.shiftleft("size", 32) + F.col("at")).alias("place"))
     kinds = "gram long, node long, place long, first_node long, first_place long"
@@ -253,16 +287,18 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
             break
 
     # then every pair that shares an n-gram, but isn't connected yet
-    parts = rows.select("gram", "component").distinct()
-    meet = parts.join(parts.withColumnRenamed("component", "other"), "gram").where("component < other")
-    other = rows.select("gram", F.col("node").alias("other_node"), F.col("place").alias("other_place"), F.col("component").alias("other"))
+    rows = stored(rows.select("gram", "node", "place", "component").join(nodes.select("node", *PARITIES), "node"))
+    meet = _groups_that_meet(rows, percent)
+    other = rows.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "place", *PARITIES)), F.col("component").alias("other"))
     # Similar sets share at least ``least`` n-grams. Past a position where fewer than ``least - spare`` can follow, the n-grams
     # before it make up the difference only if they are more than ``spare``. Few enough follow at the ends of both prefixes.
     x, y = _size("place"), _size("other_place")
     least = (x + y) * percent / (100 + percent)
     spare = F.floor(F.greatest(F.lit(0.0), least - F.greatest(x, y) * percent / 100 - 1) / 4)
     follow = F.least(x - F.col("place").bitwiseAND(0xFFFFFFFF), y - F.col("other_place").bitwiseAND(0xFFFFFFFF))
-    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(_alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6))
+    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES)
+    near = _alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6) & _near(differ, x + y, percent)
+    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(near)
     pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
     pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
     pairs = pairs.join(tested, ["a", "b"], "left_anti")
