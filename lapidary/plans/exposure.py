@@ -150,8 +150,9 @@ def policy_timeline(jobs: DataFrame) -> DataFrame:
        cancellation is dated before both the first cancellation and the
        reinstatement, the whole run takes the last cancellation's date.
     4. A run of changes right before a cancellation begins no later than it.
-    5. Versions are re-sorted by begin; each ends where the next begins, the last at
-       the period end; a cancellation has zero length.
+    5. Versions are re-sorted by begin, then by version, with the changes of rule 1 just
+       before their cancellation; each ends where the next begins, the last at the
+       period end; a cancellation has zero length.
     Runs of any length are handled (windows, not unrolled self-joins).
     """
     w = _term_window()
@@ -166,13 +167,14 @@ def policy_timeline(jobs: DataFrame) -> DataFrame:
     begin = F.when(is_cancel, F.min("eff").over(seg_w)).otherwise(F.col("eff"))  # rule 2
     v = v.withColumn("begin", begin)
     next_non_change = F.first(F.when(~is_change, F.struct("tran_type", "begin")), True).over(after)
-    prev_non_change = F.last(F.when(~is_change, F.struct("tran_type", "begin")), True).over(before)
+    prev_non_change = F.last(F.when(~is_change, F.struct("tran_type", "begin", "model_number")), True).over(before)
     v = v.withColumn("_next_nc", next_non_change).withColumn("_prev_nc", prev_non_change)
     before_cancel = is_change & (F.col("_next_nc.tran_type") == CANCEL)
     on_cancelled = is_change & (F.col("_prev_nc.tran_type") == CANCEL)
     v = v.withColumn("begin", F.when(before_cancel, F.least("begin", "_next_nc.begin")).otherwise(F.col("begin")))  # rule 4
     v = v.withColumn("begin", F.when(on_cancelled, F.least("begin", "_prev_nc.begin")).otherwise(F.col("begin")))  # rule 1
-    v = v.withColumn("_before_prev_cancel", on_cancelled)
+    v = v.withColumn("_place", F.when(on_cancelled, F.col("_prev_nc.model_number")).otherwise(F.col("model_number")))
+    v = v.withColumn("_not_moved", F.when(on_cancelled, 0).otherwise(1))
     # rule 3: the non-change history of the term, two steps back
     nc = v.filter(~is_change)
     ncw = Window.partitionBy(*TERM).orderBy("model_number", "job_id")
@@ -189,7 +191,7 @@ def policy_timeline(jobs: DataFrame) -> DataFrame:
     pulled = j.groupBy("job_id").agg(F.min("_hit").alias("_pull"))
     v = v.join(pulled, "job_id", "left").withColumn("begin", F.least("begin", F.coalesce("_pull", "begin")))
     # rule 5
-    order = Window.partitionBy(*TERM).orderBy("begin", F.when(is_cancel, 1).otherwise(0), "model_number", "job_id")
+    order = Window.partitionBy(*TERM).orderBy("begin", "_place", "_not_moved", "model_number", "job_id")
     end = F.when(is_cancel, F.col("begin")).otherwise(F.coalesce(F.lead("begin").over(order), F.col("period_end")))
     return v.select("job_id", "policy_number", "account_number", "term_number", "model_number", "tran_type", "eff", "close",
                     "begin", end.alias("end"), F.row_number().over(order).alias("timeline_order"))
@@ -198,39 +200,49 @@ def policy_timeline(jobs: DataFrame) -> DataFrame:
 def risk_exposure(jobs: DataFrame, slices: DataFrame) -> DataFrame:
     """Signed earned and written days per insured item and version, with a running total.
 
-    Per policy term and item (``fixed_id``), over the term's bound versions in order:
-
-    * the item is *active* in a version when it has a slice in effect at the version's
-      date and that slice is not inactive; a version that drops the item, a
-      deactivation and a cancellation make it inactive; a reinstatement or a
-      reactivation makes it active again;
-    * the earned interval runs from the version's start (``eff`` for the first
-      version, reinstatements and cancellations, else ``close_beg``) to the next
-      version's start, else the period end, capped at the period end; an
-      out-of-sequence version cuts earlier ends back as in the transaction exposure;
-    * the multiplier is -1 for a cancellation or an inactive item, else +1, and
-      earned days are length times multiplier;
-    * written days are the days from the version's date to the period end, added
-      when the item becomes active and removed when it becomes inactive;
-    * the running total accumulates earned days in version order.
+    Per policy term and item (``fixed_id``), over the term's bound versions in order,
+    an item is *active* in a version when the policy is not cancelled and the item has a
+    slice in effect at the version's date that is not inactive. A version then
+
+    * adds days (multiplier 1) while the item is active: over the version's interval on
+      the calendar-year clock, or from its effective date when it made the item active;
+    * takes days back (-1) when it drops or deactivates the item: from its effective date
+      to the day it was processed, as earlier versions earned until then; a cancellation
+      takes back its own interval. Nothing is taken back from before the item was active;
+    * has no days (0) when the item neither is nor was active.
+
+    Written days are those from the version's begin to the period end, added when the item
+    becomes active and removed when it stops being so; a repeated cancellation removes the
+    further days it takes back. The running total accumulates earned days in version order.
     """
-    tx = transaction_exposure(jobs).select("job_id", *TERM, "model_number", "tran_type", "cy_begin", "cy_end", "period_end", "out_of_sequence")
+    tx = transaction_exposure(jobs).select("job_id", *TERM, "model_number", "tran_type", "cy_begin", "cy_end", "period_end")
     versions = bound_versions(jobs)
+    tx = tx.join(versions.select("job_id", F.to_date("trans_eff_date").alias("_eff")), "job_id")
     items = effective_items(versions, slices).select("job_id", "fixed_id", "is_inactive")
     item_ids = tx.join(items.select("job_id", "fixed_id"), "job_id").select(*TERM, "fixed_id").distinct()
     grid = tx.join(item_ids, TERM).join(items, ["job_id", "fixed_id"], "left")
-    is_cancel = F.col("tran_type") == CANCEL
-    active = F.when(is_cancel, False).otherwise(F.coalesce(F.col("is_inactive") == 0, F.lit(False)))
     w = Window.partitionBy(*TERM, "fixed_id").orderBy("model_number", "job_id")
-    g = grid.withColumn("is_active", active).withColumn("_was_active", F.coalesce(F.lag(active).over(w), F.lit(False)))
-    g = g.withColumn("multiplier", F.when(is_cancel | ~F.col("is_active"), F.lit(-1)).otherwise(F.lit(1)))
+    so_far, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    status = F.last(F.when(F.col("tran_type").isin(CANCEL, REINSTATE), F.col("tran_type")), True).over(so_far)
+    g = grid.withColumn("_cancelled", F.coalesce(status == CANCEL, F.lit(False)))
+    g = g.withColumn("is_active", ~F.col("_cancelled") & F.coalesce(F.col("is_inactive") == 0, F.lit(False)))
+    # whether the item was active in the version before, and when the policy was last in force
+    g = g.withColumn("_was_active", F.coalesce(F.lag("is_active").over(w), F.lit(False)))
+    g = g.withColumn("_held", F.coalesce(F.last(F.when(~F.col("_cancelled"), F.col("is_active")), True).over(before), F.lit(False)))
+    is_cancel, active, was_active = F.col("tran_type") == CANCEL, F.col("is_active"), F.col("_was_active")
+    effective = F.least("_eff", "cy_begin")
+    g = g.withColumn("_since", F.last(F.when(active & ~was_active, effective), True).over(so_far))
+    takes_back = (is_cancel & F.col("_held")) | (~is_cancel & ~active & was_active)
+    g = g.withColumn("multiplier", F.when(active, 1).when(takes_back, -1).otherwise(0))
+    begin = F.when(active & ~was_active, effective).when(takes_back & is_cancel, F.greatest("cy_begin", "_since"))
+    begin = begin.when(takes_back, F.greatest(effective, "_since")).otherwise(F.col("cy_begin"))
+    end = F.when(active | (takes_back & is_cancel), F.col("cy_end")).otherwise(F.col("cy_begin"))
+    g = g.withColumn("_begin", begin).withColumn("cy_end", F.greatest("_begin", end)).drop("cy_begin").withColumnRenamed("_begin", "cy_begin")
     g = g.withColumn("earned_days", F.datediff("cy_end", "cy_begin") * F.col("multiplier"))
     remaining = F.greatest(F.lit(0), F.datediff("period_end", "cy_begin"))
-    g = g.withColumn(
-        "written_days",
-        F.when(F.col("is_active") & ~F.col("_was_active"), remaining).when(~F.col("is_active") & F.col("_was_active"), -remaining).otherwise(F.lit(0)),
-    )
-    g = g.withColumn("running_earned_days", F.sum("earned_days").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    written = F.when(active & ~was_active, remaining).when(~active & was_active, -remaining)
+    g = g.withColumn("written_days", written.when(takes_back, F.col("earned_days")).otherwise(F.lit(0)))
+    g = g.withColumn("running_earned_days", F.sum("earned_days").over(so_far))
     return g.select("job_id", *TERM, "fixed_id", "model_number", "tran_type", "is_active", "cy_begin", "cy_end", "multiplier",
                     "earned_days", "written_days", "running_earned_days")
 

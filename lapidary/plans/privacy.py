@@ -73,17 +73,28 @@ def _without_subjects(table: DataFrame, reqs: DataFrame, shapes: list[tuple]) ->
 
 
 def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame, as_of: str, root: str) -> DataFrame:
-    """Erase due subjects from every named table and its older versions, verify, mark requests done."""
+    """Erase due subjects from every named table and its older versions, verify, mark requests done.
+
+    Fails, before anything is marked, when a due request names a table that isn't given, or when a
+    version that an earlier run left in ``root`` still holds a subject: only its owner may remove it.
+    """
     due = due_requests(requests, as_of).cache()
     shapes_by_table: dict[str, list[tuple]] = {}
     for t, pk1, pk2 in due.select("table_name", "primary_key01", "primary_key02").distinct().collect():
         shapes_by_table.setdefault(t, []).append((pk1, pk2))
+    unknown = sorted(str(t) for t in shapes_by_table if t not in tables)
+    if unknown:
+        raise ValueError(f"purge requests name unknown tables: {', '.join(unknown)}")
+
     def purge_table(name: str, df: DataFrame) -> DataFrame:
         shapes = shapes_by_table[name]
         store = VersionedTable(spark, f"{root}/{name}")
+        reqs = due.filter(F.col("table_name") == name)
+        for version in store.versions():
+            if path_exists(spark, store.version_path(version)) and _match_counts(store.read(version), reqs, shapes, "n").limit(1).count():
+                raise RuntimeError(f"version {version} of {name}, written by an earlier run, still holds purged subjects; remove it first")
         store.commit(df)
         before = store.read()
-        reqs = due.filter(F.col("table_name") == name)
         removed = _match_counts(before, reqs, shapes, "rows_removed")
         old = store.current_version()
         store.commit(_without_subjects(before, reqs, shapes))

@@ -15,7 +15,7 @@ nb AS (
   SELECT *,
          first_value(CASE WHEN tran_type <> 'PolicyChange' THEN {'t': tran_type, 'b': b2} END IGNORE NULLS)
            OVER (PARTITION BY policy_number, term_number ORDER BY model_number, job_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_nc,
-         last_value(CASE WHEN tran_type <> 'PolicyChange' THEN {'t': tran_type, 'b': b2} END IGNORE NULLS)
+         last_value(CASE WHEN tran_type <> 'PolicyChange' THEN {'t': tran_type, 'b': b2, 'm': model_number} END IGNORE NULLS)
            OVER (PARTITION BY policy_number, term_number ORDER BY model_number, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_nc
   FROM r2),
 r14 AS (
@@ -41,4 +41,6 @@ SELECT job_id, policy_number, account_number, term_number, model_number, tran_ty
        CASE WHEN tran_type = 'Cancellation' THEN "begin" ELSE coalesce(lead("begin") OVER o, period_end) END AS "end",
        CAST(row_number() OVER o AS INTEGER) AS timeline_order
 FROM fin
-WINDOW o AS (PARTITION BY policy_number, term_number ORDER BY "begin", CASE WHEN tran_type = 'Cancellation' THEN 1 ELSE 0 END, model_number, job_id)
+WINDOW o AS (PARTITION BY policy_number, term_number ORDER BY "begin",
+             CASE WHEN tran_type = 'PolicyChange' AND prev_nc.t = 'Cancellation' THEN prev_nc.m ELSE model_number END,
+             CASE WHEN tran_type = 'PolicyChange' AND prev_nc.t = 'Cancellation' THEN 0 ELSE 1 END, model_number, job_id)

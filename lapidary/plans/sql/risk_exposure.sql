@@ -48,7 +48,7 @@ h AS (
          greatest(least(py_begin0, period_end), least(py_end0, period_end)) AS py_end,
          CASE WHEN tran_type = 'Cancellation' THEN -1 ELSE 1 END AS multiplier
   FROM g),
-tx AS (SELECT job_id, policy_number, term_number, model_number, tran_type, product_code, period_start, period_end,
+tx AS (SELECT eff, job_id, policy_number, term_number, model_number, tran_type, product_code, period_start, period_end,
        cy_begin, cy_end, py_begin, py_end, CAST(multiplier AS INTEGER) AS multiplier,
        CAST(date_diff('day', cy_begin, cy_end) * multiplier AS INTEGER) AS cy_days, CAST(date_diff('day', py_begin, py_end) AS INTEGER) AS py_days,
        out_of_sequence,
@@ -62,12 +62,25 @@ sl AS (SELECT s.branch_id AS job_id, s.fixed_id, s.slice_id, s.is_inactive, coal
        QUALIFY row_number() OVER (PARTITION BY s.branch_id, s.fixed_id ORDER BY s_start DESC, s.slice_id DESC) = 1),
 ids AS (SELECT DISTINCT tx.policy_number, tx.term_number, sl.fixed_id FROM tx JOIN sl USING (job_id)),
 grid AS (SELECT tx.* EXCLUDE (is_active), ids.fixed_id, sl.is_inactive FROM tx JOIN ids USING (policy_number, term_number) LEFT JOIN sl ON sl.job_id = tx.job_id AND sl.fixed_id = ids.fixed_id),
-act AS (SELECT *, CASE WHEN tran_type = 'Cancellation' THEN false ELSE coalesce(is_inactive = 0, false) END AS is_active FROM grid),
+st AS (SELECT *, coalesce(last_value(CASE WHEN tran_type IN ('Cancellation', 'Reinstatement') THEN tran_type END IGNORE NULLS) OVER so_far = 'Cancellation', false) AS cancelled
+       FROM grid WINDOW so_far AS (PARTITION BY policy_number, term_number, fixed_id ORDER BY model_number, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+act AS (SELECT *, NOT cancelled AND coalesce(is_inactive = 0, false) AS is_active, least(eff, cy_begin) AS effective FROM st),
 p AS (SELECT *, coalesce(lag(is_active) OVER (PARTITION BY policy_number, term_number, fixed_id ORDER BY model_number, job_id), false) AS was_active,
-             CASE WHEN tran_type = 'Cancellation' OR NOT is_active THEN -1 ELSE 1 END AS mult FROM act),
-q AS (SELECT *, date_diff('day', cy_begin, cy_end) * mult AS earned_days, greatest(0, date_diff('day', cy_begin, period_end)) AS remaining FROM p)
+             coalesce(last_value(CASE WHEN NOT cancelled THEN is_active END IGNORE NULLS) OVER (PARTITION BY policy_number, term_number, fixed_id
+               ORDER BY model_number, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS held
+      FROM act),
+k AS (SELECT *, CASE WHEN is_active AND NOT was_active THEN 'starts' WHEN is_active THEN 'goes on' WHEN tran_type = 'Cancellation' AND held THEN 'cancelled'
+                     WHEN tran_type <> 'Cancellation' AND was_active THEN 'dropped' ELSE 'none' END AS kind FROM p),
+since AS (SELECT *, last_value(CASE WHEN kind = 'starts' THEN effective END IGNORE NULLS) OVER (PARTITION BY policy_number, term_number, fixed_id
+            ORDER BY model_number, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS since FROM k),
+b1 AS (SELECT * EXCLUDE (cy_begin, cy_end), cy_begin AS tx_begin, cy_end AS tx_end,
+              CASE kind WHEN 'starts' THEN effective WHEN 'cancelled' THEN greatest(cy_begin, since) WHEN 'dropped' THEN greatest(effective, since) ELSE cy_begin END AS cy_begin
+       FROM since),
+b2 AS (SELECT *, greatest(cy_begin, CASE WHEN kind IN ('dropped', 'none') THEN tx_begin ELSE tx_end END) AS cy_end,
+              CASE WHEN is_active THEN 1 WHEN kind = 'none' THEN 0 ELSE -1 END AS mult FROM b1),
+q AS (SELECT *, date_diff('day', cy_begin, cy_end) * mult AS earned_days, greatest(0, date_diff('day', cy_begin, period_end)) AS remaining FROM b2)
 SELECT job_id, policy_number, term_number, fixed_id, model_number, tran_type, is_active, cy_begin, cy_end, CAST(mult AS INTEGER) AS multiplier,
        CAST(earned_days AS INTEGER) AS earned_days,
-       CAST(CASE WHEN is_active AND NOT was_active THEN remaining WHEN NOT is_active AND was_active THEN -remaining ELSE 0 END AS INTEGER) AS written_days,
+       CAST(CASE WHEN kind = 'starts' THEN remaining WHEN was_active AND NOT is_active THEN -remaining WHEN kind = 'cancelled' THEN earned_days ELSE 0 END AS INTEGER) AS written_days,
        CAST(sum(earned_days) OVER (PARTITION BY policy_number, term_number, fixed_id ORDER BY model_number, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_earned_days
 FROM q

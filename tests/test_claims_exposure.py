@@ -148,6 +148,34 @@ def test_policy_timeline_rules(spark):
     assert t[4].begin == t[4].end and t[1].end <= dt.date(2024, 4, 1)
 
 
+def test_reinstatement_on_the_day_of_its_cancellation_keeps_cover(spark):
+    rows = [
+        job(1, "Submission", 1, ts(2024, 1, 1), ts(2024, 1, 1)),
+        job(2, "Cancellation", 2, ts(2024, 5, 1), ts(2024, 5, 1)),
+        job(3, "Reinstatement", 3, ts(2024, 5, 1), ts(2024, 5, 2)),
+    ]
+    t = {r.job_id: r for r in exposure.policy_timeline(spark.createDataFrame(rows, JOB_SCHEMA)).collect()}
+    assert (t[3].begin, t[3].end, t[3].timeline_order) == (dt.date(2024, 5, 1), dt.date(2025, 1, 1), 3)
+
+
+def test_item_days_when_added_dropped_reactivated_and_cancelled(spark):
+    day = lambda n: ts(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [
+        job(1, "Submission", 1, day(0), day(0)),
+        job(2, "PolicyChange", 2, day(100), day(110)),  # processed ten days late
+        job(3, "PolicyChange", 3, day(200), day(200)),
+        job(4, "Cancellation", 4, day(300), day(305)),
+    ]
+    held = {"kept": [1, 2, 3, 4], "dropped": [1], "added": [2, 3, 4], "back": [1, 3, 4]}
+    slices = [(10 * i + n, version, n, 0, None, None) for n, versions in enumerate(held.values()) for i, version in enumerate(versions)]
+    slices = spark.createDataFrame(slices, "slice_id long, branch_id long, fixed_id long, is_inactive int, effective_date timestamp_ntz, expiration_date timestamp_ntz")
+    out = exposure.risk_exposure(spark.createDataFrame(rows, JOB_SCHEMA), slices).collect()
+    total = {name: sum(r.earned_days for r in out if r.fixed_id == n) for n, name in enumerate(held)}
+    assert total == {"kept": 300, "dropped": 100, "added": 200, "back": 200}
+    written = {name: sum(r.written_days for r in out if r.fixed_id == n) for n, name in enumerate(held)}
+    assert written == total
+
+
 def test_development_factors_against_python(spark, sf001):
     import collections
 

@@ -95,6 +95,20 @@ def test_purge_removes_subjects_everywhere(spark):
     assert (marked[1].purge_flag, marked[1].requester_email, marked[3].requester_email) == ("DONE", "", "req@example.com")
 
 
+def test_purge_fails_on_unknown_tables_and_on_versions_of_earlier_runs(spark):
+    accounts = spark.createDataFrame([(1, "a@x"), (2, "b@x")], "account_id long, email string")
+    # made up for the test: one due request each for a stored and for an unknown table
+    known = (1, "r", "account_changes", "account_id", "1", None, None, "Y", "2024-01-01", "req@example.com")
+    unknown = (2, "r", "elsewhere", "id", "1", None, None, "Y", "2024-01-01", "req@example.com")
+    root = scratch("purge")
+    with pytest.raises(ValueError, match="elsewhere"):
+        privacy.purge_subjects(spark, {"account_changes": accounts}, spark.createDataFrame([known, unknown], REQUEST_SCHEMA), "2024-12-31", root)
+    VersionedTable(spark, f"{root}/account_changes").commit(accounts)
+    with pytest.raises(RuntimeError, match="version 1"):
+        privacy.purge_subjects(spark, {"account_changes": accounts}, spark.createDataFrame([known], REQUEST_SCHEMA), "2024-12-31", root)
+    assert not path_exists(spark, f"{root}/purge_requests")
+
+
 def test_pseudonyms_are_consistent(spark):
     # made up for the test: personal values in mixed case and a null
     rows = [(1, "Renée", "Smith", "R@X.COM", "Austin"), (2, "renée", "SMITH", "r@x.com", None), (3, "Bob", None, None, "Austin")]
