@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lapidary.llm.batches import slices
 from lapidary.llm.components import components
-from lapidary.llm.joins import if_small, stored
+from lapidary.llm.joins import if_small, release_finished, stored
 from lapidary.session import ensure_checkpoint_dir
 
 #: Cells of the frequency table that orders n-grams, cells of the suffix filter, and words that a worker remembers.
@@ -260,6 +260,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
     kinds = "gram long, node long, place long, first_node long, first_place long"
     shared = grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_runs, kinds)
     shared = stored(shared)
+    release_finished(df.sparkSession)
 
     # a few partners per set: of the first nodes of its n-grams, those that it meets most often
     met = shared.where("node <> first_node").where(_alike_in_length(percent, "first_place")).groupBy("node", "first_node").agg(
@@ -269,6 +270,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
     first = met.agg(F.max(F.struct("n", "first_node")).alias("_best")).select(F.col("_best.first_node").alias("a"), "b").checkpoint()  # "a" is the smaller one
     links = _verified(first, nodes, docs, n, percent).checkpoint()
     groups = components(links)
+    release_finished(df.sparkSession)
 
     # sets outside the largest group that they meet are compared with a few of its members, chosen by hash
     rows, tested = _unconnected(shared.select("gram", "node", "place"), groups), first
@@ -283,6 +285,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
         found = links.count()
         groups, tested = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), tested.union(pairs)
         rows = _unconnected(rows.select("gram", "node", "place"), groups)
+        release_finished(df.sparkSession)
         if not found:
             break
 
@@ -302,7 +305,8 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
     pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
     pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
     pairs = pairs.join(tested, ["a", "b"], "left_anti")
-    more = _verified(pairs, nodes, docs, n, percent)
+    more = _verified(pairs, nodes, docs, n, percent).checkpoint()
+    release_finished(df.sparkSession)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     rows = sets.select("id", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary.session import work_dir
@@ -21,3 +21,12 @@ def stored(frame: DataFrame) -> DataFrame:
     path = work_dir(frame.sparkSession, "rows")
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of finished steps.
+
+    It does so when the objects behind them are garbage-collected. The driver's heap fills slowly in a
+    job of many small steps, so that executors' disks would hold the files of all steps until the end.
+    """
+    spark.sparkContext._jvm.System.gc()
