@@ -25,7 +25,7 @@ UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "if
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and words in classes, ids and roles that mark what surrounds an article.
-AROUND = {"nav", "aside", "footer", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
+AROUND = {"nav", "aside", "footer", "menu", "dialog", "button", "select", "textarea", "fieldset"}
 AROUND_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored banner promo cookie cookies consent gdpr notice notices alert popup modal overlay "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar widget widgets header masthead footer toolbar topbar "
@@ -36,6 +36,8 @@ ENDS_BEFORE = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"d
                "tr": {"tr", "td", "th", "p"}, "option": {"option"}}
 #: Share of a page's text that a container without a telling tag must hold, and share of a host's votes that a path needs.
 MOST_TEXT, FAIR_SHARE = 0.95, 0.1
+#: Text that a wrapped element needs to be shown after all, as a share of the text outside wrappers.
+SHOWN_FROM = {"main": 0, "article": 0.25}
 #: Hosts up to which their winning paths are sent to all executors instead of being joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
@@ -45,16 +47,20 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "hidden", "chars")
+    """``wrap`` is the nearest element, itself included, that a class word or a form marks as surroundings."""
+
+    __slots__ = ("tag", "parent", "path", "hidden", "wrap", "chars")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(attributes)} if "=" in attributes else {}
-        words = {w.lower() for value in named.values() for w in WORD.findall(value)}
+        words = {w.lower() for value in named.values() for w in WORD.findall(value)} & AROUND_WORDS
         classes = sorted({re.sub(r"\d+", "", c) for c in named.get("class", "").split()} - {""})
         self.tag, self.parent, self.chars = "main" if named.get("role") == "main" else tag, parent, 0
         self.path = f"{parent.path if parent else ''}/{'.'.join([tag, *classes])}"
-        around = tag in AROUND or tag == "header" and not self.within("article") or tag not in {"html", "body", "article", "main"} and words & AROUND_WORDS
-        self.hidden = bool(parent and parent.hidden or tag in UNSEEN or around)
+        if (tag == "header" or "header" in words) and self.within("article"):  # the headline
+            words = set() if tag == "header" else words - {"header"}
+        self.hidden = bool(parent and parent.hidden or tag in UNSEEN or tag in AROUND or tag == "header" and not self.within("article"))
+        self.wrap = self if tag == "form" or words and self.tag not in {"html", "body", "article", "main"} else parent and parent.wrap
 
     def within(self, tag: str) -> bool:
         at = self.parent
@@ -74,7 +80,7 @@ def blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if text:
             found.append((at, text))
             holder = at
-            while holder:
+            while holder and holder.wrap is at.wrap:
                 holder.chars += len(text)
                 holder = holder.parent
 
@@ -113,7 +119,32 @@ def blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             close = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, position)
             position, at = close.end() if close else end, at.parent
     end_block()
-    return elements, found
+    shown = {None, *wraps_to_show(elements)}
+    for wrap, chars in [(w, w.chars) for w in shown if w]:
+        holder = wrap.parent
+        while holder:
+            holder.chars += chars
+            holder = holder.parent
+    for e in elements:
+        if e.wrap not in shown:
+            e.chars = 0
+    return elements, [(holder, text) for holder, text in found if holder.wrap in shown]
+
+
+def wraps_to_show(elements: list[Element]) -> list[Element]:
+    """Wrappers that hold the article itself, like a page-wide form or ``<div class="no-sidebar">``.
+
+    They are those around the fullest wrapped element that has more text than all that stands outside
+    wrappers; a ``main`` or ``article`` needs less, but more than any that is visible already.
+    """
+    outside = elements[0].chars
+    told = max((e.chars for e in elements if e.tag in SHOWN_FROM and not e.wrap), default=0)
+    wrapped = [e for e in elements if e.wrap and e.chars and (e.chars > outside or e.tag in SHOWN_FROM and e.chars > max(told, SHOWN_FROM[e.tag] * outside))]
+    wraps, at = [], max(wrapped, key=lambda e: (e.tag == "main", e.chars), default=None)
+    while at and at.wrap:
+        wraps.append(at.wrap)
+        at = at.wrap.parent
+    return wraps
 
 
 def article_of(elements: list[Element]) -> Element:

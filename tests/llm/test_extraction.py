@@ -15,6 +15,23 @@ def test_article_without_its_surroundings():
     assert extraction.main_text(PAGE) == "One & only title\nA bold line.\nNext <b> paragraph 3 < 4\nx\ny"
 
 
+def test_wrappers_named_like_surroundings_are_shown():
+    story = "<h1>Head</h1><p>" + "Prose of the story. " * 9 + "</p>"
+    wanted = "Head\n" + ("Prose of the story. " * 9).strip()
+    aside = '<div class="sidebar"><p>Other things</p></div><div id="comments"><div class="comment"><p>First!</p></div></div>'
+    for start, end in (('<div class="content-sidebar-wrap">', "</div>"), ('<form id="aspnetForm"><div class="no-sidebar">', "</div></form>")):
+        assert extraction.main_text(f"<body>{start}<article>{story}</article>{aside}{end}</body>") == wanted
+        assert extraction.main_text(f"<body>{start}<div>{story}</div>{aside}{end}</body>") == wanted
+        assert extraction.main_text(f"<body><p>{'Plain text. ' * 20}</p>{start}<article>{story}</article>{aside}{end}</body>") == wanted
+    teaser = '<div class="related"><article>Read this too</article></div>'
+    assert extraction.main_text(f"<body><div>{story}</div>{teaser}</body>") == wanted
+
+
+def test_headline_in_a_header_of_the_article():
+    for tag in ("header", "div"):
+        assert extraction.main_text(f'<article><{tag} class="entry-header"><h1>Head</h1></{tag}><p>Prose.</p></article>') == "Head\nProse."
+
+
 def test_odd_pages():
     assert extraction.main_text("") == "" and extraction.main_text("<p") == "" and extraction.main_text("<script>x") == ""
     assert extraction.main_text("just text") == "just text"
