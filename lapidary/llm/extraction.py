@@ -3,7 +3,7 @@
 Each page scores its containers and votes for one path of generalised tags and classes. Spark
 counts the votes per host; paths with a fair share of them win. Pages are then extracted from the
 container on a winning path, so that a page whose own structure misleads follows its siblings. A
-page without such a container keeps its own choice.
+page whose own choice is on a winning path, or that has no fitting container there, keeps its own choice.
 """
 
 from __future__ import annotations
@@ -157,16 +157,27 @@ def article_of(elements: list[Element]) -> Element:
     return containers[-1] if elements[0].chars else elements[0]
 
 
+def agreed(elements: list[Element], own: Element, paths: list[str]) -> Element:
+    """The page's own choice if it lies on one of ``paths``, else the fullest container on the first path that fits the page.
+
+    Pages of another template can have a date or byline on such a path. So a container must hold as much
+    text as an ``article`` or ``main`` chosen by the page itself, and without classes half of the page's text.
+    """
+    if own.path in paths:
+        return own
+    for path in paths:
+        best = max((e for e in elements if e.path == path and e.chars), key=lambda e: e.chars, default=None)
+        if best:
+            least = own.chars if own.tag in SHOWN_FROM else 0 if "." in path.rpartition("/")[2] else elements[0].chars / 2
+            if best.chars >= least:
+                return best
+    return own
+
+
 def main_text(html: str, paths: list[str] = ()) -> str:
-    """Text of the article, a line for each block; the first of ``paths`` that the page fills tells where it is."""
+    """Text of the article, a line for each block; ``paths`` are those on which the host's pages have it, best first."""
     elements, found = blocks(html)
-    chosen = None
-    for path in paths:
-        same = [e for e in elements if e.path == path and e.chars]
-        if same:
-            chosen = max(same, key=lambda e: e.chars)
-            break
-    chosen = chosen or article_of(elements)
+    chosen = agreed(elements, article_of(elements), paths)
 
     def inside(e: Element | None) -> bool:
         while e and e is not chosen:

@@ -42,6 +42,17 @@ def test_odd_pages():
     assert extraction.main_text(f"<article><p>{long_text}</article>") == long_text.strip()
 
 
+def test_paths_of_another_template_do_not_replace_the_article():
+    story = "Prose of the story. " * 9
+    page = f"<html><body><div>3 May</div><article><p>{story}</article></body></html>"
+    assert extraction.main_text(page, ["//html/body/div"]) == story.strip()
+    assert extraction.main_text(page, ["//html/body/div", "//html/body/article"]) == story.strip()
+    plain = f"<html><body><div>3 May</div><section><p>{story}</section></body></html>"
+    assert story.strip() in extraction.main_text(plain, ["//html/body/div"])
+    teaser = f'<html><body><article>Read this too</article><div class="story"><p>{story}</div></body></html>'
+    assert extraction.main_text(teaser, ["//html/body/div.story"]) == story.strip()
+
+
 def test_host_votes_guide_a_misleading_page(spark):
     usual = '<body><div class="story-{}"><h1>Head</h1><p>Some prose of page {}.</p></div><div class="ad">x</div></body>'
     odd = '<body><div class="story-9"><p>Short.</p></div><div class="box"><p>{}</p></div></body>'.format("Long text that only this page has. " * 9)
