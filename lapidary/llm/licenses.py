@@ -9,7 +9,9 @@ the diagonals on which they match; words are then aligned only near these diagon
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -75,6 +77,38 @@ def align(words: list[str], template: list[str], low: int, high: int) -> tuple[i
     return best
 
 
+def bands(diagonals: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """Lowest and highest diagonal of each band to align for a template of ``length`` words.
+
+    Long templates share common phrases with any text, so there a diagonal needs hits for a twentieth of
+    the words nearby. Bands are bounded: in a list of notices, each band has a few of them.
+    """
+    if len(diagonals) < length // 20:
+        return
+    if length >= 40:
+        diagonals = [d for d in diagonals if bisect(diagonals, d + BAND) - bisect(diagonals, d - BAND - 1) >= length // 20]
+    reach, group = BAND + length // 100, []
+    for d in diagonals:
+        if group and (d - group[-1] > reach or d - group[0] > 4 * reach):
+            yield group[0] - BAND, group[-1] + BAND
+            group = []
+        group.append(d)
+    if group:
+        yield group[0] - BAND, group[-1] + BAND
+
+
+def occurrences(words: list[str], template: list[str], low: int, high: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """Every match of ``least`` words in a band: the best one, then those in the words left and right of it."""
+    parts = [(max(0, low), min(len(words), high + len(template)))]
+    while parts:
+        start, end = parts.pop()
+        if end - start >= least:
+            count, first, last = align(words[start:end], template, low - start, high - start)
+            if count >= least:
+                yield count, start + first, start + last
+                parts += [(start, start + first), (start + last + 1, end)]
+
+
 class NoticeFinder:
     """Finds the notices of a set of templates in a text."""
 
@@ -90,27 +124,28 @@ class NoticeFinder:
         """Matches that cover at least ``least`` of a template; of overlapping ones the fullest, then the longest stays."""
         places = [(m.start(), m.end()) for m in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in places]
-        diagonals: dict[str, list[tuple[int, int]]] = {}
+        diagonals: dict[str, list[int]] = {}
         for i in (i for i, word in enumerate(words[: len(words) - RUN + 1 if len(words) >= RUN else 0]) if word in self.starts):
             for name, at in self.index.get(xxhash.xxh3_64_intdigest(" ".join(words[i : i + RUN])), ()):
-                diagonals.setdefault(name, []).append((i - at, i))
+                diagonals.setdefault(name, []).append(i - at)
         found = []
         for name, hits in diagonals.items():
-            template, group = self.templates[name], []
-            for diagonal, _ in [*sorted(hits), (len(words) + 2 * BAND + max(d for d, _ in hits), 0)]:
-                if group and diagonal - group[-1] > BAND:
-                    low, high = group[0] - BAND, group[-1] + BAND
-                    from_word, to_word = max(0, low), min(len(words), high + len(template))
-                    count, first, last = align(words[from_word:to_word], template, low - from_word, high - from_word)
-                    if count >= self.least * len(template):
-                        found.append({"license": name, "coverage": count / len(template), "start": places[from_word + first][0], "end": places[from_word + last][1], "_words": count})
-                    group = []
-                group.append(diagonal)
-        kept: list[dict] = []
+            template = self.templates[name]
+            for low, high in bands(sorted(hits), len(template)):
+                for count, first, last in occurrences(words, template, low, high, self.least * len(template)):
+                    found.append({"license": name, "coverage": count / len(template), "start": places[first][0], "end": places[last][1], "_words": count})
+        kept: list[dict] = []  # by start
         for match in sorted(found, key=lambda m: (-m["coverage"], -m.pop("_words"), m["start"], m["license"])):
-            if all(match["end"] <= k["start"] or k["end"] <= match["start"] for k in kept):
-                kept.append(match)
-        return sorted(kept, key=lambda m: m["start"])
+            at = bisect(kept, match["start"], key=lambda m: m["start"])
+            if (not at or kept[at - 1]["end"] <= match["start"]) and (at == len(kept) or match["end"] <= kept[at]["start"]):
+                kept.insert(at, match)
+        return kept
+
+
+@lru_cache(maxsize=4)
+def finder_of(templates: tuple[tuple[str, str], ...], least: float) -> NoticeFinder:
+    """One finder for all tasks of a worker."""
+    return NoticeFinder(dict(templates), least)
 
 
 def find_licenses(df: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.8, text: str = "text") -> DataFrame:
@@ -122,10 +157,10 @@ def find_licenses(df: DataFrame, templates: Mapping[str, str] = NOTICES, least:
     kept = [i for i, c in enumerate(df.columns) if c not in {text, "licenses"}]
     read, names = df.columns.index(text), [*(df.columns[i] for i in kept), "licenses"]
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
-    notices = dict(templates)
+    notices = tuple(templates.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = NoticeFinder(notices, least)
+        finder = finder_of(notices, least)
         for batch in batches:
             texts = batch.column(read).to_pylist()
             for start, end in slices(texts):

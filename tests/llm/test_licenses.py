@@ -6,7 +6,7 @@ from lapidary.llm import licenses
 
 
 def found(text: str) -> list[tuple]:
-    return [(m["license"], round(m["coverage"], 2), text[m["start"] : m["end"]]) for m in licenses.NoticeFinder(licenses.NOTICES, 0.8).find(text)]
+    return [(m["license"], round(m["coverage"], 2), text[m["start"] : m["end"]]) for m in licenses.finder_of(tuple(licenses.NOTICES.items()), 0.8).find(text)]
 
 
 def test_notices_and_their_spans():
@@ -24,6 +24,13 @@ def test_long_notice_with_edits():
     assert name == "MIT-permission" and 0.9 < coverage < 1 and span.startswith("Permission") and span.endswith("conditions")
 
 
+def test_every_notice_of_a_list():
+    for n in (3, 2000):
+        credits = "".join(f"Photo {i}. Licensed under CC BY 4.0.\n" for i in range(n))
+        assert found(credits) == [("CC-BY-4.0", 1.0, "Licensed under CC BY 4.0")] * n
+    assert found("Released under the MIT License.\n" * 50) == [("MIT", 1.0, "Released under the MIT License")] * 50
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     import random
 
