@@ -12,6 +12,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from importlib import resources
 
 import pyarrow as pa
 import xxhash
@@ -38,7 +39,76 @@ NOTICES = {
     "BSD-redistribution": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     ),
+    "BSD-3-Clause-endorsement": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission."
+    ),
+    "Apache-2.0-header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ),
+    "MPL-2.0-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "EPL-2.0-header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+        "https://www.eclipse.org/legal/epl-2.0/"
+    ),
+    "CC0-1.0-header": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the "
+        "public domain worldwide. This software is distributed without any warranty."
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies."
+    ),
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."
+    ),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions:"
+    ),
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare "
+        "derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:"
+    ),
+    # the start of the full text, which is close to that of the GPL but for its preamble and section 13
+    "AGPL-3.0-text": (
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy "
+        "and distribute verbatim copies of this license document, but changing it is not allowed. Preamble The GNU Affero General Public License is a "
+        "free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of "
+        "network server software."
+    ),
 }
+#: Headers of the GNU licenses: name, first version that it allows, and what is licensed.
+for _id, _name, _version, _work in [
+    ("GPL-2.0", "General Public License", "2", "program"), ("GPL-3.0", "General Public License", "3", "program"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "library"), ("LGPL-3.0", "Lesser General Public License", "3", "library"),
+    ("AGPL-3.0", "Affero General Public License", "3", "program"),
+]:
+    _start = f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the GNU {_name}"
+    NOTICES[f"{_id}-or-later-header"] = f"{_start} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."
+    NOTICES[f"{_id}-only-header"] = f"{_start} version {_version} as published by the Free Software Foundation."
+#: Creative Commons: the usual sentence, and the start of the full text, which names the license.
+for _id, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    NOTICES.setdefault(f"CC-{_id}-4.0", f"Licensed under CC {_id} 4.0.")
+    NOTICES[f"CC-{_id}-4.0-header"] = f"This work is licensed under a Creative Commons {_name} 4.0 International License."
+    NOTICES[f"CC-{_id}-4.0-text"] = (
+        f"Creative Commons {_name} 4.0 International Public License By exercising the Licensed Rights (defined below), You accept and agree to be bound by "
+        f"the terms and conditions of this Creative Commons {_name} 4.0 International Public License (\"Public License\")."
+    )
+#: Full texts, without the advice on use that follows the terms.
+for _file in sorted(resources.files("lapidary.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+    NOTICES[f"{_file.name.removesuffix('.txt')}-text"] = _file.read_text(encoding="utf-8").partition("END OF TERMS AND CONDITIONS")[0]
 
 #: Words in a hashed run, hashes in a window (runs of 4 shared words share a fingerprint), and words by which an alignment may drift.
 RUN, WINDOW, BAND = 3, 2, 8

@@ -31,6 +31,15 @@ def test_every_notice_of_a_list():
     assert found("Released under the MIT License.\n" * 50) == [("MIT", 1.0, "Released under the MIT License")] * 50
 
 
+def test_headers_and_full_texts():
+    header = "Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    assert [m[0] for m in found(header.format(""))] == ["GPL-3.0-or-later-header"]
+    assert [m[0] for m in found(header.format("Affero "))] == ["AGPL-3.0-or-later-header"]
+    for name, text in licenses.NOTICES.items():
+        match = found(f"Some words before. {text} And some after.")
+        assert [m[:2] for m in match] == [(name, 1.0)], name
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     import random
 
