@@ -291,6 +291,9 @@ def claim_policy_version(headers: DataFrame, versions: DataFrame) -> DataFrame:
 
 TRIANGLE_AS_OF = dt.date(2024, 12, 31)
 
+#: Before any loss: development is counted from the accident year itself, so no years are pooled.
+NO_POOLING = 1
+
 
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_measures(read_table(spark, tables_dir, "claim_lines"), read_table(spark, tables_dir, "claim_headers"))
@@ -402,7 +405,7 @@ def development_factors(triangle: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def run_development_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return development_factors(loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF), TRIANGLE_AS_OF)
+    return development_factors(loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF, NO_POOLING), TRIANGLE_AS_OF)
 
 
 def reserve_adequacy(triangle: DataFrame, factors: DataFrame, as_of: dt.date) -> DataFrame:
@@ -440,5 +443,5 @@ def reserve_adequacy(triangle: DataFrame, factors: DataFrame, as_of: dt.date) ->
 
 def run_reserve_adequacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    tri = loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF).checkpoint()
+    tri = loss_triangle(_measures(spark, tables_dir), TRIANGLE_AS_OF, NO_POOLING).checkpoint()
     return reserve_adequacy(tri, development_factors(tri, TRIANGLE_AS_OF), TRIANGLE_AS_OF)

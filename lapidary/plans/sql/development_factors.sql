@@ -15,7 +15,7 @@ measures AS (
                    WHEN l.transaction_type = 'Recovery' THEN l.amount ELSE 0 END AS DECIMAL(38,9)) AS recovered
   FROM lines l JOIN claim_headers h ON l.claim_number = h.claim_number
 ),
-m AS (SELECT product_code, greatest(year(claim_loss_date), 2015) AS accident_year, date_trunc('month', accounting_ts)::DATE AS eval_month,
+m AS (SELECT product_code, greatest(year(claim_loss_date), 1) AS accident_year, date_trunc('month', accounting_ts)::DATE AS eval_month,
              paid, recovered, reserve, recovery_reserve
       FROM measures WHERE business_type = 'Direct' AND cost_class = 'loss' AND accounting_ts < TIMESTAMP '2025-01-01'),
 mm AS (SELECT product_code, accident_year, eval_month, sum(paid) AS paid, sum(recovered) AS rec, sum(reserve) AS res, sum(recovery_reserve) AS rr

@@ -221,3 +221,19 @@ def test_reserve_adequacy_small_triangle(spark):
     assert abs(out[2022].cdf - 1.0) < 1e-12 and abs(out[2023].cdf - f[2]) < 1e-12 and abs(out[2024].cdf - f[1] * f[2]) < 1e-12
     assert abs(out[2024].ultimate - 50 * f[1] * f[2]) < 1e-9 and abs(out[2024].ibnr - (50 * f[1] * f[2] - 50)) < 1e-9
     assert abs(out[2023].reserve_gap - (300 * f[2] - 120 - 80)) < 1e-9
+
+
+def test_development_counts_losses_of_early_years(spark, sf001, tmp_path):
+    """The same claims ten years earlier keep every movement."""
+    def moved(df, *cols):
+        return df.withColumns({c: (F.col(c) - F.expr("INTERVAL 10 YEARS")).cast(df.schema[c].dataType) for c in cols})
+
+    moved(spark.read.parquet(f"{sf001}/claim_headers.parquet"), "loss_date").write.parquet(f"{tmp_path}/claim_headers.parquet")
+    moved(spark.read.parquet(f"{sf001}/claim_lines.parquet"), "accounting_date", "created_ts", "loss_date").write.parquet(f"{tmp_path}/claim_lines.parquet")
+
+    def first_factors(folder):
+        return {r.product_code: r.n_accident_years for r in claims.run_development_factors(spark, str(folder)).filter("dev_year_from = 1").collect()}
+
+    early = first_factors(tmp_path)
+    assert early and all(early.get(p, 0) >= n for p, n in first_factors(sf001).items())
+    assert min(r.accident_year for r in claims.run_reserve_adequacy(spark, str(tmp_path)).collect()) < 2015
