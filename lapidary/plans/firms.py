@@ -16,6 +16,7 @@ from lapidary.functions.keys import content_key
 from lapidary.functions.similarity import fuzzy_scores, prepare
 from lapidary.operators.graph import components_by_shared_values
 from lapidary.operators.relational import top_by_struct
+from lapidary.plans.responses import named_places
 from lapidary.sources.tables import read_table
 
 #: Words dropped from business names before matching: articles, legal suffixes and trade words.
@@ -110,6 +111,16 @@ def match_directory(firms: DataFrame) -> DataFrame:
     )
 
 
+def match_places(firms: DataFrame, places: DataFrame) -> DataFrame:
+    """Best place document per record, by the rules for directory entries."""
+    entries = places.select(
+        F.col("response_id").alias("record_id"), F.lit("directory").alias("source_system"), F.col("name").alias("business_name"),
+        F.concat_ws(" ", "street_number", "route").alias("address_line1"), "postal_code",
+    )
+    found = match_directory(firms.filter(F.col("source_system") != "directory").unionByName(entries, allowMissingColumns=True))
+    return found.join(places.select(F.col("response_id").alias("directory_record_id"), "place_id"), "directory_record_id").select("record_id", "place_id")
+
+
 def best_fuzzy_match(firms: DataFrame, threshold: float = 80.0, shortlist: int = 10) -> DataFrame:
     """Trade-association members to CRM customers: shortlist in block, weighted score, best over threshold."""
     def with_block(df):
@@ -244,16 +255,16 @@ def resolve_entity_keys(records: DataFrame, registry: DataFrame) -> tuple[DataFr
     return registry.unionByName(fresh), changes
 
 
-def firm_identity_crosswalk(firms: DataFrame, first_load_before=None) -> DataFrame:
-    """Whole resolution run over business records.
+def firm_identity_crosswalk(firms: DataFrame, places: DataFrame, first_load_before=None) -> DataFrame:
+    """Whole resolution run over business records and named places.
 
     1. stage and clean names and addresses;
-    2. match non-directory records to the directory in the same ZIP;
+    2. match non-directory records to the directory and to place documents in the same ZIP;
     3. first loop: resolve place keys for the records of the first load against an
        empty registry; second loop: resolve the records not seen before against the
        registry the first loop built (records already keyed keep their key);
     4. records keyed by content take the key of the directory entry they matched,
-       when that entry has one;
+       when that entry has one, else that of the place they matched;
     5. business keys: connected components over shared place ids and phones;
     6. publish one row per record with its keys and whether its external id changed.
     """
@@ -270,20 +281,25 @@ def firm_identity_crosswalk(firms: DataFrame, first_load_before=None) -> DataFra
         registry.select("source_system", "source_key", F.col("place_key").alias("_dir_key"), F.col("key_source").alias("_dir_source")),
         ["source_system", "source_key"]).filter(F.col("_dir_source") != "content").select("directory_record_id", "_dir_key")
     second = matches.join(dir_keys, "directory_record_id", "left")
+    known = registry.filter(F.col("external_place_id").isNotNull()).groupBy(F.col("external_place_id").alias("place_id")).agg(F.min("place_key").alias("_known"))
+    in_places = match_places(firms, places).join(known, "place_id", "left").select(
+        "record_id", "place_id", F.coalesce("_known", F.base64(F.unhex(F.sha2("place_id", 256)))).alias("_place_key"))
     clusters = firm_entity_clusters(firms)
     out = (
         firms.select("record_id", "source_system", "source_key")
         .join(cleaned, "record_id", "left")
         .join(registry.select("source_system", "source_key", "place_key", "key_source"), ["source_system", "source_key"], "left")
         .join(second.select("record_id", "directory_record_id", "_dir_key"), "record_id", "left")
+        .join(in_places, "record_id", "left")
         .join(clusters.select("record_id", F.col("cluster_id").alias("business_key")), "record_id", "left")
         .join(changes.select("source_system", "source_key", F.lit(True).alias("_changed")), ["source_system", "source_key"], "left")
     )
-    relinked = (F.col("key_source") == "content") & F.col("_dir_key").isNotNull()
+    by_content = F.col("key_source") == "content"
+    relinked, placed = by_content & F.col("_dir_key").isNotNull(), by_content & F.col("_place_key").isNotNull()
     return out.select(
-        "record_id", "source_system", "source_key", "clean_name", "clean_address", "directory_record_id",
-        F.when(relinked, F.col("_dir_key")).otherwise(F.col("place_key")).alias("place_key"),
-        F.when(relinked, "directory").otherwise(F.col("key_source")).alias("key_source"),
+        "record_id", "source_system", "source_key", "clean_name", "clean_address", "directory_record_id", "place_id",
+        F.when(relinked, F.col("_dir_key")).when(placed, F.col("_place_key")).otherwise(F.col("place_key")).alias("place_key"),
+        F.when(relinked, "directory").when(placed, "place").otherwise(F.col("key_source")).alias("key_source"),
         "business_key", F.coalesce(F.col("_changed"), F.lit(False)).alias("external_id_changed"),
     )
 
@@ -346,4 +362,5 @@ def run_repair_identifiers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_firm_identity_crosswalk(spark: SparkSession, d: str) -> DataFrame:
-    return firm_identity_crosswalk(_firms(spark, d))
+    places = named_places(read_table(spark, d, "api_responses")).checkpoint()
+    return firm_identity_crosswalk(_firms(spark, d), places)

@@ -8,6 +8,7 @@ Python literals and truncated pages are caught and quarantined.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -134,15 +135,22 @@ def rating_attributes_to_columns(responses: DataFrame) -> DataFrame:
                         *[first_value(k).alias(v) for k, v in RATING_INPUTS.items()])
 
 
-def parsed_places(responses: DataFrame) -> DataFrame:
-    """Place documents, Python literals repaired, parsed with the place schema; invalid ones skipped."""
-    p = responses.filter(F.col("source") == "places")
+def repaired_places(responses: DataFrame) -> DataFrame:
+    """Place documents with Python literals repaired; invalid ones skipped."""
     text = F.when(is_json_object(F.col("body")), F.col("body")).otherwise(repair_python_literal(F.col("body")))
-    p = p.withColumn("_text", text).filter(is_json_object(F.col("_text")))
-    return p.select("response_id", "landed_ts", F.from_json("_text", PLACE_SCHEMA).alias("d"))
+    return responses.filter(F.col("source") == "places").withColumn("body", text).filter(is_json_object(F.col("body")))
+
+
+def parsed_places(responses: DataFrame) -> DataFrame:
+    return repaired_places(responses).select("response_id", "landed_ts", F.from_json("body", PLACE_SCHEMA).alias("d"))
 
 
 def place_attributes(responses: DataFrame) -> DataFrame:
+    return named_places(responses).drop("name")
+
+
+def named_places(responses: DataFrame) -> DataFrame:
+    """The attributes and the name of each place, from its newest document."""
     d = parsed_places(responses)
 
     def component(kind: str, field: str = "long_name"):
@@ -156,27 +164,37 @@ def place_attributes(responses: DataFrame) -> DataFrame:
         "lat": F.col("d.geometry.location.lat"), "lng": F.col("d.geometry.location.lng"), "rating": F.col("d.rating"),
         "open_days": F.size(F.col("d.opening_hours.periods")).cast("int"),
     }
-    flat = d.select(F.col("d.place_id").alias("place_id"), "response_id", "landed_ts", *[v.alias(k) for k, v in cols.items()])
+    flat = d.select(F.col("d.place_id").alias("place_id"), F.col("d.name").alias("name"), "response_id", "landed_ts", *[v.alias(k) for k, v in cols.items()])
     flat = flat.withColumn("open_days", F.when(F.col("open_days") >= 0, F.col("open_days")))
     nulls = sum(F.col(k).isNull().cast("int") for k in cols)
     order = F.struct(F.col("landed_ts"), (-nulls).alias("_fewer_nulls"), F.col("response_id"))
-    keep = ["response_id", *cols.keys()]
+    keep = ["response_id", *cols.keys(), "name"]
     best = flat.filter(F.col("place_id").isNotNull()).groupBy("place_id").agg(F.max_by(F.struct(*keep), order).alias("_b"))
     return best.select("place_id", *[F.col(f"_b.{c}").alias(c) for c in keep])
 
 
-def flatten_responses(spark: SparkSession, responses: DataFrame, source: str = "crm_contacts") -> DataFrame:
-    """Flatten one source's documents to ``a_b_c`` columns, array members as ``a_0_b``.
+def flatten_responses(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """Flatten the documents of all sources to ``a_b_c`` columns, array members as ``a_0_b``.
 
-    The schema is inferred over all valid documents of the source with one
+    Each source has its own schema, inferred over all its valid documents with one
     aggregate (``schema_of_variant_agg``); the widest array sets the member count.
+    Columns that a source lacks are null; those of differing types become strings.
     """
-    valid = valid_documents(responses, source)
-    schema = valid.select(F.schema_of_variant_agg(F.parse_json("body"))).first()[0]
-    if not schema or not schema.startswith("OBJECT<"):
+    valid = responses.filter((F.col("source").isNull() | (F.col("source") != "places")) & is_json_object(F.col("body")))
+    valid = valid.unionByName(repaired_places(responses))
+    flat = []
+    for source, schema in valid.groupBy("source").agg(F.schema_of_variant_agg(F.parse_json("body"))).orderBy("source").collect():
+        docs = valid.filter(F.col("source").eqNullSafe(F.lit(source)))
+        parsed = docs.select("response_id", F.from_json("body", _variant_schema_to_ddl(schema)).alias("doc"))
+        flat.append(flatten_struct(parsed, "doc", ["response_id"]))
+    if not flat:
         return valid.select("response_id")
-    parsed = valid.select("response_id", F.from_json("body", _variant_schema_to_ddl(schema)).alias("doc"))
-    return flatten_struct(parsed, "doc", ["response_id"])
+    types: dict[str, set[str]] = {}
+    for name, kind in (column for df in flat for column in df.dtypes):
+        types.setdefault(name, set()).add(kind)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    same = [df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in mixed}) for df in flat]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same)
 
 
 def _variant_schema_to_ddl(s: str) -> str:

@@ -44,3 +44,13 @@ def test_priority_rank_and_amount_due(spark):
     ], "account_number string, invoice_id long, due_date date, amount double, is_paid boolean")
     due = {r.account_number: (r.invoice_id, r.amount_due) for r in policy.amount_due(inv, dt.date(2024, 6, 1)).collect()}
     assert due == {"A": (2, 20.0), "B": (5, 50.0), "C": (7, 70.0)}
+
+
+def test_documents_of_every_source_are_flattened(spark):
+    """The documents are made up for this test."""
+    from lapidary.plans import responses
+
+    rows = [(1, "places", "{'place_id': 'p', 'id': 7}"), (2, "rating", '{"id": "q", "items": [{"n": 1}, {"n": 2}]}'), (3, "other", "{"), (4, None, '{"id": "z"}')]
+    df = spark.createDataFrame(rows, "response_id long, source string, body string")
+    out = {r.response_id: r.asDict() for r in responses.flatten_responses(spark, df).collect()}
+    assert sorted(out) == [1, 2, 4] and out[1]["place_id"] == "p" and out[1]["id"] == "7" and out[2]["items_1_n"] == 2 and out[4]["id"] == "z"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 import re
 import unicodedata
@@ -224,3 +226,13 @@ def test_address_change_match(spark, sf001):
                 expect[(key, cur["ct_id"], cur["load_date"])] = (old_ok, new_ok)
     got = {(r.account_id, r.ct_id, r.load_date): (r.old_matches_held, r.new_matches_held) for r in marketing.run_address_change_match(spark, sf001).collect()}
     assert got == expect
+
+
+def test_crosswalk_links_records_to_place_documents(spark, sf001):
+    """The store and its place are made up for this test."""
+    schema = spark.read.parquet(f"{sf001}/firm_records.parquet").schema
+    firm = dict.fromkeys(schema.names) | {"record_id": 1, "source_system": "crm", "source_key": "c1", "business_name": "Facet Gallery", "address_line1": "607 2nd Ave",
+                                          "postal_code": "85260", "loaded_ts": dt.datetime(2024, 1, 1)}
+    places = spark.createDataFrame([("plc_7", 1, "Facet Gallery", "607", "2nd Ave", "85260")], "place_id string, response_id long, name string, street_number string, route string, postal_code string")
+    row, = firms.firm_identity_crosswalk(spark.createDataFrame([firm], schema), places).collect()
+    assert (row.place_id, row.key_source, row.directory_record_id) == ("plc_7", "place", None)
