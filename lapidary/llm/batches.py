@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Characters in one slice; a longer text makes a slice of its own.
 SLICE_CHARS = 1 << 20
 
@@ -19,3 +22,15 @@ def slices(texts: Sequence[str | bytes | None], size: int = SLICE_CHARS) -> Iter
         held += length
     if start < len(texts):
         yield start, len(texts)
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of a batch with the texts of one column, nulls as empty; only one slice's texts are decoded at a time."""
+    start = held = 0
+    for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
+        if held and held + length > size:
+            yield (part := batch.slice(start, i - start)), [text or "" for text in part.column(column).to_pylist()]
+            start, held = i, 0
+        held += length
+    if start < batch.num_rows:
+        yield (part := batch.slice(start)), [text or "" for text in part.column(column).to_pylist()]

@@ -16,15 +16,15 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapidary.llm.batches import slices
+from lapidary.llm.batches import slices, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -141,11 +141,8 @@ def codec(ranks_path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
     return BytePairCodec(ranks_path, pattern)
 
 
-def _with_binary(df: DataFrame, source: str, target: str, convert: Callable[[list], list[bytes]], end: Callable[[], None] = lambda: None) -> DataFrame:
-    """``df`` with the binary column ``target``, made by ``convert`` from the values of ``source`` in Arrow batches.
-
-    ``end`` runs after a task's last batch, to free what the next job of the worker has no use for.
-    """
+def _with_binary(df: DataFrame, source: str, target: str, convert: Callable[[list], list[bytes]]) -> DataFrame:
+    """``df`` with the binary column ``target``, made by ``convert`` from the values of ``source`` in Arrow batches."""
     kept = [i for i, name in enumerate(df.columns) if name != target]
     names = [*(df.columns[i] for i in kept), target]
     read = df.columns.index(source)
@@ -154,7 +151,6 @@ def _with_binary(df: DataFrame, source: str, target: str, convert: Callable[[lis
         for batch in batches:
             made = pa.array(convert(batch.column(read).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), made], names=names)
-        end()
 
     return df.mapInArrow(run, T.StructType([*(df.schema[i] for i in kept), T.StructField(target, T.BinaryType())]))
 
@@ -165,7 +161,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
     A null text gives no ids, like an empty one. An existing column ``ids`` is replaced; all others
     are kept, repeated rows too.
     """
-    return _with_binary(df, text, ids, lambda texts: codec(ranks_path, pattern).encode([t or "" for t in texts]), lambda: codec(ranks_path, pattern).cache.clear())
+    return _with_binary(df, text, ids, lambda texts: codec(ranks_path, pattern).encode([t or "" for t in texts]))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -173,17 +169,30 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", data: str = "decode
     return _with_binary(df, ids, data, lambda packed: [codec(ranks_path).decode(p or b"") for p in packed])
 
 
+def digests(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``df`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` in place of its text, to compare encoders or copies.
+
+    Each text is encoded, decoded again and digested in one pass, so neither ids nor decoded bytes leave the task.
+    Null texts count as empty. Existing columns with the names of the new ones are replaced.
+    """
+    added = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    kept = [i for i, name in enumerate(df.columns) if name not in {text, *added.names}]
+    names, read = [*(df.columns[i] for i in kept), *added.names], df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = codec(ranks_path)
+        for part, texts in (piece for batch in batches for piece in text_slices(batch, read)):
+            rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(model.decode(ids)).hexdigest()) for ids in model.encode(texts)]
+            made = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), *made], names=names)
+
+    return df.mapInArrow(run, T.StructType([*(df.schema[i] for i in kept), *added]))
+
+
 def token_digests(spark, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Token count and digests of ids and decoded bytes for every document, to compare two encoders or two copies.
+    """Token count and digests of ids and decoded bytes for every document.
 
     ``ranks_path`` defaults to the multilingual ranks in the folder that TOKENIZER_DIR names.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode(docs, path).select("doc_id", "ids")
-    return decode(encoded, path).select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return digests(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), path)

@@ -28,8 +28,10 @@ from lapidary.llm.components import components
 from lapidary.llm.joins import if_small, release_finished, stored
 from lapidary.session import ensure_checkpoint_dir
 
-#: Cells of the frequency table that orders n-grams, cells of the suffix filter, and words that a worker remembers.
-FREQUENCY_CELLS, PROFILE_CELLS, CACHED_WORDS = 1 << 18, 32, 400_000
+#: Cells of the suffix filter, and words that a worker remembers.
+PROFILE_CELLS, CACHED_WORDS = 32, 400_000
+#: The frequency table that orders n-grams has one cell for so many characters, within these bounds; it is summed in blocks.
+CHARS_A_CELL, LEAST_CELLS, MOST_CELLS, BLOCK_CELLS = 128, 1 << 16, 1 << 24, 1 << 16
 #: 64-bit numbers that tell, for 64 cells each, whether a set has an odd number of n-grams there.
 PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
 #: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
@@ -74,20 +76,36 @@ def _each(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Record
 
 
 def frequencies(docs: DataFrame, n: int) -> np.ndarray:
-    """Occurrences of n-grams by hash cell, halved to whole powers: a table of fixed size that only sets their order."""
+    """Occurrences of n-grams by hash cell, on a logarithmic scale of one byte.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FREQUENCY_CELLS, dtype=np.int64)
+    The table only sets the order of n-grams. It grows with the texts up to 16 MB, so that n-grams of passages that
+    many texts share stand out from rare ones that fall into the same cell.
+    """
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    cells = min(MOST_CELLS, max(LEAST_CELLS, 1 << (chars // CHARS_A_CELL).bit_length()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, dtype=np.uint32)
         for _, sets in _each(batches, n):
-            if sets:
-                counts += np.bincount((np.concatenate(sets) % FREQUENCY_CELLS).astype(np.int64), minlength=FREQUENCY_CELLS)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], names=["cell", "n"])
+            for grams in sets:
+                np.add.at(counts, (grams % np.uint64(cells)).astype(np.int64), 1)
+        blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BLOCK_CELLS)
+        kept = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(kept.astype(np.int32)), pa.array([blocks[k].tobytes() for k in kept], pa.binary())], names=["block", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}  # of this task's blocks; there are 256 at most in all
+        for batch in batches:
+            for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        scaled = [np.round(4 * np.log2(1 + total)).astype(np.uint8).tobytes() for total in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(scaled, pa.binary())], names=["block", "counts"])
 
-    rows = docs.mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(FREQUENCY_CELLS)
-    table[rows["cell"].to_numpy(dtype=np.int64)] = rows["n"]
-    return np.round(4 * np.log2(1 + table)).astype(np.uint8)
+    kinds = "block int, counts binary"
+    table = np.zeros((cells // BLOCK_CELLS, BLOCK_CELLS), np.uint8)
+    for block, scaled in docs.mapInArrow(count, kinds).repartition("block").mapInArrow(add_up, kinds).collect():
+        table[block] = np.frombuffer(scaled, np.uint8)
+    return table.ravel()
 
 
 def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
@@ -98,7 +116,7 @@ def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame
             prefixes, profiles = [], []
             for grams in sets:
                 length = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-                ranked = np.lexsort((grams, order[(grams % FREQUENCY_CELLS).astype(np.int64)]))[:length]
+                ranked = np.lexsort((grams, order[(grams % np.uint64(len(order))).astype(np.int64)]))[:length]
                 prefixes.append(grams[ranked].view(np.int64))
                 cells = np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=PROFILE_CELLS)
                 profiles.append(cells.astype("<u4").tobytes())
@@ -241,14 +259,8 @@ def _groups_that_meet(rows: DataFrame, percent: int) -> DataFrame:
     return parts.join(others, "gram").where((F.col("component") < F.col("other")) & near).select("gram", "component", "other")
 
 
-def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
-
-    Two texts link when their sets of word n-grams (A-Z lower-cased, words set apart by ASCII white
-    space) have at least ``percent`` of their union in common. ``component_id`` is the smallest id
-    reachable by links, the row's own included. A null text or one without words has an empty set and
-    links with nothing; its component is its own id. Null ids take part, but name no component.
-    """
+def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> DataFrame:
+    """``id``, ``key`` (hash of the text), ``size`` and ``component`` (a node; null without words) of every row."""
     ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     sets = stored(_sets(docs, n, percent, frequencies(docs, n)))
@@ -309,7 +321,18 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
     release_finished(df.sparkSession)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
-    rows = sets.select("id", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sets.select("id", "key", "node", "size").join(groups, "node", "left").select("id", "key", "size", F.coalesce("component", "node").alias("component"))
+
+
+def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
+
+    Two texts link when their sets of word n-grams (A-Z lower-cased, words set apart by ASCII white
+    space) have at least ``percent`` of their union in common. ``component_id`` is the smallest id
+    reachable by links, the row's own included. A null text or one without words has an empty set and
+    links with nothing; its component is its own id. Null ids take part, but name no component.
+    """
+    rows = _grouped(df, id_col, text, n, percent)
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("id").alias("_smallest"))
     return rows.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("_smallest", "id").alias("component_id")
@@ -319,13 +342,18 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text: str = "text", n:
 def one_of_each(df: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``df`` but for near-duplicates: of each group, the document with the smallest id stays.
 
-    Of rows that repeat an id, one stays. Rows without an id stay.
+    Rows are told apart by id and text, so different texts under one id are judged by themselves; of rows that
+    repeat both, one stays. Null ids come last. Rows without words are in no group and all stay.
     """
-    groups = similar_groups(df, id_col, text, n, percent).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"), F.min("component_id").alias("_component")).checkpoint()
-    other = F.col(id_col) != F.col("_component")
-    repeated = groups.where(~other & (F.col("_n") > 1)).select(id_col)
-    once = df.join(if_small(groups.where(other | (F.col("_n") > 1) & F.col(id_col).isNotNull()).select(id_col)), id_col, "left_anti")
-    return once.unionByName(df.join(if_small(repeated), id_col, "left_semi").dropDuplicates([id_col])).select(df.columns)
+    row = F.xxhash64("id", "key")
+    rows = _grouped(df, id_col, text, n, percent).where("component is not null").groupBy("component", "id", "key").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("_first"))
+    stays = F.col("id").eqNullSafe(F.col("_first.id")) & (F.col("key") == F.col("_first.key"))
+    judged = rows.join(first, "component").select(row.alias("_row"), stays.alias("stays"), "n").where("not stays or n > 1").checkpoint()
+    marked = df.select(F.struct(*df.columns).alias("_all"), F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text)).alias("_row"))
+    once = marked.join(if_small(judged.select("_row")), "_row", "left_anti")
+    repeated = marked.join(if_small(judged.where("stays").select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(repeated).select("_all.*")
 
 
 def near_duplicates(spark, tables_dir: str) -> DataFrame:

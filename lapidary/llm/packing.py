@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapidary.llm.batches import SLICE_CHARS, slices
+from lapidary.llm.batches import SLICE_CHARS, slices, text_slices
 from lapidary.session import ensure_checkpoint_dir
 
 #: Pieces in one packing group on average, and words that a worker remembers before it starts afresh.
-GROUP_PIECES, CACHED_WORDS = 200_000, 800_000
+GROUP_PIECES, CACHED_WORDS = 200_000, 250_000
 #: A control character that makes one token by itself, and how many words are encoded in one text.
 MARK, JOINED_WORDS = "\x01", 256
 
@@ -84,20 +84,19 @@ def token_pieces(df: DataFrame, tokenizer_path: str, capacity: int = 4096, end_i
     read, end, step = df.columns.index(text), end_id.to_bytes(4, "little"), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x + end for x in word_tokenizer(tokenizer_path).encode([t or "" for t in batch.column(read).to_pylist()])]
+        for part, texts in (piece for batch in batches for piece in text_slices(batch, read)):
+            ids = [x + end for x in word_tokenizer(tokenizer_path).encode(texts)]
             cuts = [(row, k, at) for row, x in enumerate(ids) for k, at in enumerate(range(0, len(x), step))]
             data = [ids[row][at : at + step] for row, _, at in cuts]
             rows = pa.array([row for row, _, _ in cuts], pa.int64())
             columns = [
-                *(batch.column(i).take(rows) for i in kept),
+                *(part.column(i).take(rows) for i in kept),
                 pa.array([k for _, k, _ in cuts], pa.int32()),
                 pa.array([at // 4 for _, _, at in cuts], pa.int64()),
                 pa.array([len(x) // 4 for x in data], pa.int64()),
                 pa.array(data, pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names)
-        word_tokenizer(tokenizer_path).cache.clear()  # the worker may serve other jobs next
 
     return df.mapInArrow(run, T.StructType([*(df.schema[i] for i in kept), *added]))
 

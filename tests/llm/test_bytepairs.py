@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -38,3 +39,14 @@ def test_frames_keep_rows_and_columns(spark):
     rows = sorted(((r.doc_id or 0, bytes(r.decoded).decode()) for r in out.collect()))
     assert rows == [(0, "Hello world"), (1, ""), (2, ""), (2, "")]
     assert bytepairs.encode(df.limit(0), RANKS).count() == 0
+
+
+def test_digests_equal_those_of_tiktoken(spark):
+    ranks = bytepairs.BytePairCodec(RANKS).ranks
+    public = tiktoken.Encoding("public", pat_str=bytepairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [*odd_texts(), None]
+    df = spark.createDataFrame(list(enumerate(texts)), "n_tokens long, text string").selectExpr("n_tokens AS id", "text", "'x' AS ids_sha256")
+    found = {r.id: r for r in bytepairs.digests(df, RANKS).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array(public.encode_ordinary(text or ""), "<u4").tobytes()
+        assert found[i][1:] == (len(ids) // 4, sha256(ids).hexdigest(), sha256((text or "").encode()).hexdigest())

@@ -63,6 +63,13 @@ def test_one_document_of_each_group_stays(spark, rows):
     assert grams.one_of_each(df.limit(0)).count() == 0
 
 
+def test_other_texts_under_the_same_id_stay(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(20)) for letter in "abc")
+    rows = [(3, b), (7, a), (7, b), (9, c), (9, c), (None, c), (1, ""), (1, "")]
+    kept = grams.one_of_each(spark.createDataFrame(rows, "doc_id long, _row string"), text="_row")
+    assert sorted(map(tuple, kept.collect())) == [(1, ""), (1, ""), (3, b), (7, a), (9, c)]
+
+
 def test_shared_grams_across_batches():
     import numpy as np
     import pyarrow as pa
