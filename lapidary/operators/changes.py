@@ -43,12 +43,12 @@ def current_version(log: DataFrame, key: str, day: str, as_of, op: str = "sys_ch
 def latest_change(log: DataFrame, key: str, seq: str, cols: Sequence[str], landed: str | None = "load_date") -> DataFrame:
     """Per key the row with the greatest change sequence.
 
-    A sequence landed more than once applies once, as its first landing: among
-    rows sharing the greatest sequence the earliest ``landed`` day wins.
+    A sequence landed more than once applies once, as its last landing: among
+    rows sharing the greatest sequence the latest ``landed`` day wins.
     """
     order = [F.col(seq)]
     if landed and landed in log.columns:
-        order.append(-F.unix_date(F.col(landed)))
+        order.append(F.unix_date(F.col(landed)))
     return top_by_struct(log, [key], order, [c for c in cols if c != key])
 
 
@@ -90,3 +90,13 @@ def change_feed(base: DataFrame, changes: DataFrame, key: str, op: str = "sys_ch
     joined = pairs.join(base, key, "left")
     base_cols = [c for c in base.columns if c != key]
     return joined.select(key, op, *[F.when(F.col(op) != "D", F.col(c)).alias(c) for c in base_cols])
+
+
+def marked_delta(rows: DataFrame, day: str, newest) -> DataFrame:
+    """Rows of the ``newest`` day with ``in_delta``: whether no earlier day in ``rows`` has the same values (nulls equal).
+
+    ``rows`` holds the result of the same rules for each day, told apart by ``day``; repeated rows become one.
+    """
+    values = [c for c in rows.columns if c != day]
+    seen = rows.groupBy(*values).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    return seen.filter(F.col("_last") == F.lit(newest)).select(*values, (F.col("_first") == F.lit(newest)).alias("in_delta"))

@@ -92,26 +92,31 @@ def risk_item_slices(versions: DataFrame, slices: DataFrame) -> DataFrame:
     return s.select("slice_id", "branch_id", "fixed_id", "is_effective", F.row_number().over(w).alias("slice_rank"))
 
 
+def with_covered_slice(postings: DataFrame, slices: DataFrame, per: list[str]) -> DataFrame:
+    """Postings, unique by ``per`` and joined to their job's period, with ``slice``: the item slice each one covers.
+
+    Of several slices in effect at the posting's effective date the latest-expiring wins, then the
+    greater id; ``slice`` is null without one. Its open bounds are filled from the period.
+    """
+    s = slices.select(F.col("branch_id").alias("job_id"), "fixed_id", F.struct(*[c for c in slices.columns if c not in ("branch_id", "fixed_id")]).alias("slice"))
+    at = F.col("effective_date").cast("timestamp_ntz")
+    start = F.coalesce(F.col("slice.effective_date"), F.col("period_eff_date"))
+    end = F.coalesce(F.col("slice.expiration_date"), F.col("period_end_date"))
+    filled = F.col("slice").withField("effective_date", start).withField("expiration_date", end)
+    cand = postings.join(s, ["job_id", "fixed_id"], "left").withColumn("slice", F.when((start <= at) & (at < end), filled))
+    w = Window.partitionBy(*per).orderBy(F.col("slice.expiration_date").desc_nulls_last(), F.col("slice.slice_id").desc_nulls_last())
+    return cand.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
+
+
 def premium_ledger(postings: DataFrame, jobs: DataFrame, slices: DataFrame) -> DataFrame:
     """Attach each direct posting to the slice it covers and pro-rate it over the period.
 
-    The candidate join is an equi-join on (job, item) with the date range as a
-    residual; the latest-expiring candidate wins per posting.
+    The latest-expiring slice wins per posting.
     """
     j = drop_copies(newest_snapshot(jobs), ["bq_load_date", "job_id"]).select("job_id", "period_eff_date", "period_end_date")
     p = postings.filter(F.col("business_type") == "Direct").join(j, "job_id", "inner")
-    s = slices.select(
-        F.col("branch_id").alias("job_id"), "fixed_id", "slice_id",
-        F.col("effective_date").alias("s_eff"), F.col("expiration_date").alias("s_exp"),
-    )
-    at = F.col("effective_date").cast("timestamp_ntz")
-    start = F.coalesce(F.col("s_eff"), F.col("period_eff_date"))
-    end = F.coalesce(F.col("s_exp"), F.col("period_end_date"))
-    cand = p.join(s, ["job_id", "fixed_id"], "left").withColumn(
-        "slice_id", F.when((start <= at) & (at < end), F.col("slice_id"))
-    ).withColumn("_end", F.when(F.col("slice_id").isNotNull(), end))
-    w = Window.partitionBy("posting_id").orderBy(F.col("_end").desc_nulls_last(), F.col("slice_id").desc_nulls_last())
-    picked = cand.withColumn("_n", F.row_number().over(w)).filter("_n = 1")
+    dated = slices.select("branch_id", "fixed_id", "slice_id", "effective_date", "expiration_date")
+    picked = with_covered_slice(p, dated, ["posting_id"]).withColumn("slice_id", F.col("slice.slice_id"))
     own_days = F.datediff(F.col("expiration_date"), F.col("effective_date"))
     period_days = F.datediff(F.to_date("period_end_date"), F.to_date("period_eff_date"))
     prorated = F.try_divide(F.col("amount").cast(MONEY) * own_days, period_days.cast("decimal(10,0)"))
@@ -121,6 +126,32 @@ def premium_ledger(postings: DataFrame, jobs: DataFrame, slices: DataFrame) -> D
     )
 
 
+#: Item features that coverages carry as columns.
+COVERAGE_FEATURES = ["metal", "stone_type", "carat_weight", "appraisal_year", "gender", "stone_count"]
+
+
+def coverage_attributes(postings: DataFrame, versions: DataFrame, slices: DataFrame, features: list[str] = COVERAGE_FEATURES) -> DataFrame:
+    """Coverages of all levels per bound version, resolved to one item slice, with chosen item features as columns.
+
+    Every coverage in the ledger appears. Policy-level coverages have no item, and items without a slice
+    leave the item's columns null. Of a repeated feature name the smallest value counts.
+    """
+    keys = ["job_id", "coverage_public_id", "coverage_code", "coverage_level", "fixed_id"]
+    bound = postings.join(versions.select("job_id"), "job_id", "left_semi")
+    coverages = bound.groupBy(*keys).agg(F.min("effective_date").alias("coverage_start"), F.max("expiration_date").alias("coverage_end"))
+    first = risk_item_slices(versions, slices).filter("slice_rank = 1").select("slice_id", "is_effective")
+
+    def feature(name: str) -> Column:
+        return F.array_min(F.transform(F.filter("features", lambda f: f["name"] == name), lambda f: f["value"])).alias(name)
+
+    items = slices.join(first, "slice_id").select(
+        F.col("branch_id").alias("job_id"), "fixed_id", "slice_id", "is_effective", "item_class", F.col("item_limit").cast(MONEY).alias("item_limit"), "risk_state",
+        *map(feature, features),
+    )
+    joined = coverages.join(items, ["job_id", "fixed_id"], "left")
+    return joined.select(*keys, "coverage_start", "coverage_end", *[c for c in items.columns if c not in keys])
+
+
 def ceded_premium_ledger(postings: DataFrame) -> DataFrame:
     """Reinsurance postings with commission, booked at the later of posting and effective date."""
     c = postings.filter(F.col("business_type") == "Ceded")
@@ -241,6 +272,11 @@ def run_premium_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return premium_ledger(read_table(spark, tables_dir, "premium_postings"), _jobs(spark, tables_dir), read_table(spark, tables_dir, "item_slices"))
 
 
+def run_coverage_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    slices = read_table(spark, tables_dir, "item_slices")
+    return coverage_attributes(read_table(spark, tables_dir, "premium_postings"), bound_versions(_jobs(spark, tables_dir)), slices)
+
+
 def run_ceded_premium_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ceded_premium_ledger(read_table(spark, tables_dir, "premium_postings"))
 

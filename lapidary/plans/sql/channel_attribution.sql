@@ -1,7 +1,7 @@
 WITH nb AS (SELECT DISTINCT * FROM policy_jobs WHERE bq_load_date = (SELECT max(bq_load_date) FROM policy_jobs)
             AND transaction_status = 'Bound' AND tran_type = 'Submission'),
 latest AS (SELECT * FROM account_changes WHERE load_date <= DATE '2024-12-31'
-           QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ct_id DESC, load_date ASC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ct_id DESC, load_date DESC) = 1),
 acc AS (SELECT account_number, lower(trim((CASE WHEN email IN ('', ' ', '-', '/', 'ZZ', '(not set)', '(entrance)', '(none)', '(direct)', '(not provided)') OR lower(email) IN ('none', 'nan', 'na') THEN NULL ELSE email END))) AS em FROM latest WHERE sys_change_operation <> 'D'),
 refs AS (SELECT lower(trim((CASE WHEN email IN ('', ' ', '-', '/', 'ZZ', '(not set)', '(entrance)', '(none)', '(direct)', '(not provided)') OR lower(email) IN ('none', 'nan', 'na') THEN NULL ELSE email END))) AS em, account_number AS ref_account, updated_ts AS ref_ts FROM account_changes
          WHERE sys_change_operation = 'I' AND lower(trim((CASE WHEN email IN ('', ' ', '-', '/', 'ZZ', '(not set)', '(entrance)', '(none)', '(direct)', '(not provided)') OR lower(email) IN ('none', 'nan', 'na') THEN NULL ELSE email END))) IS NOT NULL),

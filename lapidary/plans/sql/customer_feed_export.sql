@@ -1,4 +1,4 @@
-WITH l AS (SELECT * FROM (SELECT DISTINCT * FROM account_changes ) QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ct_id DESC, load_date ASC) = 1)
+WITH l AS (SELECT * FROM (SELECT DISTINCT * FROM account_changes ) QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ct_id DESC, load_date DESC) = 1)
 SELECT account_id, account_number,
        coalesce(CASE lower(preferred_phone_type) WHEN 'home' THEN phone_home WHEN 'work' THEN phone_work WHEN 'mobile' THEN phone_cell END,
                 phone_work, phone_home, phone_cell) AS phone,

@@ -64,7 +64,7 @@ WITH names(name, code) AS (VALUES
   ('saskatchewan', 'SK'),
   ('yukon', 'YT')),
 latest AS (SELECT * FROM account_changes WHERE load_date <= DATE '9999-12-31'
-           QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ct_id DESC, load_date ASC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ct_id DESC, load_date DESC) = 1),
 accounts AS (SELECT 'accounts' AS source_system, CAST(account_number AS VARCHAR) AS source_key, 'account holder' AS role,
                     trim(concat_ws(' ', first_name, last_name)) AS full_name, (CASE WHEN contains(lower(trim((CASE WHEN email IN ('', ' ', '-', '/', 'ZZ', '(not set)', '(entrance)', '(none)', '(direct)', '(not provided)') OR lower(email) IN ('none', 'nan', 'na') THEN NULL ELSE email END))), '@') THEN lower(trim((CASE WHEN email IN ('', ' ', '-', '/', 'ZZ', '(not set)', '(entrance)', '(none)', '(direct)', '(not provided)') OR lower(email) IN ('none', 'nan', 'na') THEN NULL ELSE email END))) END) AS email,
                     (CASE WHEN length(regexp_replace(coalesce(phone_cell, phone_home, phone_work), '[^0-9]', '', 'g')) >= 10 THEN right(regexp_replace(coalesce(phone_cell, phone_home, phone_work), '[^0-9]', '', 'g'), 10) END) AS phone_digits, address_line1, city,

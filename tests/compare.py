@@ -11,7 +11,7 @@ import os
 
 import duckdb
 
-PLAN_MODULES = ["lapidary.plans." + m for m in ["accounts", "claims", "clickstream", "exposure", "firms", "marketing", "operations",
+PLAN_MODULES = ["lapidary.plans." + m for m in ["accounts", "claims", "clickstream", "exposure", "feeds", "firms", "marketing", "operations",
                                                 "policy", "privacy", "responses", "scoring", "storage", "warehouse"]] + [
     "lapidary.streaming.accounts", "lapidary.streaming.responses"]
 
