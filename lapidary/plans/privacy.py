@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lapidary.functions.fakes import MASK, fake
 from lapidary.session import work_dir
 from lapidary.sources.tables import read_table
-from lapidary.sources.store import VersionedTable, path_exists, remove_own_path, write_partitioned
+from lapidary.sources.segments import SegmentTable
+from lapidary.sources.store import VersionedTable, path_exists
 
 PURGE_AS_OF = "2024-12-31"
 PURGE_TABLES = ["account_changes", "web_events", "claim_headers"]
@@ -151,33 +152,28 @@ def run_pseudonymize_accounts(spark: SparkSession, d: str) -> DataFrame:
     return pseudonymize(read_table(spark, d, "account_changes"), ACCOUNT_MAPPING, ACCOUNT_OUTPUT)
 
 
-def rolling_masked_copy(spark: SparkSession, source: DataFrame, target: str, days: int, as_of: dt.date, made: set[str]) -> DataFrame:
-    """Keep the last ``days`` pull days of the source as pseudonymized partitions.
+def rolling_masked_copy(spark: SparkSession, source: DataFrame, target: str, days: int, as_of: dt.date) -> DataFrame:
+    """Keep the last ``days`` pull days of the source as pseudonymized segments, one a day.
 
-    Drops days that left the window (partitions this process wrote), adds days
-    missing from the target, and returns per-day source and target counts.
+    Days that left the window are dropped, whichever run stored them; days that are missing, or whose number
+    of rows has changed, are stored anew. Returns source and target rows per day.
     """
-    start = as_of - dt.timedelta(days=days - 1)
+    copy, start = SegmentTable(spark, target), as_of - dt.timedelta(days=days - 1)
     window = source.filter((F.col("load_date") >= F.lit(start)) & (F.col("load_date") <= F.lit(as_of)))
-    have = spark.read.parquet(target).select("load_date").distinct() if path_exists(spark, target) else None
-    if have is not None:
-        for (d,) in have.filter(F.col("load_date") < F.lit(start)).collect():
-            remove_own_path(spark, f"{target}/load_date={d.isoformat()}", made)
-        have = spark.read.parquet(target).select("load_date").distinct()
-        missing = window.join(have, "load_date", "left_anti")
-    else:
-        missing = window
-    added_days = [r[0] for r in missing.select("load_date").distinct().collect()]
-    if added_days:
-        masked = pseudonymize(missing, ACCOUNT_MAPPING, ACCOUNT_OUTPUT)
-        write_partitioned(masked, target, ["load_date"], append=True)
-        made.update(f"{target}/load_date={d.isoformat()}" for d in added_days)
-    src = window.groupBy("load_date").agg(F.count(F.lit(1)).alias("source_rows"))
-    tgt = spark.read.parquet(target).groupBy("load_date").agg(F.count(F.lit(1)).alias("target_rows"))
-    return src.join(tgt, "load_date", "full").select(
-        "load_date", F.coalesce("source_rows", F.lit(0)).alias("source_rows"), F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
-        (F.coalesce("source_rows", F.lit(0)) == F.coalesce("target_rows", F.lit(0))).alias("counts_match"),
-    )
+
+    def per_day(rows: DataFrame | None, name: str) -> DataFrame:
+        rows = window.limit(0) if rows is None else rows
+        return rows.groupBy("load_date").agg(F.count(F.lit(1)).alias(name))
+
+    wanted = per_day(window, "source_rows")
+    kept = {row[0].isoformat() for row in wanted.join(per_day(copy.read(), "source_rows"), ["load_date", "source_rows"]).select("load_date").collect()}
+    missing = window.filter(~F.col("load_date").cast("string").isin(list(kept)))
+    masked = pseudonymize(missing, ACCOUNT_MAPPING, ACCOUNT_OUTPUT)
+    copy.append_parts(masked, "load_date", remove=[path for path, row in copy.live().items() if row.tag not in kept])
+    copy.delete_retired()
+    both = wanted.join(per_day(copy.read(), "target_rows"), "load_date", "full")
+    source_rows, target_rows = (F.coalesce(c, F.lit(0)) for c in ("source_rows", "target_rows"))
+    return both.select("load_date", source_rows.alias("source_rows"), target_rows.alias("target_rows"), (source_rows == target_rows).alias("counts_match"))
 
 
 def run_rolling_masked_copy(spark: SparkSession, d: str, days: int = 90) -> DataFrame:
@@ -185,6 +181,5 @@ def run_rolling_masked_copy(spark: SparkSession, d: str, days: int = 90) -> Data
     source = read_table(spark, d, "account_changes")
     newest = source.agg(F.max("load_date")).first()[0]
     target = work_dir(spark, "rolling_masked_copy") + "/accounts_masked"
-    made: set[str] = set()
-    rolling_masked_copy(spark, source, target, days, newest - dt.timedelta(days=30), made)
-    return rolling_masked_copy(spark, source, target, days, newest, made)
+    rolling_masked_copy(spark, source, target, days, newest - dt.timedelta(days=30))
+    return rolling_masked_copy(spark, source, target, days, newest)

@@ -10,34 +10,32 @@ from pyspark.sql import functions as F
 from lapidary.operators.relational import newest_value
 from lapidary.session import work_dir
 from lapidary.sources.files import copy_table, list_names, table_exists, write_json_parts
-from lapidary.sources.store import remove_own_path, write_partitioned
+from lapidary.sources.segments import SegmentTable
 from lapidary.sources.tables import read_table, table_path
 
 EXPIRY_AS_OF = dt.date(2024, 12, 31)
 
 
-def expire_snapshots(spark: SparkSession, table: str, day_col: str, as_of: dt.date, keep_days: int, made: set[str]) -> list[str]:
-    """Drop day partitions with ``day <= as_of - keep_days`` from a day-partitioned table.
-
-    Only partitions this run wrote may be dropped; returns the dropped folders.
-    """
-    cutoff = as_of - dt.timedelta(days=keep_days)
-    days = [r[0] for r in spark.read.parquet(table).select(day_col).distinct().filter(F.col(day_col) <= F.lit(cutoff)).collect()]
-    dropped = []
-    for d in days:
-        folder = f"{table}/{day_col}={d.isoformat()}"
-        remove_own_path(spark, folder, made)
-        dropped.append(folder)
-    return dropped
+def expire_days(table: SegmentTable, as_of: dt.date, keep_days: int) -> list[str]:
+    """Drop the segments of days up to ``as_of - keep_days``, whichever run stored them; returns those days."""
+    last = (as_of - dt.timedelta(days=keep_days)).isoformat()
+    expired = {path: row.tag for path, row in table.live().items() if row.tag <= last}
+    table.remove(expired)
+    table.delete_retired()
+    return sorted(set(expired.values()))
 
 
 def snapshot_expiry(spark: SparkSession, jobs: DataFrame, root: str, as_of: dt.date = EXPIRY_AS_OF, keep_days: int = 1) -> DataFrame:
-    """Store policy snapshots by day, drop the expired days, return what remains."""
-    table = f"{root}/policy_jobs"
-    write_partitioned(jobs, table, ["bq_load_date"])
-    made = {f"{table}/bq_load_date={r[0].isoformat()}" for r in jobs.select("bq_load_date").distinct().collect()}
-    expire_snapshots(spark, table, "bq_load_date", as_of, keep_days, made)
-    return spark.read.parquet(table).select("job_id", "policy_number", "model_number", "bq_load_date")
+    """Store policy snapshots by day, drop the expired days, return what remains.
+
+    A day that is stored again replaces its earlier copy.
+    """
+    table = SegmentTable(spark, f"{root}/policy_jobs")
+    days = {row[0].isoformat() for row in jobs.select("bq_load_date").distinct().collect()}
+    table.append_parts(jobs, "bq_load_date", remove=[path for path, row in table.live().items() if row.tag in days])
+    expire_days(table, as_of, keep_days)
+    left = table.read()
+    return (jobs.limit(0) if left is None else left).select("job_id", "policy_number", "model_number", "bq_load_date")
 
 
 def run_snapshot_expiry(spark: SparkSession, d: str) -> DataFrame:

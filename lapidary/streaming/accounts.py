@@ -1,11 +1,10 @@
 """Current account table kept up to date from a stream of change pulls.
 
-State lives in the target table itself, partitioned by key bucket. Each
-micro-batch reads only the buckets it touches, merges them with the batch and
-overwrites just those buckets. Per key the state keeps the rows of its newest
-pull day and a tombstone flag set by any delete ever seen, so the merge is
-idempotent and order-independent: repeated, late or replayed pulls give the
-batch answer, and nothing is dropped as late (no watermark).
+The state is a log of segments. A micro-batch adds one segment with its own changes, so it costs
+what the batch holds, not what the state holds. Per key a segment keeps the rows of the newest pull day and a
+tombstone flag set by any delete ever seen; segments reduce to the same state in any order and number. So repeated,
+late or replayed pulls give the batch answer, and nothing is dropped as late (no watermark). Now and then the newest
+segments of similar size are merged into one. Either change shows in the table all at once or, if the job stops, not at all.
 """
 
 from __future__ import annotations
@@ -15,11 +14,12 @@ from pyspark.sql import functions as F
 
 from lapidary.plans.accounts import ALL_COLUMNS, SHORT_COLUMNS, land_pulls
 from lapidary.session import ensure_checkpoint_dir, work_dir
-from lapidary.sources.store import path_exists, write_partitioned
+from lapidary.sources.segments import SegmentTable
 from lapidary.sources.tables import read_table
 
 KEY, DAY, OP, SEQ = "account_id", "load_date", "sys_change_operation", "ct_id"
-N_BUCKETS = 64
+#: Segments of similar size that are merged at least.
+MERGED_SEGMENTS = 8
 
 
 def reduce_state(rows: DataFrame) -> DataFrame:
@@ -29,24 +29,30 @@ def reduce_state(rows: DataFrame) -> DataFrame:
     return newest.dropDuplicates([SEQ, DAY])
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, n_buckets: int = N_BUCKETS) -> None:
-    b = batch.select(*ALL_COLUMNS).withColumn("_deleted_ever", F.col(OP) == "D").withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
-    )
-    touched = [r[0] for r in b.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, state_path):
-        current = spark.read.parquet(state_path).filter(F.col("_bucket").isin(touched))
-        rows = current.unionByName(b)
-    else:
-        rows = b
-    merged = reduce_state(rows).checkpoint()
-    write_partitioned(merged, state_path, ["_bucket"])
+def similar_segments(sizes: list[int]) -> int:
+    """How many of the newest segments to merge: as long as the next one isn't over twice as large as they are together."""
+    merged, total = 0, 0
+    for size in reversed(sizes):
+        if merged and size > 2 * total:
+            break
+        merged, total = merged + 1, total + size
+    return merged if merged >= MERGED_SEGMENTS else 0
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
+    """Add the changes of one micro-batch to the state, then merge small segments if there are many."""
+    state = SegmentTable(spark, state_path)
+    state.append(reduce_state(batch.select(*ALL_COLUMNS).withColumn("_deleted_ever", F.col(OP) == "D")))
+    live = list(state.live().values())
+    count = similar_segments([row.rows for row in live])
+    if count:
+        newest = [row.path for row in live[-count:]]
+        state.append(reduce_state(spark.read.parquet(*newest)), remove=newest)
 
 
 def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path).filter(~F.col("_deleted_ever")).drop("_deleted_ever", "_bucket")
+    """The current table: keys without any delete, with the rows of their newest day."""
+    return reduce_state(SegmentTable(spark, state_path).read()).filter(~F.col("_deleted_ever")).drop("_deleted_ever")
 
 
 def start_current_accounts_stream(spark: SparkSession, landing: str, state_path: str, checkpoint: str, schema, files_per_batch: int = 1, every: str | None = None):
@@ -71,7 +77,7 @@ def run_stream_current_accounts(spark: SparkSession, d: str) -> DataFrame:
     root = work_dir(spark, "stream_current_accounts")
     changes = read_table(spark, d, "account_changes").select(*ALL_COLUMNS)
     landing = f"{root}/landing"
-    changes.repartition(8, DAY).write.mode("errorifexists").parquet(landing)
+    changes.repartition(DAY).write.mode("errorifexists").parquet(landing)
     q = start_current_accounts_stream(spark, landing, f"{root}/state", f"{root}/_checkpoint", changes.schema, files_per_batch=4)
     q.awaitTermination()
     return current_from_state(spark, f"{root}/state").select(*SHORT_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapidary.plans import privacy, storage
 from lapidary.sources.files import read_json_parts, write_json_parts
+from lapidary.sources.segments import SegmentTable
 from lapidary.sources.store import VersionedTable, path_exists
 
 
@@ -48,9 +49,29 @@ def test_snapshot_expiry_is_idempotent(spark):
     root = scratch("expiry")
     out = storage.snapshot_expiry(spark, jobs, root)
     assert sorted(r.job_id for r in out.collect()) == [2, 3]
-    made = {f"{root}/policy_jobs/bq_load_date=2024-12-31"}
-    storage.expire_snapshots(spark, f"{root}/policy_jobs", "bq_load_date", dt.date(2024, 12, 31), 1, made)
-    assert spark.read.parquet(f"{root}/policy_jobs").count() == 2
+    assert storage.expire_days(SegmentTable(spark, f"{root}/policy_jobs"), dt.date(2024, 12, 31), 1) == []
+    assert SegmentTable(spark, f"{root}/policy_jobs").read().count() == 2
+
+
+def test_a_later_process_expires_what_an_earlier_one_stored(spark):
+    first = SegmentTable(spark, scratch("days"))
+    first.append_parts(spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2)), (3, dt.date(2024, 1, 3))], "id long, day date"), "day")
+    later = SegmentTable(spark, first.root)
+    assert storage.expire_days(later, dt.date(2024, 1, 3), 1) == ["2024-01-01", "2024-01-02"]
+    assert [r.id for r in later.read().collect()] == [3] and first.read(version=1).count() == 3
+    assert len(first.retired()) == 2
+    first.delete_retired()
+    assert [r.id for r in first.read().collect()] == [3] and not any(path_exists(spark, path) for path in first.retired())
+
+
+def test_rolling_copy_rolls_in_a_later_process(spark):
+    # made up for the test: account changes of four days
+    source = spark.createDataFrame([(i, dt.date(2024, 1, 1 + i // 2)) for i in range(8)], "ct_id long, load_date date")
+    source = source.select("*", *[F.lit("x").alias(c) for c in privacy.ACCOUNT_OUTPUT if c not in source.columns])
+    target = scratch("rolling")
+    privacy.rolling_masked_copy(spark, source.filter("ct_id < 5"), target, 3, dt.date(2024, 1, 3))
+    out = {r.load_date.day: (r.source_rows, r.target_rows) for r in privacy.rolling_masked_copy(spark, source, target, 2, dt.date(2024, 1, 4)).collect()}
+    assert out == {3: (2, 2), 4: (2, 2)}
 
 
 def test_archive_second_run_skips(spark, sf001):

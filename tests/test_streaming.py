@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lapidary.operators.changes import current_version
 from lapidary.plans.accounts import ALL_COLUMNS, SHORT_COLUMNS
 from lapidary.plans.responses import landed_response_load
+from lapidary.sources.segments import SegmentTable
 from lapidary.streaming import accounts as account_stream
 from lapidary.streaming import responses as response_stream
 
@@ -56,6 +58,38 @@ def test_stream_current_accounts_restart_repeat_late(spark):
     assert {r[0] for r in got} == {1, 3, 4}
 
 
+def test_stream_stopped_before_the_switch_loses_nothing(spark, monkeypatch):
+    root, p = tempfile.mkdtemp(prefix="lapidary-stream-"), pulls()
+    landing, state, ckpt = (os.path.join(root, x) for x in ("landing", "state", "ckpt"))
+    for day in p:
+        spark.createDataFrame(p[day], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    schema, commit, calls = spark.createDataFrame([], SCHEMA).schema, SegmentTable._commit, []
+
+    def stops(self, add, remove):
+        calls.append(add)
+        if len(calls) in (2, 5):  # the new segment is written, but the log doesn't name it yet
+            raise RuntimeError("stopped")
+        return commit(self, add, remove)
+
+    monkeypatch.setattr(SegmentTable, "_commit", stops)
+    monkeypatch.setattr(account_stream, "MERGED_SEGMENTS", 2)
+    for _ in range(6):
+        try:
+            account_stream.start_current_accounts_stream(spark, landing, state, ckpt, schema).awaitTermination()
+        except StreamingQueryException:
+            continue
+        break
+    got = sorted(map(tuple, account_stream.current_from_state(spark, state).select(*SHORT_COLUMNS).collect()))
+    every = spark.createDataFrame([r for day in p for r in p[day]], SCHEMA)
+    assert len(calls) > 5 and got == sorted(map(tuple, current_version(every, "account_id", "load_date", max(p)).select(*SHORT_COLUMNS).collect()))
+
+
+def test_only_small_segments_are_merged():
+    assert account_stream.similar_segments([1_000_000, *[10] * 8]) == 8
+    assert account_stream.similar_segments([1_000_000, *[10] * 7]) == 0
+    assert account_stream.similar_segments([]) == 0
+
+
 def test_stream_landed_responses_loads_each_once(spark):
     root = tempfile.mkdtemp(prefix="lapidary-stream-")
     landing, target, quarantine, ckpt = (os.path.join(root, x) for x in ("landing", "loaded", "quarantine", "ckpt"))
