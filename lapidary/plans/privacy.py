@@ -8,16 +8,18 @@ is bounded metadata read on the driver, the matching itself runs on Spark.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary.functions.fakes import MASK, fake
-from lapidary.session import work_dir
+from lapidary.session import ensure_checkpoint_dir, work_dir
 from lapidary.sources.tables import read_table
 from lapidary.sources.segments import SegmentTable
-from lapidary.sources.store import VersionedTable, path_exists
+from lapidary.sources.store import VersionedTable
 
 PURGE_AS_OF = "2024-12-31"
 PURGE_TABLES = ["account_changes", "web_events", "claim_headers"]
@@ -52,16 +54,17 @@ def _requests_of_shape(reqs: DataFrame, pk1: str, pk2: str | None) -> DataFrame:
     return r.select("request_id", "entity_pk01_value", "entity_pk02_value")
 
 
-def _match_counts(table: DataFrame, reqs: DataFrame, shapes: list[tuple], out: str) -> DataFrame:
-    """Rows of ``table`` each due request matches (a row may count for several requests)."""
+def _matches(table: DataFrame, reqs: DataFrame, shapes: list[tuple]) -> DataFrame:
+    """``request_id``, ``file`` and ``n``: rows that each due request matches, by file (a row may count for several requests).
+
+    Only key columns are read.
+    """
     parts = []
     for pk1, pk2 in shapes:
+        keys = table.select(*{pk1, pk2 or pk1}, F.col("_metadata.file_path").alias("file"))
         r = _requests_of_shape(reqs, pk1, pk2)
-        parts.append(table.join(r, _match_condition(table, r, pk1, pk2), "inner").groupBy("request_id").agg(F.count(F.lit(1)).alias(out)))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    return counts.groupBy("request_id").agg(F.sum(out).alias(out))
+        parts.append(keys.join(r, _match_condition(keys, r, pk1, pk2)).groupBy("request_id", "file").agg(F.count(F.lit(1)).alias("n")))
+    return reduce(DataFrame.union, parts)
 
 
 def _without_subjects(table: DataFrame, reqs: DataFrame, shapes: list[tuple]) -> DataFrame:
@@ -73,11 +76,12 @@ def _without_subjects(table: DataFrame, reqs: DataFrame, shapes: list[tuple]) ->
     return keep
 
 
-def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame, as_of: str, root: str) -> DataFrame:
-    """Erase due subjects from every named table and its older versions, verify, mark requests done.
+def purge_subjects(spark: SparkSession, tables: dict[str, SegmentTable], requests: DataFrame, as_of: str, root: str) -> DataFrame:
+    """Erase due subjects from every named table and all its versions, verify, mark requests done.
 
-    Fails, before anything is marked, when a due request names a table that isn't given, or when a
-    version that an earlier run left in ``root`` still holds a subject: only its owner may remove it.
+    Only files that hold a subject are rewritten. Files of earlier runs leave the tables too, but their owner must delete
+    them: the tables list them as retired. The marked requests are stored in ``root``. Fails, before anything is changed,
+    when a due request names a table that isn't given. Returns the rows that each request matched in its table.
     """
     due = due_requests(requests, as_of).cache()
     shapes_by_table: dict[str, list[tuple]] = {}
@@ -87,34 +91,24 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
     if unknown:
         raise ValueError(f"purge requests name unknown tables: {', '.join(unknown)}")
 
-    def purge_table(name: str, df: DataFrame) -> DataFrame:
-        shapes = shapes_by_table[name]
-        store = VersionedTable(spark, f"{root}/{name}")
+    def purge_table(name: str) -> DataFrame:
+        shapes, table = shapes_by_table[name], tables[name]
         reqs = due.filter(F.col("table_name") == name)
-        for version in store.versions():
-            if path_exists(spark, store.version_path(version)) and _match_counts(store.read(version), reqs, shapes, "n").limit(1).count():
-                raise RuntimeError(f"version {version} of {name}, written by an earlier run, still holds purged subjects; remove it first")
-        store.commit(df)
-        before = store.read()
-        removed = _match_counts(before, reqs, shapes, "rows_removed")
-        old = store.current_version()
-        store.commit(_without_subjects(before, reqs, shapes))
-        remaining = _match_counts(store.read(), reqs, shapes, "rows_remaining")
-        res = reqs.select("request_id", "table_name").join(removed, "request_id", "left").join(remaining, "request_id", "left")
-        res = res.select("request_id", "table_name", F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"),
-                         F.coalesce("rows_remaining", F.lit(0)).alias("rows_remaining")).checkpoint()
-        if res.filter(F.col("rows_remaining") > 0).limit(1).count():
+
+        def found(paths: Iterable[str]) -> DataFrame:
+            return _matches(spark.read.parquet(*paths), reqs, shapes)
+
+        removed = found(table.live()).groupBy("request_id").agg(F.sum("n").alias("rows_removed")).checkpoint()
+        files = {table.path_of(row["file"]) for row in found(table.stored()).select("file").distinct().collect()}
+        table.rewrite(files, lambda rows: _without_subjects(rows, reqs, shapes))
+        if found(table.stored()).limit(1).count():
             raise RuntimeError(f"purged subjects are still present in {name}")
-        store.drop_version(old)
-        return res
-
-    # touched tables are independent, so each is rewritten and verified in its own thread of Spark jobs
-    touched = [(n, df) for n, df in tables.items() if n in shapes_by_table]
-    with ThreadPoolExecutor(max_workers=max(1, min(4, len(touched)))) as pool:
-        results = list(pool.map(lambda item: purge_table(*item), touched))
-    report = spark.createDataFrame([], "request_id long, table_name string, rows_removed long, rows_remaining long")
-    for r in results:
-        report = report.unionByName(r)
+        return reqs.select("request_id", "table_name").join(removed, "request_id", "left")
+
+    # tables are independent, so each is rewritten and verified in its own thread of Spark jobs
+    ensure_checkpoint_dir(spark)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(purge_table, shapes_by_table))
     done = due.select("request_id").withColumn("_done", F.lit(True))
     marked = requests.join(done, "request_id", "left").select(
         *[c for c in requests.columns if c not in ("purge_flag", "requester_email")],
@@ -122,16 +116,20 @@ def purge_subjects(spark: SparkSession, tables: dict[str, DataFrame], requests:
         F.when(F.col("_done"), F.lit("")).otherwise(F.col("requester_email")).alias("requester_email"),
     )
     VersionedTable(spark, f"{root}/purge_requests").commit(marked)
-    unmatched_tables = due.join(report.select("request_id"), "request_id", "left_anti").select(
-        "request_id", "table_name", F.lit(0).cast("bigint").alias("rows_removed"), F.lit(0).cast("bigint").alias("rows_remaining")
-    )
+    none = spark.createDataFrame([], "request_id long, table_name string, rows_removed long")
+    report = reduce(DataFrame.union, results, none).select("request_id", "table_name", F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"), F.lit(0).cast("bigint").alias("rows_remaining"))
+    report = report.checkpoint()
     due.unpersist()
-    return report.unionByName(unmatched_tables).select("request_id", "table_name", F.col("rows_removed").cast("bigint"), F.col("rows_remaining").cast("bigint"))
+    return report
 
 
 def run_purge_subjects(spark: SparkSession, d: str) -> DataFrame:
-    tables = {t: read_table(spark, d, t) for t in PURGE_TABLES}
-    return purge_subjects(spark, tables, read_table(spark, d, "purge_requests"), PURGE_AS_OF, work_dir(spark, "purge_subjects"))
+    """Store the lake's tables as segments, then purge them."""
+    root, tables = work_dir(spark, "purge_subjects"), {}
+    for name in PURGE_TABLES:
+        tables[name] = SegmentTable(spark, f"{root}/{name}")
+        tables[name].append(read_table(spark, d, name))
+    return purge_subjects(spark, tables, read_table(spark, d, "purge_requests"), PURGE_AS_OF, root)
 
 
 def pseudonymize(df: DataFrame, mapping: dict[str, str], output: list[str], secret: str = DEFAULT_SECRET) -> DataFrame:

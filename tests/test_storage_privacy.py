@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapidary.plans import privacy, storage
-from lapidary.sources.files import read_json_parts, write_json_parts
+from lapidary.sources.files import list_names, read_json_parts, write_json_parts
 from lapidary.sources.segments import SegmentTable
 from lapidary.sources.store import VersionedTable, path_exists
 
@@ -94,6 +94,13 @@ REQUEST_SCHEMA = ("request_id long, scrub_run_id string, table_name string, prim
                   "primary_key02 string, entity_pk02_value string, purge_flag string, purge_date string, requester_email string")
 
 
+def stored(spark, root, **tables):
+    found = {name: SegmentTable(spark, f"{root}/{name}") for name in tables}
+    for name, rows in tables.items():
+        found[name].append(rows)
+    return found
+
+
 def test_purge_removes_subjects_everywhere(spark):
     accounts = spark.createDataFrame([(1, 10, "a@x"), (1, 11, "a@x"), (2, 12, "b@x")], "account_id long, ct_id long, email string")
     events = spark.createDataFrame([("u1", "e1"), ("u2", "e2"), ("u1", "e3")], "distinct_id string, insert_id string")
@@ -105,29 +112,44 @@ def test_purge_removes_subjects_everywhere(spark):
         (4, "r", "web_events", "distinct_id", "u2", None, None, "Y", "", "req@example.com"),
     ], REQUEST_SCHEMA)
     root = scratch("purge")
-    report = {r.request_id: r for r in privacy.purge_subjects(spark, {"account_changes": accounts, "web_events": events}, requests, "2024-12-31", root).collect()}
+    tables = stored(spark, root, account_changes=accounts, web_events=events)
+    report = {r.request_id: r for r in privacy.purge_subjects(spark, tables, requests, "2024-12-31", root).collect()}
     assert {k: (v.rows_removed, v.rows_remaining) for k, v in report.items()} == {1: (2, 0), 2: (1, 0)}
-    acc = VersionedTable(spark, f"{root}/account_changes")
-    assert [r.account_id for r in acc.read().collect()] == [2] and acc.versions() == [1, 2]
-    assert not path_exists(spark, acc.version_path(1))
-    ev = sorted(r.insert_id for r in VersionedTable(spark, f"{root}/web_events").read().collect())
-    assert ev == ["e1", "e2"]
+    assert [r.account_id for r in tables["account_changes"].read().collect()] == [2]
+    assert sorted(r.insert_id for r in tables["web_events"].read().collect()) == ["e1", "e2"]
     marked = {r.request_id: r for r in VersionedTable(spark, f"{root}/purge_requests").read().collect()}
     assert (marked[1].purge_flag, marked[1].requester_email, marked[3].requester_email) == ("DONE", "", "req@example.com")
 
 
-def test_purge_fails_on_unknown_tables_and_on_versions_of_earlier_runs(spark):
-    accounts = spark.createDataFrame([(1, "a@x"), (2, "b@x")], "account_id long, email string")
-    # made up for the test: one due request each for a stored and for an unknown table
-    known = (1, "r", "account_changes", "account_id", "1", None, None, "Y", "2024-01-01", "req@example.com")
-    unknown = (2, "r", "elsewhere", "id", "1", None, None, "Y", "2024-01-01", "req@example.com")
+# made up for the test: due requests for account 1 and for an unknown table
+ACCOUNT_REQUEST = (1, "r", "account_changes", "account_id", "1", None, None, "Y", "2024-01-01", "req@example.com")
+UNKNOWN_REQUEST = (2, "r", "elsewhere", "id", "1", None, None, "Y", "2024-01-01", "req@example.com")
+
+
+def test_purge_fails_on_unknown_tables_before_any_change(spark):
     root = scratch("purge")
+    tables = stored(spark, root, account_changes=spark.createDataFrame([(1, "a@x"), (2, "b@x")], "account_id long, email string"))
     with pytest.raises(ValueError, match="elsewhere"):
-        privacy.purge_subjects(spark, {"account_changes": accounts}, spark.createDataFrame([known, unknown], REQUEST_SCHEMA), "2024-12-31", root)
-    VersionedTable(spark, f"{root}/account_changes").commit(accounts)
-    with pytest.raises(RuntimeError, match="version 1"):
-        privacy.purge_subjects(spark, {"account_changes": accounts}, spark.createDataFrame([known], REQUEST_SCHEMA), "2024-12-31", root)
-    assert not path_exists(spark, f"{root}/purge_requests")
+        privacy.purge_subjects(spark, tables, spark.createDataFrame([ACCOUNT_REQUEST, UNKNOWN_REQUEST], REQUEST_SCHEMA), "2024-12-31", root)
+    assert tables["account_changes"].read().count() == 2 and not path_exists(spark, f"{root}/purge_requests")
+
+
+def test_purge_cleans_older_versions_and_rewrites_only_files_with_subjects(spark):
+    root = scratch("purge")
+    rows = spark.createDataFrame([(i, f"{i}@x") for i in range(40)], "account_id long, email string")
+    earlier = stored(spark, root, account_changes=rows.repartitionByRange(4, "account_id"))["account_changes"]
+    (old,) = earlier.live()
+    earlier.append(rows.filter("account_id < 3"), remove=[old])
+    files = {f"{old}/{name}" for name in list_names(spark, old) if name.endswith(".parquet")}
+    table = SegmentTable(spark, earlier.root)  # a later run
+    report = privacy.purge_subjects(spark, {"account_changes": table}, spark.createDataFrame([ACCOUNT_REQUEST], REQUEST_SCHEMA), "2024-12-31", root)
+    assert [tuple(r) for r in report.collect()] == [(1, "account_changes", 1, 0)]
+    assert sorted(r.account_id for r in table.read().collect()) == [0, 2]
+    assert sorted(r.account_id for r in table.read(version=1).collect()) == [0, *range(2, 40)]
+    assert len(files) == 4 and len(files & table.live(version=1).keys()) == 3
+    assert len(files & set(table.retired())) == 4 and old not in table.retired()
+    table.append(rows.filter("account_id = 7"), remove=table.live())
+    assert [r.account_id for r in table.read().collect()] == [7]
 
 
 def test_pseudonyms_are_consistent(spark):
