@@ -244,19 +244,26 @@ def _near(differ: F.Column, sizes: F.Column, percent: int) -> F.Column:
     return differ * (100 + percent) <= sizes * (100 - percent)
 
 
+def _only_in_one(one_all: str, one_any: str) -> F.Column:
+    """Cells that hold an odd number of n-grams in every set of one side and an even one in every set of the other."""
+
+    def only(every: str, some: str, c: str) -> F.Column:
+        return F.col(f"{every}{c}").bitwiseAND(F.bitwise_not(F.col(f"{some}{c}")))
+
+    return sum(F.bit_count(only(one_all, "other_any_", c).bitwiseOR(only("other_all_", one_any, c))) for c in PARITIES)
+
+
 def _groups_that_meet(rows: DataFrame, percent: int) -> DataFrame:
-    """``gram, component, other``: pairs of components with an n-gram in common whose sets there can be similar enough."""
+    """``gram, component, other``: pairs of components with an n-gram in common whose sets there can be similar enough.
+
+    The sizes and parities of the sets of ``other`` come with it.
+    """
     bits = [f(c).alias(f"{name}_{c}") for c in PARITIES for name, f in (("all", F.bit_and), ("any", F.bit_or))]
     parts = rows.groupBy("gram", "component").agg(F.min(_size("place")).alias("low"), F.max(_size("place")).alias("high"), *bits)
     others = parts.select("gram", F.col("component").alias("other"), *(F.col(c).alias(f"other_{c}") for c in parts.columns[2:]))
-
-    def only(one: str, two: str, c: str) -> F.Column:
-        return F.col(f"{one}all_{c}").bitwiseAND(F.bitwise_not(F.col(f"{two}any_{c}")))
-
-    differ = sum(F.bit_count(only("", "other_", c).bitwiseOR(only("other_", "", c))) for c in PARITIES)
     sizes = (100 * F.col("high") >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * F.col("low"))
-    near = sizes & _near(differ, F.col("high") + F.col("other_high"), percent)
-    return parts.join(others, "gram").where((F.col("component") < F.col("other")) & near).select("gram", "component", "other")
+    near = sizes & _near(_only_in_one("all_", "any_"), F.col("high") + F.col("other_high"), percent)
+    return parts.join(others, "gram").where((F.col("component") < F.col("other")) & near).select("gram", "component", *others.columns[1:])
 
 
 def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> DataFrame:
@@ -313,7 +320,11 @@ def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> Dat
     follow = F.least(x - F.col("place").bitwiseAND(0xFFFFFFFF), y - F.col("other_place").bitwiseAND(0xFFFFFFFF))
     differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES)
     near = _alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6) & _near(differ, x + y, percent)
-    pairs = rows.join(meet, ["gram", "component"]).join(other, ["gram", "other"]).where(near)
+    # each set is held against the whole other group first, or a large group would meet every set of many others
+    alone = _size("place")
+    may = (100 * alone >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * alone) & _near(_only_in_one("", ""), alone + F.col("other_high"), percent)
+    single = rows.join(meet, ["gram", "component"]).where(may).select(*rows.columns, "other")
+    pairs = single.join(other, ["gram", "other"]).where(near)
     pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
     pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
     pairs = pairs.join(tested, ["a", "b"], "left_anti")
