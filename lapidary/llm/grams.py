@@ -310,7 +310,8 @@ def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> Dat
 
     # then every pair that shares an n-gram, but isn't connected yet
     rows = stored(rows.select("gram", "node", "place", "component").join(nodes.select("node", *PARITIES), "node"))
-    meet = _groups_that_meet(rows, percent)
+    meet = stored(_groups_that_meet(rows, percent))
+    release_finished(df.sparkSession)
     other = rows.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "place", *PARITIES)), F.col("component").alias("other"))
     # Similar sets share at least ``least`` n-grams. Past a position where fewer than ``least - spare`` can follow, the n-grams
     # before it make up the difference only if they are more than ``spare``. Few enough follow at the ends of both prefixes.
@@ -323,7 +324,8 @@ def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> Dat
     # each set is held against the whole other group first, or a large group would meet every set of many others
     alone = _size("place")
     may = (100 * alone >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * alone) & _near(_only_in_one("", ""), alone + F.col("other_high"), percent)
-    single = rows.join(meet, ["gram", "component"]).where(may).select(*rows.columns, "other")
+    single = stored(rows.join(meet, ["gram", "component"]).where(may).select(*rows.columns, "other"))
+    release_finished(df.sparkSession)
     pairs = single.join(other, ["gram", "other"]).where(near)
     pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
     pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
