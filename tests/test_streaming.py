@@ -7,7 +7,6 @@ import os
 import tempfile
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from lapidary.operators.changes import current_version
 from lapidary.plans.accounts import ALL_COLUMNS, SHORT_COLUMNS
