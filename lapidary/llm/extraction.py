@@ -31,6 +31,13 @@ AROUND_WORDS = set(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar widget widgets header masthead footer toolbar topbar "
     "comment comments discussion disqus replies reply respond share sharing social related recommended newsletter subscribe subscription signup login search".split()
 )
+#: Words that only name a part. In an article, and for headings and paragraphs, a class or id marks surroundings if
+#: all its other words are among these: ``share-tools`` does, ``market-share`` doesn't.
+PART_WORDS = set(
+    "tools tool links link buttons button bar box boxes list lists item items form forms wrap wrapper container content inner outer area block section "
+    "panel row column text title heading icons icon post posts article articles story stories news media site page main top bottom left right slot unit label this".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: A paragraph or list item ends where the next one starts; cells and rows likewise.
 ENDS_BEFORE = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
                "tr": {"tr", "td", "th", "p"}, "option": {"option"}}
@@ -38,6 +45,8 @@ ENDS_BEFORE = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"d
 MOST_TEXT, FAIR_SHARE = 0.95, 0.1
 #: Text that a wrapped element needs to be shown after all, as a share of the text outside wrappers.
 SHOWN_FROM = {"main": 0, "article": 0.25}
+#: Text that an ``article`` beside the fullest one needs, as a share of that one's, to be a further part of the text.
+FURTHER_PART = 0.25
 #: Hosts up to which their winning paths are sent to all executors instead of being joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
@@ -46,27 +55,44 @@ NAMED = re.compile(r"""(?:^|[\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def around(tag: str, named: dict[str, str], in_story: bool) -> set[str]:
+    """Words of the class, id and role of an element that mark it as surroundings.
+
+    The id of a heading or paragraph repeats its text, so it tells nothing.
+    """
+    found, strict = set(), in_story or tag in HEADINGS or tag == "p"
+    for name, value in named.items():
+        if name == "id" and (tag in HEADINGS or tag == "p"):
+            continue
+        for token in value.split():
+            words = {w.lower() for w in WORD.findall(token)}
+            if not strict or words <= AROUND_WORDS | PART_WORDS:
+                found |= words & AROUND_WORDS
+    return found - {"header"} if strict else found
+
+
 class Element:
-    """``wrap`` is the nearest element, itself included, that a class word or a form marks as surroundings."""
+    """``wrap`` is the nearest element, itself included, that a class word, a form or a header marks as surroundings.
 
-    __slots__ = ("tag", "parent", "path", "hidden", "wrap", "chars")
+    ``in_story`` tells whether an ``article`` or ``main`` is around it, ``headline`` whether it holds a heading.
+    """
+
+    __slots__ = ("tag", "parent", "path", "hidden", "wrap", "chars", "in_story", "marks", "headline")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(attributes)} if "=" in attributes else {}
-        words = {w.lower() for value in named.values() for w in WORD.findall(value)} & AROUND_WORDS
         classes = sorted({re.sub(r"\d+", "", c) for c in named.get("class", "").split()} - {""})
-        self.tag, self.parent, self.chars = "main" if named.get("role") == "main" else tag, parent, 0
+        self.tag, self.parent, self.chars, self.headline = "main" if named.get("role") == "main" else tag, parent, 0, False
         self.path = f"{parent.path if parent else ''}/{'.'.join([tag, *classes])}"
-        if (tag == "header" or "header" in words) and self.within("article"):  # the headline
-            words = set() if tag == "header" else words - {"header"}
-        self.hidden = bool(parent and parent.hidden or tag in UNSEEN or tag in AROUND or tag == "header" and not self.within("article"))
-        self.wrap = self if tag == "form" or words and self.tag not in {"html", "body", "article", "main"} else parent and parent.wrap
-
-    def within(self, tag: str) -> bool:
-        at = self.parent
-        while at and at.tag != tag:
-            at = at.parent
-        return at is not None
+        self.in_story = bool(parent and (parent.in_story or parent.tag in SHOWN_FROM))
+        self.marks = around(tag, named, self.in_story) if named else set()
+        if tag == "header":
+            self.marks = set() if self.in_story else {"header"}
+        self.hidden = bool(parent and parent.hidden or tag in UNSEEN or tag in AROUND)
+        self.wrap = self if tag == "form" or self.marks and self.tag not in {"html", "body", "article", "main"} else parent and parent.wrap
+        if tag in HEADINGS:
+            while parent and not parent.headline:
+                parent.headline, parent = True, parent.parent
 
 
 def blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -119,16 +145,23 @@ def blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             close = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, position)
             position, at = close.end() if close else end, at.parent
     end_block()
-    shown = {None, *wraps_to_show(elements)}
-    for wrap, chars in [(w, w.chars) for w in shown if w]:
+    show(elements, wraps_to_show(elements))
+    return elements, found
+
+
+def show(elements: list[Element], wraps: list[Element]) -> None:
+    """Counts the text of ``wraps`` as visible, and that of all other wrappers as none; elements shown have no ``wrap`` then."""
+    shown = {None, *wraps}
+    for wrap, chars in [(w, w.chars) for w in wraps]:
         holder = wrap.parent
         while holder:
             holder.chars += chars
             holder = holder.parent
     for e in elements:
-        if e.wrap not in shown:
+        if e.wrap in shown:
+            e.wrap = None
+        else:
             e.chars = 0
-    return elements, [(holder, text) for holder, text in found if holder.wrap in shown]
 
 
 def wraps_to_show(elements: list[Element]) -> list[Element]:
@@ -139,7 +172,7 @@ def wraps_to_show(elements: list[Element]) -> list[Element]:
     """
     outside = elements[0].chars
     told = max((e.chars for e in elements if e.tag in SHOWN_FROM and not e.wrap), default=0)
-    wrapped = [e for e in elements if e.wrap and e.chars and (e.chars > outside or e.tag in SHOWN_FROM and e.chars > max(told, SHOWN_FROM[e.tag] * outside))]
+    wrapped = [e for e in elements if e.wrap and e.wrap.tag != "header" and e.chars and (e.chars > outside or e.tag in SHOWN_FROM and e.chars > max(told, SHOWN_FROM[e.tag] * outside))]
     wraps, at = [], max(wrapped, key=lambda e: (e.tag == "main", e.chars), default=None)
     while at and at.wrap:
         wraps.append(at.wrap)
@@ -175,12 +208,22 @@ def agreed(elements: list[Element], own: Element, paths: list[str]) -> Element:
 
 
 def main_text(html: str, paths: list[str] = ()) -> str:
-    """Text of the article, a line for each block; ``paths`` are those on which the host's pages have it, best first."""
+    """Text of the article, a line for each block; ``paths`` are those on which the host's pages have it, best first.
+
+    Further parts of the article in sibling ``article`` elements belong to it, and so does a header with the headline
+    inside a container narrower than the page.
+    """
     elements, found = blocks(html)
     chosen = agreed(elements, article_of(elements), paths)
+    parts = {chosen}
+    if chosen.tag == "article":
+        parts |= {e for e in elements if e.tag == "article" and e.parent is chosen.parent and not e.marks and e.chars >= FURTHER_PART * chosen.chars}
+    narrow = elements[0].chars and chosen.tag not in {"", "html", "body"} and "." in chosen.path.rpartition("/")[2]
 
     def inside(e: Element | None) -> bool:
-        while e and e is not chosen:
+        while e and e not in parts:
+            if e.wrap is e and not (narrow and e.marks == {"header"} and e.headline):
+                return False
             e = e.parent
         return e is not None
 

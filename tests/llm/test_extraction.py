@@ -32,6 +32,31 @@ def test_headline_in_a_header_of_the_article():
         assert extraction.main_text(f'<article><{tag} class="entry-header"><h1>Head</h1></{tag}><p>Prose.</p></article>') == "Head\nProse."
 
 
+def test_headlines_outside_an_article_element():
+    prose = "Prose of the story. " * 9
+    for start, end in (
+        ("<main><header><h1>Head</h1></header>", "</main>"),
+        ('<main><div class="post-header"><h1>Head</h1></div>', "</main>"),
+        ('<div class="story"><h2 class="section-header">Head</h2>', "</div>"),
+        ('<div class="story"><div class="story-header"><h2>Head</h2></div>', "</div>"),
+        ('<div class="story"><header><h2>Head</h2></header>', "</div>"),
+    ):
+        page = f'<body><header><h1>Site</h1></header><div class="header"><h1>Site</h1></div>{start}<p>{prose}</p>{end}<div class="comments"><p>First!</p></div></body>'
+        assert extraction.main_text(page) == f"Head\n{prose.strip()}", start
+
+
+def test_class_words_that_belong_to_the_article():
+    inner = '<p class="market-share">a</p><div class="search-method">b</div><h2 id="related-work">c</h2><h2 id="discussion">d</h2>'
+    around = '<div class="share-tools">x</div><p class="advert">x</p><div id="related-posts"><p>x</p></div><nav>x</nav><section id="comments"><h2>x</h2><p>x</p></section>'
+    assert extraction.main_text(f"<article>{inner}{around}</article>") == "a\nb\nc\nd"
+
+
+def test_articles_in_several_parts():
+    first, second = "First part. " * 20, "Second part. " * 9
+    rest = '<article class="comment">' + "I disagree. " * 15 + "</article><article>Read this too</article>"
+    assert extraction.main_text(f"<main><article>{first}</article><article>{second}</article>{rest}</main>") == f"{first.strip()}\n{second.strip()}"
+
+
 def test_odd_pages():
     assert extraction.main_text("") == "" and extraction.main_text("<p") == "" and extraction.main_text("<script>x") == ""
     assert extraction.main_text("just text") == "just text"
