@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapidary.operators.relational import densify_months, drop_copies, month_sequence, month_start
+from lapidary.operators.relational import densify_months, drop_copies, month_sequence, month_start, newest_value
 from lapidary.session import ensure_checkpoint_dir, work_dir
+from lapidary.sources.segments import SegmentTable
 from lapidary.sources.tables import read_table
 from lapidary.plans.policy import bound_versions, newest_snapshot
 
@@ -37,6 +38,20 @@ def accounting_ts(status: str = "line_status") -> F.Column:
     )
 
 
+def line_movements(lines: DataFrame) -> DataFrame:
+    """``lines`` with the amount each one moves in the four buckets, whatever the business type of its claim."""
+    zero = F.lit(0).cast(MONEY)
+    amt = F.col("amount").cast(MONEY)
+    tt = F.col("transaction_type")
+    eroding = F.coalesce(F.col("does_not_erode_reserves"), F.lit(False)) == F.lit(False)
+    return lines.withColumns({
+        "reserve": F.when(tt == "Reserve", amt).when((tt == "Payment") & eroding, -amt).otherwise(zero),
+        "paid": F.when(tt == "Payment", amt).otherwise(zero),
+        "recovery_reserve": F.when(tt == "RecoveryReserve", amt).when(tt == "Recovery", -amt).otherwise(zero),
+        "recovered": F.when(tt == "Recovery", amt).otherwise(zero),
+    })
+
+
 def claim_measures(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Split each distinct claim line into reserve, paid, recovery-reserve and recovered.
 
@@ -45,24 +60,21 @@ def claim_measures(lines: DataFrame, headers: DataFrame) -> DataFrame:
     only lines whose claim is known and brings the claim's business type along.
     """
     zero = F.lit(0).cast(MONEY)
-    amt = F.col("amount").cast(MONEY)
-    tt = F.col("transaction_type")
-    eroding = F.coalesce(F.col("does_not_erode_reserves"), F.lit(False)) == F.lit(False)
     ceded = F.col("business_type") == "Ceded"
     cost_class = F.create_map(*[F.lit(x) for kv in COST_CLASSES.items() for x in kv])[F.col("cost_type")]
     hdr = headers.select("claim_number", "business_type", "product_code", F.col("loss_date").alias("claim_loss_date"), "fixed_id", "policy_number")
     return (
-        drop_copies(lines, ["line_id"])
+        line_movements(drop_copies(lines, ["line_id"]))
         .join(hdr, "claim_number", "inner")
         .select(
             "line_id",
             "claim_number",
             cost_class.alias("cost_class"),
             accounting_ts().alias("accounting_ts"),
-            F.when(tt == "Reserve", amt).when((tt == "Payment") & eroding, -amt).otherwise(zero).alias("reserve"),
-            F.when(tt == "Payment", amt).otherwise(zero).alias("paid"),
-            F.when(ceded, zero).when(tt == "RecoveryReserve", amt).when(tt == "Recovery", -amt).otherwise(zero).alias("recovery_reserve"),
-            F.when(ceded, zero).when(tt == "Recovery", amt).otherwise(zero).alias("recovered"),
+            "reserve",
+            "paid",
+            F.when(ceded, zero).otherwise(F.col("recovery_reserve")).alias("recovery_reserve"),
+            F.when(ceded, zero).otherwise(F.col("recovered")).alias("recovered"),
             "business_type",
             "product_code",
             "claim_loss_date",
@@ -266,8 +278,8 @@ def claim_status_intervals(headers: DataFrame) -> DataFrame:
     )
 
 
-def claim_policy_version(headers: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each claim, the bound policy version in effect at the loss date (as-of join).
+def claim_policy_version(headers: DataFrame, versions: DataFrame, key: str = "claim_number") -> DataFrame:
+    """For each claim, named by ``key``, the bound policy version in effect at the loss date (as-of join).
 
     Equi-join on policy number with the time condition as a residual, then keep the
     latest qualifying version per claim; a left join keeps claims without one.
@@ -275,16 +287,66 @@ def claim_policy_version(headers: DataFrame, versions: DataFrame) -> DataFrame:
     v = versions.select(
         "policy_number", "job_id", "term_number", "model_number", "tran_type", "trans_eff_date"
     )
-    c = headers.select("claim_number", "policy_number", "loss_date")
+    c = headers.select(key, "policy_number", "loss_date")
     joined = c.join(v, (c.policy_number == v.policy_number) & (v.trans_eff_date <= c.loss_date), "left").drop(v.policy_number)
-    w = Window.partitionBy("claim_number").orderBy(
+    w = Window.partitionBy(key).orderBy(
         F.col("trans_eff_date").desc_nulls_last(), F.col("model_number").desc_nulls_last(), F.col("job_id").desc_nulls_last()
     )
     return (
         joined.withColumn("_n", F.row_number().over(w))
         .filter("_n = 1")
-        .select("claim_number", "job_id", "term_number", "model_number", "tran_type")
+        .select(key, "job_id", "term_number", "model_number", "tran_type")
+    )
+
+
+def claims_mart(headers: DataFrame, lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per claim with its present status, the policy version at its loss and its money.
+
+    Lines are summed per claim number before they meet the headers, so a claim with very many lines costs no
+    skewed join. Claims without lines have sums of zero; ceded claims have no recoveries.
+    """
+    zero = F.lit(0).cast(MONEY)
+    money = line_movements(drop_copies(lines, ["line_id"]))
+
+    def total(value: str, *cost_types: str) -> F.Column:
+        counted = F.when(F.col("cost_type").isin(*cost_types), F.col(value)) if cost_types else F.col(value)
+        return F.sum(counted).cast(MONEY)
+
+    sums = money.groupBy("claim_number").agg(
+        total("reserve").alias("outstanding_reserve"),
+        total("paid", "ClaimCost").alias("paid_loss"),
+        total("paid", "DCC", "AO").alias("paid_expense"),
+        total("recovered").alias("recovered"),
+        total("recovery_reserve").alias("recovery_reserve"),
     )
+    entered = F.filter("status_history", lambda h: h["entered_ts"].isNotNull())
+    latest = F.array_max(F.transform(entered, lambda h: F.struct(h["entered_ts"], h["history_id"], h["status"])))["status"]
+    reopened = F.size(F.filter(F.coalesce("status_history", F.array()), lambda h: h["status"] == "Reopened"))
+    claims = headers.select("claim_id", "claim_number", "product_code", "business_type", latest.alias("current_status"), reopened.cast("bigint").alias("n_reopened"))
+    picked = claim_policy_version(headers, versions, "claim_id").select("claim_id", "job_id")
+    ceded = F.coalesce(F.col("business_type") == "Ceded", F.lit(False))
+    return claims.join(picked, "claim_id", "left").join(sums, "claim_number", "left").select(
+        "claim_id", "claim_number", "product_code", "current_status", "n_reopened", "job_id",
+        *[F.coalesce(c, zero).alias(c) for c in ("outstanding_reserve", "paid_loss", "paid_expense")],
+        *[F.when(ceded, zero).otherwise(F.coalesce(c, zero)).alias(c) for c in ("recovered", "recovery_reserve")],
+    )
+
+
+def unknown_claim_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, copies once, whose claim has no header."""
+    return drop_copies(lines, ["line_id"]).join(headers.select("claim_number"), "claim_number", "left_anti").select(lines.columns)
+
+
+def build_claims_mart(spark: SparkSession, headers: DataFrame, lines: DataFrame, versions: DataFrame, root: str, load_date: dt.date) -> DataFrame:
+    """Publish the claims of a load date, with lines of unknown claims stored beside them as violations.
+
+    A rerun replaces what the same day published before; other days stay as they are. Returns the day's claims.
+    """
+    day = load_date.isoformat()
+    for name, rows in (("violations", unknown_claim_lines(headers, lines)), ("claims", claims_mart(headers, lines, versions))):
+        table = SegmentTable(spark, f"{root}/{name}")
+        table.append(rows.withColumn("load_date", F.lit(load_date)), tag=day, remove=[path for path, row in table.live().items() if row.tag == day])
+    return table.read().filter(F.col("load_date") == F.lit(load_date)).drop("load_date")
 
 
 # --- jobs over the lake tables -------------------------------------------------
@@ -303,6 +365,14 @@ def run_claim_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _measures(spark, tables_dir).select(*MEASURE_COLUMNS)
 
 
+def run_claims_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims of the newest load date of the headers."""
+    headers, lines = (read_table(spark, tables_dir, name) for name in ("claim_headers", "claim_lines"))
+    load_date = newest_value(headers, "bq_load_date") or dt.date.today()
+    versions = bound_versions(read_table(spark, tables_dir, "policy_jobs"))
+    return build_claims_mart(spark, headers, lines, versions, work_dir(spark, "claims_mart"), load_date)
+
+
 def run_claim_ledger_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_ledger_labels(read_table(spark, tables_dir, "claim_lines"))
 

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapidary.functions.keys import hash_key
-from lapidary.operators.relational import drop_copies, pin_newest
+from lapidary.operators.relational import drop_copies, pin_newest, top_by_struct
+from lapidary.session import work_dir
+from lapidary.sources.store import write_partitioned
 from lapidary.sources.tables import read_table
 
 MONEY = "decimal(38,9)"
@@ -204,6 +206,62 @@ def product_risk_spine(versions: DataFrame, slices: DataFrame) -> DataFrame:
     return versions.select("job_id", "product_code").join(items, "job_id", "left")
 
 
+def month_ends(year: int) -> list[dt.datetime]:
+    """The last day of each month of ``year``, at midnight."""
+    return [dt.datetime(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1) for month in range(1, 13)]
+
+
+def item_inforce(versions: DataFrame, slices: DataFrame, postings: DataFrame, at: list[dt.datetime]) -> DataFrame:
+    """Insured items of the terms in force at each time of ``at``, with their limit and premium.
+
+    The version of a term at a time is the last one that has taken effect by then. Only scheduled items have a limit.
+    Every row is multiplied by the times it counts at and then reduced per key, so no range join is needed.
+    """
+    times = F.array(*[F.lit(t).cast("timestamp_ntz") for t in at])
+    term = ["month_end", "policy_number", "term_number"]
+    since = F.explode(F.filter(times, lambda e: e >= F.col("trans_eff_date"))).alias("month_end")
+    effective = versions.select("policy_number", "term_number", "model_number", "job_id", "tran_type", "period_eff_date", "period_end_date", since)
+    last = top_by_struct(effective, term, [F.col("model_number"), F.col("job_id")], ["job_id", "tran_type", "period_eff_date", "period_end_date"])
+    e = F.col("month_end")
+    inforce = last.where((F.col("period_eff_date") <= e) & (e < F.col("period_end_date")) & ~F.coalesce(F.col("tran_type") == "Cancellation", F.lit(False)))
+
+    kept = slices.where("is_inactive = 0").select(
+        F.col("branch_id").alias("job_id"), "fixed_id", "slice_id", "effective_date", "expiration_date", "item_class", "risk_state",
+        F.when(F.col("coverage_type_code") == "SCH", F.col("item_limit").cast(MONEY)).otherwise(F.lit(0).cast(MONEY)).alias("item_limit"),
+    )
+    insured = inforce.join(kept, "job_id").where(in_effect_at(e)).withColumn("starts", slice_start())
+    items = top_by_struct(insured, [*term, "job_id", "fixed_id"], [F.col("starts"), F.col("slice_id")], ["item_class", "risk_state", "item_limit"])
+
+    charged = F.filter(times, lambda t: (t >= F.col("trans_eff_date")) & (t >= F.col("effective_date")) & (t < F.col("expiration_date")))
+    premium = (
+        direct_premium(postings).where("fixed_id is not null").select("job_id", "fixed_id", "effective_date", "expiration_date", "amount")
+        .join(versions.select("job_id", "policy_number", "term_number", "trans_eff_date"), "job_id")
+        .select("policy_number", "term_number", "fixed_id", "amount", F.explode(charged).alias("month_end"))
+        .groupBy(*term, "fixed_id").agg(F.sum(F.col("amount").cast(MONEY)).cast(MONEY).alias("premium_inforce"))
+    )
+    return items.join(premium, [*term, "fixed_id"], "left").select(
+        e.cast("date").alias("month_end"), "policy_number", "term_number", "fixed_id", "job_id", "item_class", "risk_state", "item_limit",
+        F.coalesce("premium_inforce", F.lit(0).cast(MONEY)).alias("premium_inforce"),
+    )
+
+
+def policy_retention(jobs: DataFrame) -> DataFrame:
+    """Terms that have run out by the newest snapshot, per product and month: cancelled, renewed and the share renewed.
+
+    The last version of a term says whether it was cancelled; a bound version of the next term makes it renewed.
+    """
+    terms = top_by_struct(
+        bound_versions(jobs), ["policy_number", "term_number", "bq_load_date"], [F.col("model_number"), F.col("job_id")], ["product_code", "tran_type", "period_end_date"]
+    )
+    following = terms.select("policy_number", (F.col("term_number") - 1).alias("term_number"), F.lit(True).alias("followed"))
+    ended = terms.where(F.to_date("period_end_date") <= F.col("bq_load_date")).join(following, ["policy_number", "term_number"], "left")
+    cancelled = F.coalesce(F.col("tran_type") == "Cancellation", F.lit(False))
+    counts = ended.groupBy("product_code", F.trunc("period_end_date", "month").alias("expiry_month")).agg(
+        F.count(F.lit(1)).alias("terms"), F.count_if(cancelled).alias("cancelled"), F.count_if(~cancelled & F.col("followed")).alias("renewed")
+    )
+    return counts.withColumn("retention_rate", F.try_divide(F.col("renewed").cast("double"), F.col("terms") - F.col("cancelled")))
+
+
 def allocate_premium(versions: DataFrame, slices: DataFrame, postings: DataFrame) -> DataFrame:
     """Share each version's direct premium among its items in effect by insured limit."""
     items = effective_items(versions, slices).select("job_id", "fixed_id", F.col("item_limit").cast("double").alias("item_limit"))
@@ -366,3 +424,20 @@ def policy_delta_feed(jobs: DataFrame) -> DataFrame:
 
 def run_policy_delta_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy_delta_feed(_jobs(spark, tables_dir))
+
+
+#: Year whose month ends the in-force list reports.
+INFORCE_YEAR = 2024
+
+
+def run_item_inforce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The in-force list, each month end stored as its own partition."""
+    jobs, slices, postings = (read_table(spark, tables_dir, name) for name in ("policy_jobs", "item_slices", "premium_postings"))
+    listed = item_inforce(bound_versions(jobs), slices, postings, month_ends(INFORCE_YEAR))
+    path = work_dir(spark, "item_inforce")
+    write_partitioned(listed, path, ["month_end"])
+    return spark.read.schema(listed.schema).parquet(path).select(listed.columns)
+
+
+def run_policy_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return policy_retention(read_table(spark, tables_dir, "policy_jobs"))
