@@ -24,13 +24,20 @@ def slices(texts: Sequence[str | bytes | None], size: int = SLICE_CHARS) -> Iter
         yield start, len(texts)
 
 
-def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of a batch with the texts of one column, nulls as empty; only one slice's texts are decoded at a time."""
+def column_slices(texts: pa.Array, size: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """The same for a column of texts, by their bytes; none of them is decoded for it."""
     start = held = 0
-    for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
+    for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
         if held and held + length > size:
-            yield (part := batch.slice(start, i - start)), [text or "" for text in part.column(column).to_pylist()]
+            yield start, i
             start, held = i, 0
         held += length
-    if start < batch.num_rows:
-        yield (part := batch.slice(start)), [text or "" for text in part.column(column).to_pylist()]
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of a batch with the texts of one column, nulls as empty; only one slice's texts are decoded at a time."""
+    for start, end in column_slices(batch.column(column), size):
+        part = batch.slice(start, end - start)
+        yield part, [text or "" for text in part.column(column).to_pylist()]

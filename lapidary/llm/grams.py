@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapidary.llm.batches import slices
+from lapidary.llm.batches import column_slices
 from lapidary.llm.components import components
 from lapidary.llm.joins import if_small, release_finished, stored
 from lapidary.session import ensure_checkpoint_dir
@@ -67,11 +67,11 @@ def gram_hashes(text: bytes | None, n: int) -> np.ndarray:
 def _each(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of batches with the n-gram sets of their texts."""
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        for start, end in slices(texts):
+        texts = batch.column("text").cast(pa.binary())
+        for start, end in column_slices(texts):
             if len(WORDS) > CACHED_WORDS:
                 WORDS.clear()
-            yield batch.slice(start, end - start), [gram_hashes(text, n) for text in texts[start:end]]
+            yield batch.slice(start, end - start), [gram_hashes(text, n) for text in texts.slice(start, end - start).to_pylist()]
     WORDS.clear()  # the worker may serve other jobs next
 
 
@@ -85,11 +85,12 @@ def frequencies(docs: DataFrame, n: int) -> np.ndarray:
     cells = min(MOST_CELLS, max(LEAST_CELLS, 1 << (chars // CHARS_A_CELL).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, dtype=np.uint32)
+        counts = np.zeros(cells, dtype=np.uint8)  # up to 255 in a task
         for _, sets in _each(batches, n):
             for grams in sets:
-                np.add.at(counts, (grams % np.uint64(cells)).astype(np.int64), 1)
-        blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BLOCK_CELLS)
+                at = (grams % np.uint64(cells)).astype(np.int64)
+                counts[at] += counts[at] < 255
+        blocks = counts.reshape(-1, BLOCK_CELLS)
         kept = np.flatnonzero(blocks.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(kept.astype(np.int32)), pa.array([blocks[k].tobytes() for k in kept], pa.binary())], names=["block", "counts"])
 

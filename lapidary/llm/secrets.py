@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapidary.llm.batches import slices
+from lapidary.llm.batches import column_slices
 
 #: Kinds of pattern in the order of ties: the pattern, the group whose length counts, and the least length.
 PATTERNS = {
@@ -262,12 +262,12 @@ def find(df: DataFrame, tagger: SecretTagger, text: str = "text", mask: str | No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(read).to_pylist()
-            for start, end in slices(texts):
+            for start, end in column_slices(batch.column(read)):
                 part = batch.slice(start, end - start)
-                whole = [t or "" for t in texts[start:end]]
+                texts = part.column(read).to_pylist()
+                whole = [t or "" for t in texts]
                 found = [*map(spans, whole, tagger.spans(whole))]
-                columns = [pa.array(map(masked, texts[start:end], found), pa.string()) if i == read else part.column(i) for i in kept]
+                columns = [pa.array(map(masked, texts, found), pa.string()) if i == read else part.column(i) for i in kept]
                 kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(found, kinds)], names=names)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapidary.llm.batches import slices
+from lapidary.llm.batches import text_slices
 from lapidary.llm.grams import gram_hashes
 from lapidary.session import ensure_checkpoint_dir
 
@@ -251,10 +251,8 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text", with_text: bo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(read).to_pylist()
-            for start, end in slices(texts):
-                part = batch.slice(start, end - start)
-                found = [model.found(t or "") for t in texts[start:end]]
+            for part, texts in text_slices(batch, read):
+                found = [model.found(t) for t in texts]
                 scores = pa.array([model.score(model.strength(f)) for f in found], pa.float64())
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), scores, pa.array(map(list, found), pa.list_(pa.string()))], names=names)
 
