@@ -31,7 +31,7 @@ from lapidary.session import ensure_checkpoint_dir
 #: Cells of the suffix filter, and words that a worker remembers.
 PROFILE_CELLS, CACHED_WORDS = 32, 400_000
 #: The frequency table that orders n-grams has one cell for so many characters, within these bounds; it is summed in blocks.
-CHARS_A_CELL, LEAST_CELLS, MOST_CELLS, BLOCK_CELLS = 128, 1 << 16, 1 << 24, 1 << 16
+CHARS_A_CELL, LEAST_CELLS, MOST_CELLS, BLOCK_CELLS = 32, 1 << 16, 1 << 24, 1 << 16
 #: 64-bit numbers that tell, for 64 cells each, whether a set has an odd number of n-grams there.
 PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
 #: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
