@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lapidary.llm.batches import column_slices
 from lapidary.llm.components import components
-from lapidary.llm.joins import if_small, release_finished, stored
+from lapidary.llm.joins import few_numbers, if_small, release_finished, stored
 from lapidary.session import ensure_checkpoint_dir
 
 #: Cells of the suffix filter, and words that a worker remembers.
@@ -36,6 +36,8 @@ CHARS_A_CELL, LEAST_CELLS, MOST_CELLS, BLOCK_CELLS = 32, 1 << 16, 1 << 24, 1 <<
 PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
 #: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
 PARTNERS, ROUNDS = 64, 3
+#: Links or groups that are broadcast at most; several such tables are in the driver's memory at a time.
+BROADCAST_LINKS = 200_000
 
 
 class WordHashes(dict):
@@ -182,6 +184,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = rows[:, starts[-1] : starts[-1] + 1]
 
 
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted list."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those distinct pairs ``a, b`` whose whole sets are similar enough."""
 
@@ -198,15 +207,21 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, perce
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("profile").alias(f"profile_{side}")), side)
     left = pairs.select("a", "b", "profile_a", "profile_b").mapInArrow(spread, "a long, b long").checkpoint()
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in _each(batches, n):
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "grams"])
-
     def sets_of(side: str) -> DataFrame:
         """Whole sets of the nodes on one side, from one text each; only these texts are cut into n-grams again."""
-        wanted = left.select(F.col(side).alias("node")).distinct().join(nodes, "node").select("node", "id", "key").checkpoint()
-        texts = docs.withColumnRenamed("id", "_id").join(if_small(wanted), "key").where(F.col("_id").eqNullSafe(F.col("id")))
-        return texts.select("node", "text").mapInArrow(whole, "node long, grams binary")
+        row = F.xxhash64("id", "key").alias("row")
+        wanted = left.select(F.col(side).alias("node")).distinct().join(nodes, "node").select(row).checkpoint()
+        texts, listed = docs.select(row, "text"), few_numbers(wanted)
+        if listed is None:
+            texts = texts.join(wanted, "row", "left_semi")
+
+        def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if listed is not None:
+                batches = (batch.filter(pa.array(_among(batch.column("row").to_numpy(), listed))) for batch in batches)
+            for _, sets in _each(batches, n):
+                yield pa.RecordBatch.from_arrays([pa.array([node_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "grams"])
+
+        return texts.mapInArrow(whole, "node long, grams binary")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +233,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, perce
                 found.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    right = sets_of("b").withColumnsRenamed({"node": "b", "grams": "grams_b"}).join(if_small(left), "b")
+    right = sets_of("b").withColumnsRenamed({"node": "b", "grams": "grams_b"}).join(if_small(left, BROADCAST_LINKS), "b")
     both = right.join(sets_of("a").withColumnsRenamed({"node": "a", "grams": "grams_a"}), "a")
     return both.select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a long, b long")
 
@@ -235,7 +250,7 @@ def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of n-grams that lie in two components or more, with ``component`` and its number of ``members``."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     known = groups.join(sizes, "component").select("node", "component", "members").checkpoint()
-    rows = rows.join(if_small(known), "node", "left").withColumns({"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))})
+    rows = rows.join(if_small(known, BROADCAST_LINKS), "node", "left").withColumns({"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))})
     mixed = rows.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("gram")
     return stored(rows.join(mixed, "gram"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from lapidary.session import work_dir
 
 #: Rows of one or two numbers that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
+#: Single numbers that may be sent to every Python worker as a plain list.
+LISTED_NUMBERS = 2_000_000
 
 
 def if_small(frame: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,6 +19,14 @@ def if_small(frame: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= most else frame
 
 
+def few_numbers(frame: DataFrame, most: int = LISTED_NUMBERS) -> np.ndarray | None:
+    """Sorted values of a materialised frame of one long column, for tasks to search in; None if there are too many.
+
+    A list takes eight bytes a row on the driver, a broadcast join more than a hundred.
+    """
+    return np.sort(frame.toArrow().column(0).to_numpy()) if frame.count() <= most else None
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The frame, written once to the shared folder and read back: columns compress better there than in a checkpoint."""
     path = work_dir(frame.sparkSession, "rows")

@@ -55,6 +55,19 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert len(out) == len(rows) and set(out) == brute_force(rows)
 
 
+@pytest.mark.parametrize("listed", [True, False])
+def test_large_tables_stay_off_the_driver(spark, rows, monkeypatch, listed):
+    def refuse(frame):
+        raise AssertionError("a table over the limit was broadcast")
+
+    monkeypatch.setattr(grams, "BROADCAST_LINKS", -1)
+    monkeypatch.setattr(grams.F, "broadcast", refuse)
+    if not listed:
+        monkeypatch.setattr(grams, "few_numbers", lambda frame: None)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in grams.similar_groups(df).collect()} == brute_force(rows)
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.doc_id for r in grams.one_of_each(df).collect()]
