@@ -14,7 +14,13 @@ character), so partial scores stay linear in the number of windows.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,19 +31,27 @@ def prepare(col: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(col), r"[^\p{L}\p{Nd}]+", " "))
 
 
-def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence (bit-parallel)."""
-    if not a or not b:
-        return 0
+def _masks(a: str) -> dict[str, int]:
+    """Places of each character of ``a`` as bits."""
     masks: dict[str, int] = {}
     for i, ch in enumerate(a):
         masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << len(a)) - 1
+    return masks
+
+
+def _lcs(masks: dict[str, int], length: int, b: str) -> int:
+    full = (1 << length) - 1
     v = full
     for ch in b:
         u = v & masks.get(ch, 0)
-        v = ((v + u) | (v - u)) & full
-    return len(a) - bin(v).count("1")
+        if u:
+            v = ((v + u) | (v - u)) & full
+    return length - v.bit_count()
+
+
+def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence (bit-parallel)."""
+    return _lcs(_masks(a), len(a), b) if a and b else 0
 
 
 def _round_ratio(common: int, total: int) -> int:
@@ -50,17 +64,21 @@ def ratio(a: str, b: str) -> int:
     return _round_ratio(lcs_length(a, b), len(a) + len(b))
 
 
-def partial_ratio(a: str, b: str) -> int:
+def partial_ratio(a: str, b: str, least: int = 0) -> int:
+    """Best ratio of the shorter text against equal windows of the longer; 0 if it is below ``least``."""
     short, long_ = (a, b) if len(a) <= len(b) else (b, a)
     if not short:
         return 0
-    n = len(short)
-    best = 0
-    for start in range(len(long_) - n + 1):
-        best = max(best, _round_ratio(lcs_length(short, long_[start:start + n]), 2 * n))
-        if best == 100:
-            break
-    return best
+    n, masks = len(short), _masks(short)
+    need = max(0, -((2 * n - 4 * n * least) // 400))  # characters in common that make a ratio of ``least``
+    if need and _lcs(masks, n, long_) < need:
+        return 0
+    best, start = max(0, need - 1), 0
+    while start <= len(long_) - n and best < n:
+        common = _lcs(masks, n, long_[start:start + n])
+        best = max(best, common)
+        start += best - common + 1  # a step to the right adds one character in common at most
+    return _round_ratio(best, 2 * n) if best >= need else 0
 
 
 def token_sort_ratio(a: str, b: str) -> int:
@@ -75,6 +93,110 @@ def token_set_ratio(a: str, b: str) -> int:
     return max(ratio(inter, s2), ratio(inter, s3), ratio(s2, s3))
 
 
+class Names:
+    """Prepared names with numbers of their own, to find the most similar ones without scoring all of them.
+
+    Two texts have no longer common subsequence than they have characters in common. That bounds both
+    scores from above, for all names at once; exact scores are taken in the order of these bounds, until no
+    other name can be among the best.
+    """
+
+    def __init__(self, names: list[str], numbers: list[int]):
+        order = sorted(range(len(names)), key=numbers.__getitem__)
+        self.names, self.numbers = [names[i] for i in order], [numbers[i] for i in order]
+        self.chars = np.stack([_char_counts(name) for name in self.names], axis=1)
+        self.length = np.array([len(name) for name in self.names])
+        self.distinct = np.array([_token_length(name) for name in self.names])
+        self.alphabet = {ch: i for i, ch in enumerate(sorted(set("".join(names))), 1)}
+        self.codes = np.zeros((int(self.length.max(initial=0)), len(names)), np.int64)
+        for i, name in enumerate(self.names):
+            self.codes[: len(name), i] = [self.alphabet[ch] for ch in name]
+        having: dict[str, list[int]] = {}
+        for i, name in enumerate(self.names):
+            for token in set(name.split()):
+                having.setdefault(token, []).append(i)
+        self.having = {token: np.array(places) for token, places in having.items()}
+
+    def _bounds(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+        """No ``token_set`` and no ``partial`` score of ``name`` is higher."""
+        common = np.minimum(self.chars, _char_counts(name)[:, None]).sum(axis=0, dtype=np.int64)
+        shorter = np.minimum(self.length, len(name))
+        partial = _round_ratios(np.minimum(common, shorter), 2 * shorter)
+        own, shared = _token_length(name), np.zeros(len(self.names), np.int64)
+        for token in set(name.split()):
+            if token in self.having:
+                shared[self.having[token]] += len(token) + 1
+        shared = np.maximum(shared - 1, 0)
+        least = np.minimum(own, self.distinct)  # shared tokens against the name with fewer others
+        token_set = np.maximum(_round_ratios(shared, shared + least), _round_ratios(np.minimum(common, least), own + self.distinct))
+        return token_set, partial
+
+    def _tighter(self, name: str, bounds: np.ndarray, k: int) -> np.ndarray:
+        """Bounds of ``partial`` by the common subsequence with the whole other name, where that can matter."""
+        if len(name) > 64 or len(bounds) <= k:
+            return bounds
+        floor = min(partial_ratio(name, self.names[place]) for place in islice(_falling(bounds), k))
+        near = np.flatnonzero(bounds >= floor)
+        places = np.zeros(len(self.alphabet) + 1, np.uint64)
+        for ch, mask in _masks(name).items():
+            places[self.alphabet.get(ch, 0)] = mask
+        places[0] = 0  # characters of no other name, and the ends of short ones
+        full = np.uint64((1 << len(name)) - 1)
+        v = np.full(len(near), full)
+        for codes in self.codes[:, near]:
+            u = v & places[codes]
+            v = ((v + u) | (v - u)) & full
+        common, shorter = len(name) - np.bitwise_count(v).astype(np.int64), np.minimum(self.length[near], len(name))
+        bounds[near] = np.minimum(bounds[near], _round_ratios(np.minimum(common, shorter), 2 * shorter))
+        return bounds
+
+    def best(self, name: str, k: int) -> dict[int, tuple[int, int]]:
+        """Place, ``token_set`` and ``partial`` of the ``k`` best names by either score; ties go to smaller numbers."""
+        by_set, by_part = self._bounds(name)
+        sets = self._top(by_set, k, lambda place, _: token_set_ratio(name, self.names[place]))
+        parts = self._top(self._tighter(name, by_part, k), k, lambda place, least: partial_ratio(name, self.names[place], least))
+        return {
+            place: (
+                sets[place] if place in sets else token_set_ratio(name, self.names[place]),
+                parts[place] if place in parts else partial_ratio(name, self.names[place]),
+            )
+            for place in sets | parts
+        }
+
+    @staticmethod
+    def _top(bounds: np.ndarray, k: int, score: Callable[[int, int], int]) -> dict[int, int]:
+        """Places and scores of the ``k`` best; ``score`` also gets the least score that still counts."""
+        top: list[tuple[int, int]] = []  # a heap of (score, -place), the worst first
+        for place in _falling(bounds):
+            if len(top) < k:
+                heapq.heappush(top, (score(place, 0), -place))
+            elif (int(bounds[place]), -place) < top[0]:
+                break
+            else:
+                heapq.heappushpop(top, (score(place, top[0][0]), -place))
+        return {-place: value for value, place in top}
+
+
+def _falling(bounds: np.ndarray) -> Iterator[int]:
+    """Places from the highest bound to the lowest, equal ones in order; few are needed, so they aren't sorted."""
+    for bound in range(int(bounds.max(initial=0)), -1, -1):
+        yield from np.flatnonzero(bounds == bound).tolist()
+
+
+def _char_counts(text: str) -> np.ndarray:
+    """Characters by class; different ones in one class only loosen the bound."""
+    return np.bincount(np.fromiter(map(ord, text), np.int64, len(text)) % 32, minlength=32).astype(np.uint16)
+
+
+def _token_length(text: str) -> int:
+    """Length of the distinct tokens, joined by spaces."""
+    return len(" ".join(set(text.split())))
+
+
+def _round_ratios(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return (400 * common + total) // np.maximum(2 * total, 1)
+
+
 SCORE_TYPE = T.StructType([
     T.StructField("ratio", T.IntegerType()),
     T.StructField("partial", T.IntegerType()),
@@ -93,3 +215,20 @@ def fuzzy_scores(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         else:
             rows.append((ratio(x, y), partial_ratio(x, y), token_sort_ratio(x, y), token_set_ratio(x, y)))
     return pd.DataFrame(rows, columns=["ratio", "partial", "token_sort", "token_set"]).astype("Int32")
+
+
+@F.pandas_udf(T.IntegerType())
+def fuzzy_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
+    """``ratio`` alone of prepared text pairs; a null side gives null."""
+    return pd.Series([ratio(x, y) if isinstance(x, str) and isinstance(y, str) else None for x, y in zip(a, b)], dtype="Int32")
+
+
+def similar_names(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """For rows ``(block, names, others, numbers)``: of every name the ``k`` best others by ``token_set`` and by ``partial``."""
+    for batch in batches:
+        for block, names, others, numbers in zip(*(column for column in batch.columns)):
+            known, rows = Names(others.as_py(), numbers.as_py()), []
+            for name in names.as_py():
+                rows += [(name, known.names[place], *scores) for place, scores in known.best(name, k).items()]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()] * len(rows), pa.string()), *columns], names=["block", "a_name", "b_name", "token_set", "partial"])

@@ -3,7 +3,8 @@
 ``firm_records`` holds store records from several systems (CRM, policy admin,
 trade association, directory, partner portal). Candidate pairs are always formed
 by an equi-join on a blocking key (postal code, or name initial and state); the
-fuzzy scores then run in Arrow batches on the candidate pairs only.
+fuzzy scores then run in Arrow batches on the candidate pairs only. Shortlists of names are
+found without scoring every pair of a block.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapidary.functions.cleanse import REGION_CODES, pad_left, strip_float_suffix, zip4, zip5, zip5_prefix
 from lapidary.functions.keys import content_key
-from lapidary.functions.similarity import fuzzy_scores, prepare
+from lapidary.functions.similarity import fuzzy_ratio, fuzzy_scores, prepare, similar_names
 from lapidary.operators.graph import components_by_shared_values
 from lapidary.operators.relational import top_by_struct
 from lapidary.plans.responses import named_places
@@ -34,6 +35,10 @@ JEWELRY_SIC_PREFIX = "005944"
 JEWELRY_NAICS = "448310"
 
 
+#: Different names of members and of customers that are compared at a time.
+MEMBER_NAMES, CUSTOMER_NAMES = 250, 4_000
+
+
 def _firms(spark, d):
     return read_table(spark, d, "firm_records")
 
@@ -121,26 +126,40 @@ def match_places(firms: DataFrame, places: DataFrame) -> DataFrame:
     return found.join(places.select(F.col("response_id").alias("directory_record_id"), "place_id"), "directory_record_id").select("record_id", "place_id")
 
 
+def _packs(names: DataFrame, name: str, size: int) -> DataFrame:
+    """Names of each block in lists of about ``size``, so that a block of any size is spread over many tasks."""
+    packs = names.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / size).alias("_packs"))
+    return names.join(packs, "block").groupBy("block", F.pmod(F.xxhash64(name), "_packs").alias(f"{name}_pack"))
+
+
 def best_fuzzy_match(firms: DataFrame, threshold: float = 80.0, shortlist: int = 10) -> DataFrame:
-    """Trade-association members to CRM customers: shortlist in block, weighted score, best over threshold."""
-    def with_block(df):
-        name = prepare(F.col("business_name"))
-        return df.withColumn("_st", state_code(F.col("state"))).withColumn("_init", F.substring(name, 1, 1))
-
-    members = _side(with_block(firms.filter(F.col("source_system") == "trade_assoc")), "a", [F.col("_st"), F.col("_init")])
-    customers = _side(with_block(firms.filter(F.col("source_system") == "crm")), "b", [F.col("_st"), F.col("_init")])
-    s = _scored_pairs(members, customers, ["_st", "_init"])
-    by_set = Window.partitionBy("a_id").orderBy(F.col("_ns.token_set").desc(), F.col("b_id"))
-    by_partial = Window.partitionBy("a_id").orderBy(F.col("_ns.partial").desc(), F.col("b_id"))
-    short = s.withColumn("_r1", F.row_number().over(by_set)).withColumn("_r2", F.row_number().over(by_partial)).filter(
-        (F.col("_r1") <= shortlist) | (F.col("_r2") <= shortlist)
+    """Trade-association members to CRM customers: shortlist in block, weighted score, best over threshold.
+
+    The shortlist depends on names alone, so it is made once for each different name of a member. Of customers
+    with the same name only the first ones can be on it.
+    """
+    block = F.concat(F.substring(prepare(F.col("business_name")), 1, 1), F.lit("|"), state_code(F.col("state"))).alias("block")
+    members = _side(firms.filter(F.col("source_system") == "trade_assoc"), "a", [block]).filter("block is not null")
+    customers = _side(firms.filter(F.col("source_system") == "crm"), "b", [block]).filter("block is not null")
+    of_name = Window.partitionBy("block", "b_name").orderBy("b_id")
+    customers = customers.withColumn("_n", F.row_number().over(of_name)).filter(F.col("_n") <= shortlist)
+
+    asked = _packs(members.select("block", "a_name").distinct(), "a_name", MEMBER_NAMES).agg(F.collect_list("a_name").alias("names"))
+    known = _packs(customers.filter("_n = 1"), "b_name", CUSTOMER_NAMES).agg(F.collect_list(F.struct("b_name", "b_id")).alias("_known"))
+    packs = asked.join(known, "block").repartition(4 * firms.sparkSession.sparkContext.defaultParallelism, "block", "a_name_pack", "b_name_pack")
+    near = packs.select("block", "names", "_known.b_name", "_known.b_id").mapInArrow(
+        lambda batches: similar_names(batches, shortlist), "block string, a_name string, b_name string, token_set int, partial int"
     )
+    by_set = Window.partitionBy("block", "a_name").orderBy(F.col("token_set").desc(), F.col("b_id"))
+    by_partial = Window.partitionBy("block", "a_name").orderBy(F.col("partial").desc(), F.col("b_id"))
+    short = near.join(customers, ["block", "b_name"]).withColumns({"_r1": F.row_number().over(by_set), "_r2": F.row_number().over(by_partial)})
+    short = short.filter((F.col("_r1") <= shortlist) | (F.col("_r2") <= shortlist))
     # Score in hundredths as an exact integer: 0.4*(set+partial)/2 + 0.25*address + 0.35*100.
-    hundredths = 20 * (F.col("_ns.token_set") + F.col("_ns.partial")) + 25 * F.col("_as.ratio") + F.lit(3500)
-    scored = short.withColumn("_h", hundredths).filter(F.col("_h") > F.lit(int(threshold * 100)))
-    best = Window.partitionBy("a_id").orderBy(F.col("_h").desc(), F.col("b_id"))
-    return scored.withColumn("_n", F.row_number().over(best)).filter("_n = 1").select(
-        F.col("a_id").alias("member_record_id"), F.col("b_id").alias("customer_record_id"), (F.col("_h") / F.lit(100.0)).alias("score")
+    hundredths = 20 * (F.col("token_set") + F.col("partial")) + 25 * fuzzy_ratio(F.col("a_addr"), F.col("b_addr")) + F.lit(3500)
+    scored = members.join(short, ["block", "a_name"]).withColumn("_h", hundredths).filter(F.col("_h") > F.lit(int(threshold * 100)))
+    best = scored.groupBy("a_id").agg(F.max(F.struct("_h", (-F.col("b_id")).alias("_first"))).alias("_best"))
+    return best.select(
+        F.col("a_id").alias("member_record_id"), (-F.col("_best._first")).alias("customer_record_id"), (F.col("_best._h") / F.lit(100.0)).alias("score")
     )
 
 

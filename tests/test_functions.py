@@ -131,6 +131,27 @@ def test_token_scores():
     assert ratio("", "") == 0 and partial_ratio("", "abc") == 0
 
 
+def test_best_names_without_scoring_all(monkeypatch):
+    import random
+
+    from lapidary.functions import similarity
+
+    rng = random.Random(5)
+    words = ["golden", "carat", "lumen", "estate", "facet", "gallery", "co", "llc", "inc", "ørsted", "row", "x" * 40]
+    names = sorted({" ".join(rng.choices(words, k=rng.randrange(1, 6))) for _ in range(400)} | {"", "co co"})
+    numbers = rng.sample(range(10_000), len(names))
+    for name in [*rng.sample(names, 25), "", "co", "zzz", "golden llc ørsted"]:
+        scored = [(token_set_ratio(name, other), partial_ratio(name, other), number, other) for other, number in zip(names, numbers)]
+        best = sorted(scored, key=lambda r: (-r[0], r[2]))[:7] + sorted(scored, key=lambda r: (-r[1], r[2]))[:7]
+        known = similarity.Names(names, numbers)
+        assert {known.names[i]: scores for i, scores in known.best(name, 7).items()} == {r[3]: r[:2] for r in best}
+
+    calls = []
+    monkeypatch.setattr(similarity, "partial_ratio", lambda *of: calls.append(of) or partial_ratio(*of))
+    similarity.Names(names, numbers).best("golden carat facet llc", 7)
+    assert len(calls) < len(names) / 2
+
+
 def test_fuzzy_udf_nulls(spark):
     from lapidary.functions.similarity import fuzzy_scores, prepare
 
