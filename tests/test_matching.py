@@ -236,3 +236,17 @@ def test_crosswalk_links_records_to_place_documents(spark, sf001):
     places = spark.createDataFrame([("plc_7", 1, "Facet Gallery", "607", "2nd Ave", "85260")], "place_id string, response_id long, name string, street_number string, route string, postal_code string")
     row, = firms.firm_identity_crosswalk(spark.createDataFrame([firm], schema), places).collect()
     assert (row.place_id, row.key_source, row.directory_record_id) == ("plc_7", "place", None)
+
+
+def test_market_penetration_scores_no_whole_blocks(spark, monkeypatch):
+    def refuse(*names):
+        raise AssertionError("all pairs of a block are scored")
+
+    monkeypatch.setattr(firms, "fuzzy_scores", refuse)
+    # businesses made up for this test
+    names = [(i, "trade_assoc", f"Golden Carat {i % 7}", "1 Main St", "OH") for i in range(30)]
+    names += [(100 + i, "crm", f"golden carat {i % 5}", "1 Main St", "Ohio") for i in range(30)]
+    names += [(200, "trade_assoc", "Zircon", "2 Elm St", "OH"), (201, "trade_assoc", "Golden Carat 1", "1 Main St", "IL")]
+    df = spark.createDataFrame(names, "record_id long, source_system string, business_name string, address_line1 string, state string")
+    got = {tuple(r) for r in firms.market_penetration(df, firms.best_fuzzy_match(df)).collect()}
+    assert got == {("OH", 31, 30, 30 / 31), ("IL", 1, 0, 0.0)}
