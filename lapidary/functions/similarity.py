@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Characters of a name whose places fit one machine word; longer names are scored one by one.
+WORD_BITS = 64
+
 
 def prepare(col: Column) -> Column:
     """Lower case, every non letter/digit to a space, single spaces, trimmed."""
@@ -86,11 +88,18 @@ def token_sort_ratio(a: str, b: str) -> int:
 
 
 def token_set_ratio(a: str, b: str) -> int:
-    ta, tb = set(a.split()), set(b.split())
-    inter = " ".join(sorted(ta & tb))
-    s2 = (inter + " " + " ".join(sorted(ta - tb))).strip()
-    s3 = (inter + " " + " ".join(sorted(tb - ta))).strip()
-    return max(ratio(inter, s2), ratio(inter, s3), ratio(s2, s3))
+    return _token_set(set(a.split()), set(b.split()))
+
+
+def _token_set(ta: set[str], tb: set[str]) -> int:
+    shared, x, y = (" ".join(sorted(tokens)) for tokens in (ta & tb, ta - tb, tb - ta))
+    if not shared:
+        return ratio(x, y)
+    if not x or not y:
+        return 100
+    i, s2, s3 = len(shared), len(shared) + 1 + len(x), len(shared) + 1 + len(y)
+    # texts that begin alike have that beginning in common, and what their ends have
+    return max(_round_ratio(i, i + min(s2, s3)), _round_ratio(i + 1 + lcs_length(x, y), s2 + s3))
 
 
 class Names:
@@ -98,76 +107,102 @@ class Names:
 
     Two texts have no longer common subsequence than they have characters in common. That bounds both
     scores from above, for all names at once; exact scores are taken in the order of these bounds, until no
-    other name can be among the best.
+    other name can be among the best. ``partial`` is scored for many names at a time.
     """
 
     def __init__(self, names: list[str], numbers: list[int]):
         order = sorted(range(len(names)), key=numbers.__getitem__)
         self.names, self.numbers = [names[i] for i in order], [numbers[i] for i in order]
+        self.tokens = [set(name.split()) for name in self.names]
         self.chars = np.stack([_char_counts(name) for name in self.names], axis=1)
         self.length = np.array([len(name) for name in self.names])
-        self.distinct = np.array([_token_length(name) for name in self.names])
+        self.distinct = np.array([_token_length(tokens) for tokens in self.tokens])
         self.alphabet = {ch: i for i, ch in enumerate(sorted(set("".join(names))), 1)}
-        self.codes = np.zeros((int(self.length.max(initial=0)), len(names)), np.int64)
+        self.codes = np.zeros((len(names), max(WORD_BITS, int(self.length.max(initial=0)))), np.int64)
         for i, name in enumerate(self.names):
-            self.codes[: len(name), i] = [self.alphabet[ch] for ch in name]
+            self.codes[i, : len(name)] = [self.alphabet[ch] for ch in name]
         having: dict[str, list[int]] = {}
-        for i, name in enumerate(self.names):
-            for token in set(name.split()):
+        for i, tokens in enumerate(self.tokens):
+            for token in tokens:
                 having.setdefault(token, []).append(i)
         self.having = {token: np.array(places) for token, places in having.items()}
 
-    def _bounds(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+    def _bounds(self, name: str, tokens: set[str]) -> tuple[np.ndarray, np.ndarray]:
         """No ``token_set`` and no ``partial`` score of ``name`` is higher."""
         common = np.minimum(self.chars, _char_counts(name)[:, None]).sum(axis=0, dtype=np.int64)
-        shorter = np.minimum(self.length, len(name))
-        partial = _round_ratios(np.minimum(common, shorter), 2 * shorter)
-        own, shared = _token_length(name), np.zeros(len(self.names), np.int64)
-        for token in set(name.split()):
+        own, shared = _token_length(tokens), np.zeros(len(self.names), np.int64)
+        for token in tokens:
             if token in self.having:
                 shared[self.having[token]] += len(token) + 1
         shared = np.maximum(shared - 1, 0)
         least = np.minimum(own, self.distinct)  # shared tokens against the name with fewer others
         token_set = np.maximum(_round_ratios(shared, shared + least), _round_ratios(np.minimum(common, least), own + self.distinct))
-        return token_set, partial
-
-    def _tighter(self, name: str, bounds: np.ndarray, k: int) -> np.ndarray:
-        """Bounds of ``partial`` by the common subsequence with the whole other name, where that can matter."""
-        if len(name) > 64 or len(bounds) <= k:
-            return bounds
-        floor = min(partial_ratio(name, self.names[place]) for place in islice(_falling(bounds), k))
-        near = np.flatnonzero(bounds >= floor)
-        places = np.zeros(len(self.alphabet) + 1, np.uint64)
+        return token_set, self._partial_of(common, len(name), slice(None))
+
+    def _partial_of(self, common: np.ndarray, length: int, places: np.ndarray | slice) -> np.ndarray:
+        shorter = np.minimum(self.length[places], length)
+        return _round_ratios(np.minimum(common, shorter), 2 * shorter)
+
+    def _common(self, masks: np.ndarray, steps: int, places: np.ndarray, starts: np.ndarray | int = 0, window: np.ndarray | None = None) -> np.ndarray:
+        """Longest common subsequences of a name, or of windows of it, with ``steps`` characters of other names."""
+        at = places * self.codes.shape[1] + starts
+        v = np.full(len(places), ~np.uint64(0))
+        for step in range(steps):
+            u = masks[self.codes.ravel()[at + step]]
+            if window is not None:
+                u &= window
+            u &= v
+            v = (v + u) | (v - u)
+        return WORD_BITS - np.bitwise_count(v).astype(np.int64)
+
+    def _partials(self, masks: np.ndarray, length: int, places: np.ndarray) -> np.ndarray:
+        """``partial`` scores of the names at ``places``: all windows of all of them at once."""
+        if not len(places):
+            return np.zeros(0, np.int64)
+        windows = np.abs(self.length[places] - length) + 1
+        first = np.cumsum(windows) - windows
+        shift, of = np.arange(windows.sum()) - np.repeat(first, windows), np.repeat(places, windows)
+        inside = self.length[of] < length  # the other name is shorter: the windows are in this one
+        bits = (np.uint64(1) << np.where(inside, self.length[of], 0).astype(np.uint64)) - np.uint64(1)
+        window = np.where(inside, bits << np.where(inside, shift, 0).astype(np.uint64), ~np.uint64(0))
+        common = self._common(masks, length, of, np.where(inside, 0, shift), window)
+        return self._partial_of(np.maximum.reduceat(common, first), length, places)
+
+    def _best_partials(self, name: str, bounds: np.ndarray, k: int, also: list[int]) -> tuple[list[int], dict[int, int]]:
+        """Places of the ``k`` best by ``partial``, and the scores of these and of the places in ``also``."""
+        if len(name) > WORD_BITS:
+            top = self._top(bounds, k, lambda place, least: partial_ratio(name, self.names[place], least))
+            return list(top), top | {place: partial_ratio(name, self.names[place]) for place in also if place not in top}
+        masks = np.zeros(len(self.alphabet) + 1, np.uint64)
         for ch, mask in _masks(name).items():
-            places[self.alphabet.get(ch, 0)] = mask
-        places[0] = 0  # characters of no other name, and the ends of short ones
-        full = np.uint64((1 << len(name)) - 1)
-        v = np.full(len(near), full)
-        for codes in self.codes[:, near]:
-            u = v & places[codes]
-            v = ((v + u) | (v - u)) & full
-        common, shorter = len(name) - np.bitwise_count(v).astype(np.int64), np.minimum(self.length[near], len(name))
-        bounds[near] = np.minimum(bounds[near], _round_ratios(np.minimum(common, shorter), 2 * shorter))
-        return bounds
+            masks[self.alphabet.get(ch, 0)] = mask
+        masks[0] = 0  # characters of no other name, and the ends of short ones
+        places = np.union1d(_falling(bounds)[:k], np.array(also, np.int64))
+        scores = self._partials(masks, len(name), places)
+        near = np.setdiff1d(np.flatnonzero(bounds >= _floor(scores, k)), places, assume_unique=True)
+        if len(near):  # the common subsequence with the whole other name is a closer bound
+            common = self._common(masks, int(self.length[near].max()), near)
+            closer = self._partial_of(common, len(name), near)
+            order = _falling(closer)
+            for part in (order[: 2 * k], order[2 * k :]):  # the first ones leave few of the others
+                part = part[closer[part] >= _floor(scores, k)]
+                places, scores = np.append(places, near[part]), np.append(scores, self._partials(masks, len(name), near[part]))
+        top = np.lexsort((places, -scores))[:k]
+        return places[top].tolist(), dict(zip(places.tolist(), scores.tolist()))
 
     def best(self, name: str, k: int) -> dict[int, tuple[int, int]]:
         """Place, ``token_set`` and ``partial`` of the ``k`` best names by either score; ties go to smaller numbers."""
-        by_set, by_part = self._bounds(name)
-        sets = self._top(by_set, k, lambda place, _: token_set_ratio(name, self.names[place]))
-        parts = self._top(self._tighter(name, by_part, k), k, lambda place, least: partial_ratio(name, self.names[place], least))
-        return {
-            place: (
-                sets[place] if place in sets else token_set_ratio(name, self.names[place]),
-                parts[place] if place in parts else partial_ratio(name, self.names[place]),
-            )
-            for place in sets | parts
-        }
+        tokens = set(name.split())
+        by_set, by_part = self._bounds(name, tokens)
+        sets = self._top(by_set, k, lambda place, _: _token_set(tokens, self.tokens[place]))
+        top, parts = self._best_partials(name, by_part, k, list(sets))
+        return {place: (sets[place] if place in sets else _token_set(tokens, self.tokens[place]), parts[place]) for place in {*sets, *top}}
 
     @staticmethod
     def _top(bounds: np.ndarray, k: int, score: Callable[[int, int], int]) -> dict[int, int]:
         """Places and scores of the ``k`` best; ``score`` also gets the least score that still counts."""
         top: list[tuple[int, int]] = []  # a heap of (score, -place), the worst first
-        for place in _falling(bounds):
+        for place in map(int, _falling(bounds)):
             if len(top) < k:
                 heapq.heappush(top, (score(place, 0), -place))
             elif (int(bounds[place]), -place) < top[0]:
@@ -177,10 +212,14 @@ class Names:
         return {-place: value for value, place in top}
 
 
-def _falling(bounds: np.ndarray) -> Iterator[int]:
-    """Places from the highest bound to the lowest, equal ones in order; few are needed, so they aren't sorted."""
-    for bound in range(int(bounds.max(initial=0)), -1, -1):
-        yield from np.flatnonzero(bounds == bound).tolist()
+def _floor(scores: np.ndarray, k: int) -> int:
+    """The least score that can be among the ``k`` best."""
+    return int(np.partition(scores, -k)[-k]) if len(scores) >= k else 0
+
+
+def _falling(bounds: np.ndarray) -> np.ndarray:
+    """Places from the highest bound to the lowest, equal ones in order."""
+    return np.argsort((100 - bounds).astype(np.uint8), kind="stable")
 
 
 def _char_counts(text: str) -> np.ndarray:
@@ -188,9 +227,9 @@ def _char_counts(text: str) -> np.ndarray:
     return np.bincount(np.fromiter(map(ord, text), np.int64, len(text)) % 32, minlength=32).astype(np.uint16)
 
 
-def _token_length(text: str) -> int:
-    """Length of the distinct tokens, joined by spaces."""
-    return len(" ".join(set(text.split())))
+def _token_length(tokens: set[str]) -> int:
+    """Length of the tokens, joined by spaces."""
+    return len(" ".join(tokens))
 
 
 def _round_ratios(common: np.ndarray, total: np.ndarray) -> np.ndarray:

@@ -152,6 +152,18 @@ def test_best_names_without_scoring_all(monkeypatch):
     assert len(calls) < len(names) / 2
 
 
+def test_partial_scores_are_taken_for_many_names_at_once(monkeypatch):
+    from lapidary.functions import similarity
+
+    names = [f"{a} {b} {c} co" for a in ("golden", "gilded", "grand") for b in ("carat", "lumen", "estate", "facet") for c in ("gallery", "row", "opal")]
+    names += ["g", "golden carat " + "x" * 80]
+    want = {name: partial_ratio("golden carat row", name) for name in names}
+    monkeypatch.setattr(similarity, "partial_ratio", lambda *of: pytest.fail("names are scored one by one"))
+    known = similarity.Names(names, list(range(len(names))))
+    got = {known.names[i]: partial for i, (_, partial) in known.best("golden carat row", 5).items()}
+    assert sorted(got.values())[-5:] == sorted(want.values())[-5:] and all(want[name] == partial for name, partial in got.items())
+
+
 def test_fuzzy_udf_nulls(spark):
     from lapidary.functions.similarity import fuzzy_scores, prepare
 
