@@ -6,9 +6,9 @@ so only prefixes are joined. Pairs then pass by length, by how many n-grams thei
 how many could follow (the positional filter), and by how their n-grams spread over the hash range
 (the suffix filter); the remaining ones are verified once, on the whole sets. To keep large groups
 of copies from making all pairs, each set is first verified against a few partners; the full join
-looks only at pairs not yet connected. There the suffix filter is part of the join and works on whole
-groups first: cells of the hash range that hold an odd number of n-grams in every set of one group and
-an even number in every set of the other each stand for an n-gram that the sets don't share.
+looks only at pairs not yet connected. There a finer filter is part of the join: every cell of the hash
+range that holds an odd number of n-grams in one set and an even number in the other stands for an n-gram
+that the sets don't share. So the many versions of a text that differ a little too much make few rows.
 
 n-grams and sets are told apart by 64-bit hashes.
 """
@@ -33,7 +33,7 @@ PROFILE_CELLS, CACHED_WORDS = 32, 400_000
 #: The frequency table that orders n-grams has one cell for so many characters, within these bounds; it is summed in blocks.
 CHARS_A_CELL, LEAST_CELLS, MOST_CELLS, BLOCK_CELLS = 32, 1 << 16, 1 << 24, 1 << 16
 #: 64-bit numbers that tell, for 64 cells each, whether a set has an odd number of n-grams there.
-PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
+PARITIES = [f"odd_{i}" for i in range(16)]
 #: Partners that a set is compared with in a round, and rounds at most, before all pairs not yet connected are.
 PARTNERS, ROUNDS = 64, 3
 #: Links or groups that are broadcast at most; several such tables are in the driver's memory at a time.
@@ -255,31 +255,31 @@ def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(rows.join(mixed, "gram"))
 
 
-def _near(differ: F.Column, sizes: F.Column, percent: int) -> F.Column:
-    """Whether sets of ``sizes`` n-grams together can be similar enough if ``differ`` n-grams lie in one of them only."""
-    return differ * (100 + percent) <= sizes * (100 - percent)
+def _with_main(rows: DataFrame) -> DataFrame:
+    """Rows with ``main``: the component that most of the sets with their n-gram belong to."""
+    counts = rows.groupBy("gram", "component").count()
+    return rows.join(counts.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main")), "gram")
 
 
-def _only_in_one(one_all: str, one_any: str) -> F.Column:
-    """Cells that hold an odd number of n-grams in every set of one side and an even one in every set of the other."""
+def _may_link(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets in different components that share an n-gram and can be similar enough.
 
-    def only(every: str, some: str, c: str) -> F.Column:
-        return F.col(f"{every}{c}").bitwiseAND(F.bitwise_not(F.col(f"{some}{c}")))
-
-    return sum(F.bit_count(only(one_all, "other_any_", c).bitwiseOR(only("other_all_", one_any, c))) for c in PARITIES)
-
-
-def _groups_that_meet(rows: DataFrame, percent: int) -> DataFrame:
-    """``gram, component, other``: pairs of components with an n-gram in common whose sets there can be similar enough.
-
-    The sizes and parities of the sets of ``other`` come with it.
+    Sets of an n-gram's main component aren't held against each other. The other components there are no larger, so at most
+    half of the pairs looked at lie within one component.
     """
-    bits = [f(c).alias(f"{name}_{c}") for c in PARITIES for name, f in (("all", F.bit_and), ("any", F.bit_or))]
-    parts = rows.groupBy("gram", "component").agg(F.min(_size("place")).alias("low"), F.max(_size("place")).alias("high"), *bits)
-    others = parts.select("gram", F.col("component").alias("other"), *(F.col(c).alias(f"other_{c}") for c in parts.columns[2:]))
-    sizes = (100 * F.col("high") >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * F.col("low"))
-    near = sizes & _near(_only_in_one("all_", "any_"), F.col("high") + F.col("other_high"), percent)
-    return parts.join(others, "gram").where((F.col("component") < F.col("other")) & near).select("gram", "component", *others.columns[1:])
+    other = rows.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "place", "component", *PARITIES)))
+    apart = (F.col("other_component") == F.col("main")) | (F.col("component") < F.col("other_component"))
+    # Similar sets share at least ``least`` n-grams. Past a position where fewer than ``least - spare`` can follow, the n-grams
+    # before it make up the difference only if they are more than ``spare``. Few enough follow at the ends of both prefixes.
+    x, y = _size("place"), _size("other_place")
+    least = (x + y) * percent / (100 + percent)
+    spare = F.floor(F.greatest(F.lit(0.0), least - F.greatest(x, y) * percent / 100 - 1) / 4)
+    follow = F.least(x - F.col("place").bitwiseAND(0xFFFFFFFF), y - F.col("other_place").bitwiseAND(0xFFFFFFFF))
+    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES)
+    near = _alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6) & (differ * (100 + percent) <= (x + y) * (100 - percent))
+    pairs = rows.where("component <> main").join(other, "gram").where(apart & near)
+    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
 
 
 def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> DataFrame:
@@ -325,27 +325,9 @@ def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> Dat
             break
 
     # then every pair that shares an n-gram, but isn't connected yet
-    rows = stored(rows.select("gram", "node", "place", "component").join(nodes.select("node", *PARITIES), "node"))
-    meet = stored(_groups_that_meet(rows, percent))
-    release_finished(df.sparkSession)
-    other = rows.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "place", *PARITIES)), F.col("component").alias("other"))
-    # Similar sets share at least ``least`` n-grams. Past a position where fewer than ``least - spare`` can follow, the n-grams
-    # before it make up the difference only if they are more than ``spare``. Few enough follow at the ends of both prefixes.
-    x, y = _size("place"), _size("other_place")
-    least = (x + y) * percent / (100 + percent)
-    spare = F.floor(F.greatest(F.lit(0.0), least - F.greatest(x, y) * percent / 100 - 1) / 4)
-    follow = F.least(x - F.col("place").bitwiseAND(0xFFFFFFFF), y - F.col("other_place").bitwiseAND(0xFFFFFFFF))
-    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES)
-    near = _alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6) & _near(differ, x + y, percent)
-    # each set is held against the whole other group first, or a large group would meet every set of many others
-    alone = _size("place")
-    may = (100 * alone >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * alone) & _near(_only_in_one("", ""), alone + F.col("other_high"), percent)
-    single = stored(rows.join(meet, ["gram", "component"]).where(may).select(*rows.columns, "other"))
+    rows = stored(_with_main(rows.select("gram", "node", "place", "component")).join(nodes.select("node", *PARITIES), "node"))
     release_finished(df.sparkSession)
-    pairs = single.join(other, ["gram", "other"]).where(near)
-    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
-    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
-    pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    pairs = _may_link(rows, percent).join(tested, ["a", "b"], "left_anti")
     more = _verified(pairs, nodes, docs, n, percent).checkpoint()
     release_finished(df.sparkSession)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

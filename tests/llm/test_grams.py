@@ -68,6 +68,30 @@ def test_large_tables_stay_off_the_driver(spark, rows, monkeypatch, listed):
     assert {tuple(r) for r in grams.similar_groups(df).collect()} == brute_force(rows)
 
 
+def test_the_full_join_alone_finds_all_links(spark, rows, monkeypatch):
+    monkeypatch.setattr(grams, "PARTNERS", 1)
+    monkeypatch.setattr(grams, "ROUNDS", 0)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in grams.similar_groups(df).collect()} == brute_force(rows)
+
+
+def test_versions_that_differ_too_much_are_told_apart_before_they_are_compared():
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(400)]
+    versions = [" ".join(rng.choice(base) if rng.random() < 0.06 else word for word in base) for _ in range(60)]
+    sets = [grams.gram_hashes(text.encode(), 5) for text in versions]
+    bits = [[int(b) & (1 << 64) - 1 for b in row] for row in grams.parities(sets)]
+    pairs = passed = 0
+    for i, x in enumerate(sets):
+        for j in range(i):
+            common, sizes = len(set(x.tolist()) & set(sets[j].tolist())), len(x) + len(sets[j])
+            near = 175 * sum((a ^ b).bit_count() for a, b in zip(bits[i], bits[j])) <= 25 * sizes
+            similar = 100 * common >= 75 * (sizes - common)
+            assert near or not similar
+            pairs, passed = pairs + (not similar), passed + (near and not similar)
+    assert pairs > 1500 and passed < pairs / 50
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.doc_id for r in grams.one_of_each(df).collect()]
