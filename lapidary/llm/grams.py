@@ -4,11 +4,11 @@ Texts with equal sets of n-grams are one node. In every set, n-grams are ordered
 frequent. Two sets that are similar enough share an n-gram within their first few (the prefix),
 so only prefixes are joined. Pairs then pass by length, by how many n-grams their prefixes share and
 how many could follow (the positional filter), and by how their n-grams spread over the hash range
-(the suffix filter); the remaining ones are verified once, on the whole sets. To keep large groups
-of copies from making all pairs, each set is first verified against a few partners; the full join
-looks only at pairs not yet connected. There a finer filter is part of the join: every cell of the hash
-range that holds an odd number of n-grams in one set and an even number in the other stands for an n-gram
-that the sets don't share. So the many versions of a text that differ a little too much make few rows.
+(the suffix filter): every cell that holds an odd number of n-grams in one set and an even number in the
+other stands for an n-gram that the sets don't share. The remaining ones are verified once, on the whole
+sets. To keep large groups of copies from making all pairs, each set is first verified against a few
+partners; the full join looks only at pairs not yet connected. There the suffix filter is part of the join,
+so that the many versions of a text that differ a little too much make few rows.
 
 n-grams and sets are told apart by 64-bit hashes.
 """
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from lapidary.llm.batches import column_slices
 from lapidary.llm.components import components
-from lapidary.llm.joins import few_numbers, if_small, release_finished, stored
+from lapidary.llm.joins import compact, few_numbers, if_small, release_finished, stored
 from lapidary.session import ensure_checkpoint_dir
 
-#: Cells of the suffix filter, and words that a worker remembers.
-PROFILE_CELLS, CACHED_WORDS = 32, 400_000
+#: Words that a worker remembers.
+CACHED_WORDS = 100_000
 #: The frequency table that orders n-grams has one cell for so many characters, within these bounds; it is summed in blocks.
 CHARS_A_CELL, LEAST_CELLS, MOST_CELLS, BLOCK_CELLS = 32, 1 << 16, 1 << 24, 1 << 16
 #: 64-bit numbers that tell, for 64 cells each, whether a set has an odd number of n-grams there.
@@ -94,13 +94,13 @@ def frequencies(docs: DataFrame, n: int) -> np.ndarray:
                 counts[at] += counts[at] < 255
         blocks = counts.reshape(-1, BLOCK_CELLS)
         kept = np.flatnonzero(blocks.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(kept.astype(np.int32)), pa.array([blocks[k].tobytes() for k in kept], pa.binary())], names=["block", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(kept.astype(np.int32)), pa.array([pa.compress(blocks[k].tobytes(), "zstd", asbytes=True) for k in kept], pa.binary())], names=["block", "counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}  # of this task's blocks; there are 256 at most in all
         for batch in batches:
             for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+                totals[block] = totals.get(block, 0) + np.frombuffer(pa.decompress(counts, BLOCK_CELLS, "zstd"), np.uint8).astype(np.int64)
         scaled = [np.round(4 * np.log2(1 + total)).astype(np.uint8).tobytes() for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(scaled, pa.binary())], names=["block", "counts"])
 
@@ -112,17 +112,15 @@ def frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Per text: id, key, ``node`` (hash of its set, null if empty), ``size``, its prefix from rare to frequent, its spread, its parities."""
+    """Per text: id, key, ``node`` (hash of its set, null if empty), ``size``, its prefix from rare to frequent, its parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _each(batches, n):
-            prefixes, profiles = [], []
+            prefixes = []
             for grams in sets:
                 length = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 ranked = np.lexsort((grams, order[(grams % np.uint64(len(order))).astype(np.int64)]))[:length]
                 prefixes.append(grams[ranked].view(np.int64))
-                cells = np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=PROFILE_CELLS)
-                profiles.append(cells.astype("<u4").tobytes())
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
@@ -132,13 +130,12 @@ def _sets(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame
                     pa.array([node_of(grams) for grams in sets], pa.int64()),
                     pa.array([len(grams) for grams in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
-                    pa.array(profiles, pa.binary()),
                     *(pa.array(column) for column in parities(sets).T),
                 ],
-                names=["id", "key", "node", "size", "prefix", "profile", *PARITIES],
+                names=["id", "key", "node", "size", "prefix", *PARITIES],
             )
 
-    kinds = "id long, key long, node long, size long, prefix array<long>, profile binary"
+    kinds = "id long, key long, node long, size long, prefix array<long>"
     return docs.mapInArrow(run, ", ".join([kinds, *(f"{c} long" for c in PARITIES)]))
 
 
@@ -191,27 +188,23 @@ def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those distinct pairs ``a, b`` whose whole sets are similar enough."""
+def _few_differ(percent: int, sizes: F.Column, one: str, other: str) -> F.Column:
+    """Whether sets of so many n-grams together can be similar enough by their parities, in columns with these prefixes."""
+    differ = sum(F.bit_count(F.col(f"{one}{c}").bitwiseXOR(F.col(f"{other}{c}"))) for c in PARITIES)
+    return differ * (100 + percent) <= sizes * (100 - percent)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u4").reshape(-1, PROFILE_CELLS).astype(np.int64) for i in (2, 3))
-                both = left.sum(axis=1) + right.sum(axis=1)
-                # cells that differ in size hold at least so many n-grams of one set only; similar sets have few of them
-                near = np.abs(left - right).sum(axis=1) * (100 + percent) <= (100 - percent) * both
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(near))
 
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int, rows: int) -> DataFrame:
+    """Those distinct pairs ``a, b`` whose whole sets are similar enough; ``rows`` is about the number of nodes."""
     for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("profile").alias(f"profile_{side}")), side)
-    left = pairs.select("a", "b", "profile_a", "profile_b").mapInArrow(spread, "a long, b long").checkpoint()
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("row", "size", *PARITIES))), side)
+    near = _few_differ(percent, F.col("a_size") + F.col("b_size"), "a_", "b_")
+    left = compact(pairs.where(near).select("a", "b", "a_row", "b_row"), rows)
 
     def sets_of(side: str) -> DataFrame:
         """Whole sets of the nodes on one side, from one text each; only these texts are cut into n-grams again."""
-        row = F.xxhash64("id", "key").alias("row")
-        wanted = left.select(F.col(side).alias("node")).distinct().join(nodes, "node").select(row).checkpoint()
-        texts, listed = docs.select(row, "text"), few_numbers(wanted)
+        wanted = left.select(F.col(f"{side}_row").alias("row"))
+        texts, listed = docs.select(F.xxhash64("id", "key").alias("row"), "text"), few_numbers(wanted)
         if listed is None:
             texts = texts.join(wanted, "row", "left_semi")
 
@@ -233,7 +226,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, perce
                 found.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    right = sets_of("b").withColumnsRenamed({"node": "b", "grams": "grams_b"}).join(if_small(left, BROADCAST_LINKS), "b")
+    right = sets_of("b").withColumnsRenamed({"node": "b", "grams": "grams_b"}).join(if_small(left.select("a", "b"), BROADCAST_LINKS), "b")
     both = right.join(sets_of("a").withColumnsRenamed({"node": "a", "grams": "grams_a"}), "a")
     return both.select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a long, b long")
 
@@ -246,10 +239,10 @@ def _alike_in_length(percent: int, other: str) -> F.Column:
     return 100 * F.least(_size("place"), _size(other)) >= percent * F.greatest(_size("place"), _size(other))
 
 
-def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _unconnected(rows: DataFrame, groups: DataFrame, nodes: int) -> DataFrame:
     """Rows of n-grams that lie in two components or more, with ``component`` and its number of ``members``."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    known = groups.join(sizes, "component").select("node", "component", "members").checkpoint()
+    known = compact(groups.join(sizes, "component").select("node", "component", "members"), nodes)
     rows = rows.join(if_small(known, BROADCAST_LINKS), "node", "left").withColumns({"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))})
     mixed = rows.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("gram")
     return stored(rows.join(mixed, "gram"))
@@ -275,8 +268,7 @@ def _may_link(rows: DataFrame, percent: int) -> DataFrame:
     least = (x + y) * percent / (100 + percent)
     spare = F.floor(F.greatest(F.lit(0.0), least - F.greatest(x, y) * percent / 100 - 1) / 4)
     follow = F.least(x - F.col("place").bitwiseAND(0xFFFFFFFF), y - F.col("other_place").bitwiseAND(0xFFFFFFFF))
-    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES)
-    near = _alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6) & (differ * (100 + percent) <= (x + y) * (100 - percent))
+    near = _alike_in_length(percent, "other_place") & (follow >= least - spare - 1e-6) & _few_differ(percent, x + y, "", "other_")
     pairs = rows.where("component <> main").join(other, "gram").where(apart & near)
     pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), spare.alias("spare"))
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare")).where("n > spare").select("a", "b")
@@ -287,9 +279,9 @@ def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> Dat
     ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     sets = stored(_sets(docs, n, percent, frequencies(docs, n)))
-    of_set = [F.first(c).alias(c) for c in ("profile", *PARITIES)]
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "key")).alias("_of"), *of_set)
-    nodes = nodes.select("node", "_of.*", "profile", *PARITIES).checkpoint()
+    count = sets.count()
+    of_set = [F.first(c).alias(c) for c in ("size", *PARITIES)]
+    nodes = compact(sets.where("node is not null").groupBy("node").agg(F.min(F.xxhash64("id", "key")).alias("row"), *of_set), count)
     # a place is the size of the set and the n-gram's position in it
     grams = sets.select("node", "size", F.posexplode("prefix").alias("at", "gram")).select("gram", "node", (F.shiftleft("size", 32) + F.col("at")).alias("place"))
     kinds = "gram long, node long, place long, first_node long, first_place long"
@@ -302,35 +294,37 @@ def _grouped(df: DataFrame, id_col: str, text: str, n: int, percent: int) -> Dat
         F.count(F.lit(1)).alias("n"), F.max(_size("place")).alias("size")
     )
     met = met.where(F.col("n") * 100 >= F.col("size")).groupBy(F.col("node").alias("b"), F.pmod("first_node", F.lit(PARTNERS)))
-    first = met.agg(F.max(F.struct("n", "first_node")).alias("_best")).select(F.col("_best.first_node").alias("a"), "b").checkpoint()  # "a" is the smaller one
-    links = _verified(first, nodes, docs, n, percent).checkpoint()
-    groups = components(links)
+    first = met.agg(F.max(F.struct("n", "first_node")).alias("_best")).select(F.col("_best.first_node").alias("a"), "b")  # "a" is the smaller one
+    first = compact(first, count)
+    links = _verified(first, nodes, docs, n, percent, count).checkpoint()
+    groups = components(links, most=BROADCAST_LINKS)
     release_finished(df.sparkSession)
 
     # sets outside the largest group that they meet are compared with a few of its members, chosen by hash
-    rows, tested = _unconnected(shared.select("gram", "node", "place"), groups), first
+    rows, tested = _unconnected(shared.select("gram", "node", "place"), groups, count), first
     for _ in range(ROUNDS):
         member = F.max(F.struct("members", "component", F.xxhash64("node", "gram").alias("_order"), "node", "place"))
         largest = rows.groupBy("gram").agg(member.alias("_of")).select("gram", *(F.col(f"_of.{c}").alias(f"other_{c}") for c in ("component", "node", "place")))
         met = rows.join(largest, "gram").where("component <> other_component").where(_alike_in_length(percent, "other_place"))
         met = met.groupBy("node", "other_node").count().groupBy("node", F.pmod("other_node", F.lit(PARTNERS))).agg(F.max(F.struct("count", "other_node")).alias("_best"))
         pairs = met.select(F.least("node", "_best.other_node").alias("a"), F.greatest("node", "_best.other_node").alias("b")).distinct()
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
-        links = _verified(pairs, nodes, docs, n, percent).checkpoint()
+        pairs = compact(pairs.join(tested, ["a", "b"], "left_anti"), count)
+        links = _verified(pairs, nodes, docs, n, percent, count).checkpoint()
         found = links.count()
-        groups, tested = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), tested.union(pairs)
-        rows = _unconnected(rows.select("gram", "node", "place"), groups)
-        release_finished(df.sparkSession)
+        tested = tested.union(pairs)
         if not found:
             break
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), most=BROADCAST_LINKS)
+        rows = _unconnected(rows.select("gram", "node", "place"), groups, count)
+        release_finished(df.sparkSession)
 
     # then every pair that shares an n-gram, but isn't connected yet
     rows = stored(_with_main(rows.select("gram", "node", "place", "component")).join(nodes.select("node", *PARITIES), "node"))
     release_finished(df.sparkSession)
     pairs = _may_link(rows, percent).join(tested, ["a", "b"], "left_anti")
-    more = _verified(pairs, nodes, docs, n, percent).checkpoint()
+    more = _verified(pairs, nodes, docs, n, percent, count).checkpoint()
     release_finished(df.sparkSession)
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), most=BROADCAST_LINKS)
 
     return sets.select("id", "key", "node", "size").join(groups, "node", "left").select("id", "key", "size", F.coalesce("component", "node").alias("component"))
 

@@ -12,6 +12,8 @@ from lapidary.session import work_dir
 BROADCAST_ROWS = 1_000_000
 #: Single numbers that may be sent to every Python worker as a plain list.
 LISTED_NUMBERS = 2_000_000
+#: Rows of a few numbers that make a partition worth a task.
+PARTITION_ROWS = 20_000
 
 
 def if_small(frame: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
@@ -24,7 +26,16 @@ def few_numbers(frame: DataFrame, most: int = LISTED_NUMBERS) -> np.ndarray | No
 
     A list takes eight bytes a row on the driver, a broadcast join more than a hundred.
     """
-    return np.sort(frame.toArrow().column(0).to_numpy()) if frame.count() <= most else None
+    return np.unique(frame.toArrow().column(0).to_numpy()) if frame.count() <= most else None
+
+
+def compact(frame: DataFrame, rows: int) -> DataFrame:
+    """A checkpoint of a frame of about so many rows, in no more partitions than these need.
+
+    Every later step reads it with as many tasks. A job of many small steps would otherwise spend most of its time on
+    tasks without rows, and fill disks with what is logged about them.
+    """
+    return frame.coalesce(max(1, -(-rows // PARTITION_ROWS))).checkpoint()
 
 
 def stored(frame: DataFrame) -> DataFrame:

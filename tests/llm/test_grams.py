@@ -7,6 +7,7 @@ import random
 import pytest
 
 from lapidary.llm import grams
+from lapidary.llm.components import components
 
 
 def brute_force(rows, n: int = 5, percent: int = 75) -> set[tuple]:
@@ -92,6 +93,22 @@ def test_versions_that_differ_too_much_are_told_apart_before_they_are_compared()
     assert pairs > 1500 and passed < pairs / 50
 
 
+def test_few_links_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        links = spark.createDataFrame([(5, 4), (4, 3), (9, 8), (3, 2), (7, 7)], "a long, b long")
+        for most in (0, 100):
+            found = components(links, most=most)
+            assert found.rdd.getNumPartitions() == 1
+            assert sorted(map(tuple, found.collect())) == [(2, 2), (3, 2), (4, 2), (5, 2), (8, 8), (9, 8)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.doc_id for r in grams.one_of_each(df).collect()]
