@@ -40,6 +40,8 @@ OPENING, CLOSING = "\"“«„", "\"”»“"
 WORD = re.compile(r"\w+")
 #: Harmless words that a worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
+#: Words and prefixes that a task counts before it passes them on.
+COUNTED_KEYS = 250_000
 
 
 class TermAutomaton:
@@ -195,20 +197,29 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     return rows.select("text", "toxic").checkpoint()
 
 
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Toxic and clean rows of words (``word$``) and prefixes, in parts to be summed: a key may be in several."""
+
+    def part() -> pd.DataFrame:
+        keys = list(found[0].keys() | found[1].keys())
+        return pd.DataFrame({"key": pd.Series(keys, dtype=object), "toxic": [found[1][k] for k in keys], "clean": [found[0][k] for k in keys]})
+
+    found = Counter(), Counter()
+    for frame in frames:
+        for text, toxic in zip(frame["text"], frame["toxic"]):
+            words = set(WORD.findall(text.lower()))
+            found[int(toxic > 0)].update({w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), 12) + 1)} | {w + "$" for w in words if len(w) >= SHORTEST_STEM})
+            if len(found[0]) + len(found[1]) > COUNTED_KEYS:
+                yield part()
+                found = Counter(), Counter()
+    yield part()
+
+
 def learn(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Model of at most ``TRAINING_ROWS`` labelled rows; the driver receives counts and one number per row, no text."""
     rows = _without_copies(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("text is not null and toxic is not null"))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = Counter(), Counter()
-        for frame in frames:
-            for text, toxic in zip(frame["text"], frame["toxic"]):
-                words = set(WORD.findall(text.lower()))
-                found[int(toxic > 0)].update({w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), 12) + 1)} | {w + "$" for w in words if len(w) >= SHORTEST_STEM})
-        keys = list(found[0].keys() | found[1].keys())
-        yield pd.DataFrame({"key": pd.Series(keys, dtype=object), "toxic": [found[1][k] for k in keys], "clean": [found[0][k] for k in keys]})
-
-    sums = rows.mapInPandas(count, "key string, toxic long, clean long").groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    sums = rows.mapInPandas(_count, "key string, toxic long, clean long").groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = sums.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
     draft = ToxicityModel(_choose({r["key"]: (r["toxic"], r["clean"]) for r in telling.collect()}))
 

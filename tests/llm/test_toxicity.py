@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+
 from lapidary.llm import toxicity
 
 
@@ -53,3 +55,12 @@ def test_learned_terms_misspellings_and_quotation(spark):
     assert out.columns == ["doc_id", "text", "toxic", "score", "terms"]
     assert all((r.score >= 0.3) == bool(r.toxic) for r in out.collect()) and out.count() == len(rows)
     assert toxicity.learn(df.limit(0)).terms == []
+
+
+def test_counts_of_many_words_leave_a_task_in_parts(monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED_KEYS", 50)
+    frame = pd.DataFrame({"text": [f"common word{i} again{i}" for i in range(40)], "toxic": [i % 2 for i in range(40)]})
+    parts = list(toxicity._count(iter([frame, frame])))
+    assert len(parts) > 5 and max(map(len, parts)) < 50 + 20
+    sums = pd.concat(parts).groupby("key").sum()
+    assert tuple(sums.loc["common$"]) == (40, 40) and tuple(sums.loc["word3$"]) == (2, 0) and tuple(sums.loc["word"]) == (40, 40)
